@@ -24,10 +24,14 @@ def tag_pieces(tags: str) -> str:
     return f"split({tags}, ',', -1)"
 
 
+def trimmed_tags(tags: str) -> str:
+    """The pieces of a tag list, each trimmed."""
+    return f"transform({tag_pieces(tags)}, piece -> {trimmed('piece')})"
+
+
 def topics(tags: str) -> str:
     """The distinct, trimmed, non-empty pieces of a tag list."""
-    pieces = f"transform({tag_pieces(tags)}, piece -> {trimmed('piece')})"
-    return f"array_remove(array_distinct({pieces}), '')"
+    return f"array_remove(array_distinct({trimmed_tags(tags)}), '')"
 
 
 def main_topic(tags: str) -> str:

@@ -96,11 +96,15 @@ class Snapshot:
         return requesters.resolve_one_per_ticket(self.tickets, self.directory)
 
     @cached_property
-    def investor_summary(self) -> DataFrame:
-        return summaries.investor_support_summary(
-            self.matches, self.investors, self.entities, self.partners, self.managers
+    def investor_profiles(self) -> DataFrame:
+        return summaries.investor_profiles(
+            self.investors, self.entities, self.partners, self.managers
         )
 
+    @cached_property
+    def investor_summary(self) -> DataFrame:
+        return summaries.investor_support_summary(self.matches, self.investor_profiles)
+
     @cached_property
     def ticket_load(self) -> DataFrame:
         return monthly.monthly_ticket_load(self.partner_matches)

@@ -14,18 +14,11 @@ from ticketloom.model.terms import NAME_MATCH
 from ticketloom.operators.joins import join_lookup
 
 
-def investor_support_summary(
-    resolved: DataFrame,
-    investors: DataFrame,
-    entities: DataFrame,
-    partners: DataFrame,
-    managers: DataFrame,
-) -> DataFrame:
-    """One row per investor whose entity and partner exist, with or without tickets.
+def investor_support_summary(resolved: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The workload of each of the ``investor_profiles``, with or without tickets.
 
     Only tickets attributed to the investor count; those of managers and staff count for nobody.
     """
-    profiles = investor_profiles(investors, entities, partners, managers)
     own_tickets = resolved.where("investor_resolved")
     return _with_workload(profiles, own_tickets, "investor_id", WORKLOAD_COUNTS, "left")
 

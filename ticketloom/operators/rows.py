@@ -1,11 +1,13 @@
 """Small reshaping steps that many jobs share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketloom.functions.expressions import named
+
 # Rows are repeated in blocks, so that no array grows with the number of copies.
 _COPIES_PER_BLOCK = 65_536
 
@@ -46,3 +48,15 @@ def with_overall(frame: DataFrame, **aggregates: str) -> DataFrame:
     fields = ", ".join(f"{expression} AS {name}" for name, expression in aggregates.items())
     overall = frame.agg(F.expr(f"struct({fields})")).scalar()
     return frame.withColumn("_overall", overall).selectExpr(*frame.columns, "_overall.*")
+
+
+def with_subtotals(frame: DataFrame, dimensions: Mapping[str, str], **aggregates: str) -> DataFrame:
+    """Aggregate at every combination of ``dimensions``, which maps a short name to a column.
+
+    ``grain`` joins the short names in use with ``_``, or is ``all``. It tells a subtotal from a
+    group whose value is null.
+    """
+    used = [f"if(grouping({column}) = 0, '{name}', NULL)" for name, column in dimensions.items()]
+    grain = f"coalesce(nullif(concat_ws('_', {', '.join(used)}), ''), 'all')"
+    totals = frame.cube(*dimensions.values()).agg(*named(grain=grain, **aggregates))
+    return totals.selectExpr("grain", *dimensions.values(), *aggregates)
