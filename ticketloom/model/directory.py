@@ -27,6 +27,13 @@ def with_entity(investors: DataFrame, entities: DataFrame) -> DataFrame:
     return join_lookup(investors, known, ["entity_id"], spread_by="investor_id")
 
 
+def name_holders(investors: DataFrame, *also_by: str) -> DataFrame:
+    """The number of ``holders`` of each normalised name, and the ``investor_id`` of a sole one."""
+    return investors.groupBy("full_name_norm", *also_by).agg(
+        *named(holders="count(*)", investor_id="if(count(*) = 1, min(investor_id), NULL)")
+    )
+
+
 @dataclass(frozen=True)
 class Directory:
     """The lookups against which tickets are matched.

@@ -20,7 +20,6 @@ from ticketloom.model.labels import with_canonical_name
 from ticketloom.model.terms import INVESTOR, IS_KNOWN_BY_EMAIL, NAME_MATCH, STAFF, UNRESOLVED
 from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.rows import repeat_rows
-from ticketloom.sources.schemas import TICKETS
 
 
 def resolve_requesters(tickets: DataFrame, directory: Directory) -> DataFrame:
@@ -50,7 +49,7 @@ def attribute(tickets: DataFrame, directory: Directory) -> DataFrame:
         return f"if(requester_type = '{INVESTOR}', {column}, named_{column}) AS {column}"
 
     return evidence.selectExpr(
-        *TICKETS.names,
+        *(column for column in tickets.columns if column != "requester_name_norm"),
         "requester_type",
         of_investor("investor_id"),
         "rm_id",

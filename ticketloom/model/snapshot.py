@@ -13,11 +13,7 @@ from ticketloom.sources.parquet import read_source
 
 
 class Snapshot:
-    """Wires the model's steps together. ``raw`` returns a source table by its name.
-
-    Assigning to a part makes the later parts build on the assigned frame. That is how a full
-    build lets each layer read the stored copy of the layer before it.
-    """
+    """Wires the model's steps together. ``raw`` returns a source table by its name."""
 
     def __init__(
         self, raw: Callable[[str], DataFrame], staff_domains: Iterable[str] = STAFF_DOMAINS
@@ -32,6 +28,12 @@ class Snapshot:
         """The model over the Parquet tables in the folder ``source``."""
         return cls(partial(read_source, spark, source), staff_domains)
 
+    def use(self, part: str, stored: DataFrame) -> None:
+        """Let the parts not yet asked for build on a stored copy instead of recomputing it."""
+        views = ("resolved", "matches", "partner_matches") if part == "resolved" else (part,)
+        for view in views:
+            setattr(self, view, stored)
+
     @cached_property
     def tickets(self) -> DataFrame:
         return staging.stage_tickets(self.raw("tickets"))

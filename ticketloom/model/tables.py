@@ -18,7 +18,7 @@ class ModelTable:
     def store(self, snapshot: Snapshot, warehouse: Warehouse) -> DataFrame:
         """Replace the table, and let the rest of ``snapshot`` build on the stored rows."""
         stored = warehouse.replace(self.name, getattr(snapshot, self.part))
-        setattr(snapshot, self.part, stored)
+        snapshot.use(self.part, stored)
         return stored
 
 
