@@ -1,7 +1,8 @@
 """Plain-SQL definitions of what the jobs return, which the tests hold the jobs to.
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect. They are written to be obviously
-right, not fast, and no job runs them. One definition may select from another by its file's name.
+right, not fast, and no job runs them. One definition may select from another by its file's name,
+and a first line ``-- With <definition> in place of <table>.`` swaps one of the raw tables.
 """
 
 import re
@@ -9,11 +10,17 @@ from functools import cache
 from pathlib import Path
 
 _SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+([a-z_]+)")
+_IN_PLACE_OF = re.compile(r"-- With (\w+) in place of (\w+)\.")
 
 
 def definition(name: str) -> str:
     """The definition called ``name``, as one statement over the raw tables."""
-    return standalone(f"SELECT * FROM {_files()[name].stem}")
+    statement = standalone(f"SELECT * FROM {name}")
+    swap = _IN_PLACE_OF.match(_texts()[name])
+    if not swap:
+        return statement
+    rows, table = swap.groups()
+    return f"WITH swapped AS ({definition(rows)}), {table} AS (FROM swapped) FROM ({statement})"
 
 
 def standalone(query: str) -> str:
@@ -22,10 +29,9 @@ def standalone(query: str) -> str:
 
     def gather(sql: str) -> None:
         for name in _SELECTED_FROM.findall(sql):
-            if name in _files() and name not in used:
-                text = _files()[name].read_text(encoding="utf-8")
-                gather(text)
-                used[name] = text
+            if name in _texts() and name not in used:
+                gather(_texts()[name])
+                used[name] = _texts()[name]
 
     gather(query)
     steps = [f"{name} AS (\n{text})" for name, text in used.items()]
@@ -34,9 +40,10 @@ def standalone(query: str) -> str:
 
 def defined_names() -> list[str]:
     """The names of all definitions."""
-    return sorted(_files())
+    return sorted(_texts())
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
+def _texts() -> dict[str, str]:
+    files = Path(__file__).parent.glob("*/sql/*.sql")
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}

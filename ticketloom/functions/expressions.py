@@ -22,9 +22,9 @@ def date_literal(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
 
 
-def midnight_literal(day: date) -> str:
-    """The start of ``day`` as a zone-free time constant."""
-    return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
+def time_literal(moment: date) -> str:
+    """A zone-free time constant. A plain date means its midnight."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
 
 
 def first_that_applies(cases: Iterable[tuple[str, str]]) -> str:

@@ -14,10 +14,14 @@ REQUESTER_TYPES = (INVESTOR, MANAGER, STAFF, NAME_MATCH, UNRESOLVED)
 # Ticket priorities, from the most to the least pressing.
 PRIORITIES = ("urgent", "high", "medium", "low")
 
+# Ticket statuses, by whether the team still has work to do.
+WAITING = ("open", "pending")
+FINISHED = ("resolved", "closed")
+
 # States of a fund close.
 CLOSE_STATUSES = ("upcoming", "completed", "cancelled")
 
 IS_PRESSING = "priority IN ('urgent', 'high')"
-IS_WAITING = "status IN ('open', 'pending')"
-IS_FINISHED = "status IN ('resolved', 'closed')"
+IS_WAITING = f"status IN {WAITING}"
+IS_FINISHED = f"status IN {FINISHED}"
 IS_KNOWN_BY_EMAIL = f"requester_type IN ('{INVESTOR}', '{MANAGER}')"

@@ -1,0 +1,78 @@
+"""The stored tickets, kept current from the help desk's change feed."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from ticketloom.functions.expressions import named, time_literal
+from ticketloom.operators.rows import first_per_key
+from ticketloom.sources.keyed_table import KeyedTable
+from ticketloom.sources.schemas import TICKETS
+from ticketloom.sources.warehouse import Note, Warehouse
+
+
+class TicketTable:
+    """The table ``current_tickets``: a snapshot with the winning version of every changed ticket.
+
+    The version with the greatest ``updated_at``, then ``update_id``, wins, whenever it arrives.
+    A deleted ticket keeps a hidden row, so that an older version arriving late cannot revive it.
+    Batches can therefore be repeated, overlap, or come in any order.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.stored = KeyedTable(warehouse, "current_tickets", ["ticket_id"])
+
+    def start(self, tickets: DataFrame) -> None:
+        """Begin afresh from a snapshot of raw tickets, which any update beats."""
+        self.stored.start(
+            tickets.selectExpr(
+                *TICKETS.names,
+                "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at",
+                "CAST(NULL AS BIGINT) AS update_id",
+                "false AS is_deleted",
+            ),
+            note={"snapshot_version": self.stored.version_number + 1},
+        )
+
+    def merge(self, updates: DataFrame, note: Note | None = None) -> None:
+        """Insert, update and delete the tickets for which ``updates`` has a newer version."""
+        winners = first_per_key(updates, ["ticket_id"], "updated_at DESC, update_id DESC")
+        held = (
+            self.stored.read()
+            .where("update_id IS NOT NULL")
+            .selectExpr("ticket_id", "struct(updated_at, update_id) AS held")
+        )
+        newer = (
+            winners.join(held, "ticket_id", "left")
+            .where("held IS NULL OR struct(updated_at, update_id) > held")
+            .selectExpr(*TICKETS.names, "updated_at", "update_id", "is_deleted")
+        )
+        self.stored.merge(newer, note=note)
+
+    def catch_up(self, feed: DataFrame, batches: int) -> None:
+        """Merge the rest of the feed in order of export, in batches of equal stretches of time.
+
+        Each batch is stored together with the export time it reached, so a run that stopped
+        resumes there. That instant is read again, as more may have been exported in it.
+        """
+        reached = self.note.get("exported_through")
+        if reached:
+            feed = feed.where(f"exported_at >= {time_literal(datetime.fromisoformat(reached))}")
+        first, last = feed.agg(*named(first="min(exported_at)", last="max(exported_at)")).first()
+        if first is None:
+            return
+        ends = sorted({first + (last - first) * step / batches for step in range(1, batches + 1)})
+        for start, end in zip([first, *ends], ends):
+            batch = feed.where(f"exported_at BETWEEN {time_literal(start)} AND {time_literal(end)}")
+            self.merge(batch, note={"exported_through": end.isoformat()})
+        self.stored.fold_if_due()
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The raw tickets that exist, each with the ``updated_at`` of its version if it has one."""
+        alive = self.stored.read(version).where("is_deleted IS NOT TRUE")
+        return alive.selectExpr(*TICKETS.names, "updated_at")
+
+    @property
+    def note(self) -> Note:
+        """The progress stored with the table; empty before it has been started."""
+        return self.stored.warehouse.note(self.stored.name)

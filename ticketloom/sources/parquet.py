@@ -34,13 +34,11 @@ def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 
 def stream_source(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The Parquet files that arrive anywhere below ``inbox``, as a stream of the table's rows."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
 def _path(location: str, table: str) -> str:

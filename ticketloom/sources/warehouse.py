@@ -77,6 +77,11 @@ class Warehouse:
             raise LookupError(f"no table {table} in {self.location}")
         return found
 
+    def note(self, table: str) -> dict[str, Any]:
+        """What the table's writer last noted; empty if there is no table."""
+        version = self.latest(table)
+        return version.note if version else {}
+
     def tables(self) -> list[str]:
         """The names of all stored tables."""
         return [name for name in self._names(f"{self.location}/*") if self.latest(name)]
