@@ -1,10 +1,25 @@
 """Undoing the ways in which staff write down somebody else's normalised name."""
 
+import unicodedata
+
+from ticketloom.functions.expressions import text_literal
 from ticketloom.functions.text import trimmed
 
 # The titles that staff put before a name, each with an optional full stop.
 _TITLE = "^(mr|mrs|dr)[.]? +"
 
+# For loose matching: further titles, and the word after a surname that means the household.
+_NOT_PART_OF_NAME = "^(mr|mrs|ms|miss|dr|prof)[.]? +| +family$"
+
+# The accented Latin, Greek and Cyrillic letters, each with its plain letter.
+_PLAIN_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xC0, 0x500))
+    if letter.islower() and not unicodedata.is_normalized("NFD", letter)
+}
+_COMBINING_MARK = text_literal(r"\p{M}")
+_WORD = text_literal(r"[\p{L}\p{N}]+")
+
 
 def has_title(name: str) -> str:
     """Whether the name starts with a title."""
@@ -21,3 +36,12 @@ def given_name_first(name: str) -> str:
     surname = trimmed(f"substring_index({name}, ',', 1)")
     given = trimmed(f"substring_index({name}, ',', -1)")
     return f"if(regexp_count({name}, ',') = 1, concat({given}, ' ', {surname}), {name})"
+
+
+def name_words(name: str) -> str:
+    """The words of a name for loose matching: given name first, without titles or accents."""
+    bare = f"regexp_replace({name}, '{_NOT_PART_OF_NAME}', '')"
+    ordered = f"regexp_replace({bare}, '^([^,]*),([^,]*)$', '$2 $1')"
+    accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
+    folded = f"translate(regexp_replace({ordered}, {_COMBINING_MARK}, ''), '{accented}', '{plain}')"
+    return f"regexp_extract_all({folded}, {_WORD}, 0)"

@@ -40,6 +40,11 @@ def main_topic(tags: str) -> str:
     return f"nullif({trimmed(first)}, '')"
 
 
+def distinct_names(name: str) -> str:
+    """An aggregate: the distinct non-null names in order, joined by bars; null without any."""
+    return f"if(count({name}) > 0, array_join(sort_array(collect_set({name})), ' | '), NULL)"
+
+
 def in_domains(email: str, domains: Iterable[str]) -> str:
     """Whether a normalised email is in one of the domains; subdomains are not."""
     tests = [f"endswith({email}, {text_literal('@' + domain.lower())})" for domain in domains]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.clock import month_start
 from ticketloom.functions.expressions import named
+from ticketloom.functions.text import distinct_names
 from ticketloom.model.measures import (
     REQUESTER_COUNTS,
     TIMED_TICKETS,
@@ -64,7 +65,6 @@ def load_from_sums(sums: DataFrame) -> DataFrame:
 
 def monthly_close_activity(closes: DataFrame) -> DataFrame:
     """Number, capital, dates, statuses and funds of the staged closes in each cell."""
-    funds = "array_join(sort_array(collect_set(fund_name)), ' | ')"
     month = named(close_month=month_start("scheduled_close_date"))
     return closes.groupBy(*month, "partner_id").agg(
         *named(
@@ -73,7 +73,7 @@ def monthly_close_activity(closes: DataFrame) -> DataFrame:
             earliest_close_date="min(scheduled_close_date)",
             latest_close_date="max(scheduled_close_date)",
             **_STATUS_COUNTS,
-            funds_with_closes=f"if(count(fund_name) > 0, {funds}, NULL)",
+            funds_with_closes=distinct_names("fund_name"),
         )
     )
 

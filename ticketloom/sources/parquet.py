@@ -33,9 +33,7 @@ def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def stream_source(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int = 10_000
-) -> DataFrame:
+def stream_source(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive anywhere below ``inbox``, as a stream of the table's rows."""
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)

@@ -21,6 +21,9 @@ from ticketloom.streaming.contact_episodes import contact_episodes, maintain_con
 from ticketloom.streaming.open_queue import maintain_open_queue, open_queue
 from ticketloom.streaming.topic_windows import maintain_topic_windows, topic_windows
 
+# A long backlog is worked off in batches of this many files, each of them saved as it finishes.
+FILES_PER_BATCH = 10_000
+
 
 def stream_resolve_requesters(
     spark: SparkSession,
@@ -28,12 +31,14 @@ def stream_resolve_requesters(
     inbox: str,
     target: str,
     every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     staff_domains: Sequence[str] = STAFF_DOMAINS,
 ) -> DataFrame:
     """Attribute tickets to their requesters as they arrive, and append them to a stored table."""
     warehouse = Warehouse(spark, target)
     directory = Snapshot.read(spark, source, staff_domains).directory
-    run(requesters.append_attributed(_tickets(spark, inbox), directory, warehouse), every)
+    tickets = _staged_tickets(spark, inbox, files_per_batch)
+    run(requesters.append_attributed(tickets, directory, warehouse), every)
     return warehouse.read(requesters.ATTRIBUTED)
 
 
@@ -43,41 +48,58 @@ def stream_monthly_load(
     inbox: str,
     target: str,
     every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     staff_domains: Sequence[str] = STAFF_DOMAINS,
 ) -> DataFrame:
     """Keep the ticket load per month and partner current as tickets arrive."""
     warehouse = Warehouse(spark, target)
     directory = Snapshot.read(spark, source, staff_domains).directory
-    run(requesters.maintain_monthly_load(_tickets(spark, inbox), directory, warehouse), every)
+    tickets = _staged_tickets(spark, inbox, files_per_batch)
+    run(requesters.maintain_monthly_load(tickets, directory, warehouse), every)
     return load_from_sums(warehouse.read(requesters.LOAD_SUMS))
 
 
 def stream_open_queue(
-    spark: SparkSession, inbox: str, target: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    target: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the queue of waiting tickets current as the change feed arrives."""
     warehouse = Warehouse(spark, target)
-    run(maintain_open_queue(stream_source(spark, inbox, "ticket_updates"), warehouse), every)
+    updates = stream_source(spark, inbox, "ticket_updates", files_per_batch)
+    run(maintain_open_queue(updates, warehouse), every)
     return open_queue(warehouse).read()
 
 
 def stream_topic_windows(
-    spark: SparkSession, inbox: str, target: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    target: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch each topic's volume over a sliding week as tickets arrive."""
     warehouse = Warehouse(spark, target)
-    run(maintain_topic_windows(_tickets(spark, inbox), warehouse), every)
+    tickets = _staged_tickets(spark, inbox, files_per_batch)
+    run(maintain_topic_windows(tickets, warehouse), every)
     return topic_windows(warehouse).read()
 
 
 def stream_contact_episodes(
-    spark: SparkSession, inbox: str, target: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    target: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Group each requester's arriving tickets into episodes of repeated contact."""
     warehouse = Warehouse(spark, target)
-    run(maintain_contact_episodes(_tickets(spark, inbox), warehouse), every)
+    tickets = _staged_tickets(spark, inbox, files_per_batch)
+    run(maintain_contact_episodes(tickets, warehouse), every)
     return contact_episodes(warehouse).read()
 
 
-def _tickets(spark: SparkSession, inbox: str) -> DataFrame:
-    return stage_tickets(stream_source(spark, inbox, "tickets"))
+def _staged_tickets(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
+    return stage_tickets(stream_source(spark, inbox, "tickets", files_per_batch))
