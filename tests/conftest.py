@@ -6,7 +6,7 @@ import pytest
 
 from tests import awkward, small_desk
 from tests.tables import write_tables
-from ticketloom.operators import joins
+from ticketloom.operators import joins, sizes
 from ticketloom.session import start_session
 
 
@@ -41,7 +41,7 @@ def as_if_large(spark_conf, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, salting, many partitions."""
     spark_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(joins, "TINY_BYTES", -1)
+    monkeypatch.setattr(sizes, "TINY_BYTES", -1)
     monkeypatch.setattr(joins, "PROFILE_FRACTION", 1.0)
 
 

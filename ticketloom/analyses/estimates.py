@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.clock import month_start, whole_seconds
 from ticketloom.functions.expressions import named
-from ticketloom.operators.joins import shuffle_partitions
 from ticketloom.operators.rows import with_subtotals
+from ticketloom.operators.sizes import shuffle_partitions
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _REGISTER_BITS = 14

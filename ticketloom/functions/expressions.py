@@ -30,4 +30,4 @@ def time_literal(moment: date) -> str:
 def first_that_applies(cases: Iterable[tuple[str, str]]) -> str:
     """The label of the first ``(label, condition)`` pair that holds; null if none does."""
     branches = " ".join(f"WHEN {test} THEN {text_literal(label)}" for label, test in cases)
-    return f"CASE {branches} END" if branches else "CAST(NULL AS STRING)"
+    return f"CASE {branches} END"

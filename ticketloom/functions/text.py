@@ -1,6 +1,6 @@
 """Cleaning and splitting free text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from ticketloom.functions.expressions import text_literal
 
@@ -45,6 +45,21 @@ def distinct_names(name: str) -> str:
     return f"if(count({name}) > 0, array_join(sort_array(collect_set({name})), ' | '), NULL)"
 
 
+def by_first_keyword(text: str, answers: Mapping[str, str]) -> str:
+    """The answer for the first keyword of ``answers`` that occurs anywhere in ``text``, or null.
+
+    One pattern tries the keywords in order. A ``CASE`` with a branch for each would soon make the
+    generated code too long for the JVM to compile.
+    """
+    if not answers:
+        return "CAST(NULL AS STRING)"
+    keywords = ["".join(rf"\x{{{ord(each):x}}}" for each in keyword) for keyword in answers]
+    up_to_keyword = "|".join(f".*?(?={keyword})" for keyword in keywords)
+    pattern = f"(?s)^(?:{up_to_keyword})({'|'.join(keywords)})"
+    entries = ", ".join(text_literal(part) for entry in answers.items() for part in entry)
+    return f"try_element_at(map({entries}), regexp_extract({text}, {text_literal(pattern)}))"
+
+
 def in_domains(email: str, domains: Iterable[str]) -> str:
     """Whether a normalised email is in one of the domains; subdomains are not."""
     tests = [f"endswith({email}, {text_literal('@' + domain.lower())})" for domain in domains]

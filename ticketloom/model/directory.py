@@ -45,6 +45,7 @@ class Directory:
         names: one row per normalised investor name, with the number of ``namesakes`` and, where
             that is 1, the investor's ids.
         partners: the ``partner_id`` for each ``canonical_partner_name``.
+        holder_ids: what tells apart the rows of one address, as long as it can have any number.
     """
 
     emails: DataFrame
@@ -52,6 +53,7 @@ class Directory:
     partners: DataFrame
     label_rules: DataFrame
     staff_domains: tuple[str, ...]
+    holder_ids: str | None = None
 
     @classmethod
     def of(
@@ -81,7 +83,8 @@ class Directory:
         )
         only = {f"named_{each}": f"if(count(*) = 1, min({each}), NULL)" for each in INVESTOR_IDS}
         names = placed.groupBy("full_name_norm").agg(*named(namesakes="count(*)", **only))
-        return cls(emails, names, partners_by_name(partners), label_rules, domains)
+        by_name = partners_by_name(partners)
+        return cls(emails, names, by_name, label_rules, domains, holder_ids="investor_id, rm_id")
 
     def best_matches(self) -> Self:
         """Keep one match per key: an investor before a manager before staff, then the lowest id."""
@@ -90,6 +93,7 @@ class Directory:
             self,
             emails=first_per_key(self.emails, ["requester_email"], order),
             partners=first_per_key(self.partners, ["canonical_partner_name"], "partner_id"),
+            holder_ids=None,
         )
 
     def per_partner(self) -> Self:
@@ -102,4 +106,4 @@ class Directory:
         merged = self.emails.groupBy("requester_email", "requester_type", "partner_id").agg(
             *named(holders="sum(holders)", **dict.fromkeys(dropped, "CAST(NULL AS STRING)"))
         )
-        return replace(self, emails=merged)
+        return replace(self, emails=merged, holder_ids=None)

@@ -6,7 +6,8 @@ Keywords are literal text.
 
 from pyspark.sql import DataFrame
 
-from ticketloom.functions.expressions import first_that_applies, named, text_literal
+from ticketloom.functions.expressions import named
+from ticketloom.functions.text import by_first_keyword
 from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.rows import first_per_key
 
@@ -44,11 +45,10 @@ def with_canonical_name(
     ordered = rules.orderBy("rule_id").take(MAX_INLINE_RULES + 1)
     if len(ordered) > MAX_INLINE_RULES:
         return join_lookup(frame, _first_rules(frame, rules, label), [label], spread_by)
-    name = first_that_applies(
-        (rule.canonical_partner_name, f"contains({label}, {text_literal(rule.keyword)})")
-        for rule in ordered
-    )
-    return frame.selectExpr("*", f"{name} AS canonical_partner_name")
+    names: dict[str, str] = {}
+    for rule in ordered:
+        names.setdefault(rule.keyword, rule.canonical_partner_name)
+    return frame.selectExpr("*", f"{by_first_keyword(label, names)} AS canonical_partner_name")
 
 
 def _first_rules(frame: DataFrame, rules: DataFrame, label: str) -> DataFrame:

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import named
-
-# Configuration-sized inputs are broadcast even where automatic broadcasts are switched off.
-TINY_BYTES = 64 * 1024
+from ticketloom.operators.sizes import broadcast_limit, input_bytes, input_sizes, shuffle_partitions
+from ticketloom.sources.scratch import written
 
 # Hot keys are looked for in this share of the rows. It steers the layout, never the result.
 PROFILE_FRACTION = 0.01
@@ -25,23 +24,6 @@ PROFILE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 4
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of everything ``frame`` reads, without running it; huge if Spark cannot tell."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
-
-
-def can_broadcast(lookup: DataFrame) -> bool:
-    """Whether a lookup, which must be no larger than its inputs, is within the session's limit."""
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(lookup) <= max(limit, TINY_BYTES)
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The number of tasks among which the session divides a shuffle."""
-    return frame.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -55,31 +37,43 @@ def join_lookup(
     """``facts.join(lookup, keys, how)``, for ``how`` "left" or "inner".
 
     Args:
+        lookup: a frame that is no larger than the tables it is made from.
         spread_by: expressions that tell apart the facts of one key. Salts are a hash of them, so
             a task that is run again sends every row to the same place.
-        profile: a frame with the same hot keys as ``facts`` that is cheaper to compute.
+        profile: a frame with the same hot keys as ``facts`` that is cheaper to compute. Without
+            one, facts that come from a join are stored, rather than computed twice.
         lookup_spread_by: like ``spread_by``, for a lookup that may itself have hot keys.
     """
     keys = list(keys)
-    if can_broadcast(lookup):
+    size, limit = input_bytes(lookup), broadcast_limit(lookup)
+    if size <= limit:
         return facts.join(F.broadcast(lookup), keys, how)
 
-    lookup = lookup.dropna(subset=keys)
-    hot_facts = _hot_keys(facts if profile is None else profile, keys)
-    hot_lookup = _hot_keys(lookup, keys) if lookup_spread_by else None
+    if profile is None:
+        facts = profile = written(facts) if len(input_sizes(facts)) > 1 else facts
+    lookup = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    if input_bytes(facts) <= limit:
+        # A few facts, such as one batch of a stream, should not shuffle the whole lookup.
+        lookup = lookup.join(F.broadcast(facts.select(*keys).distinct()), keys, "left_semi")
+
+    hot_facts = _hot_keys(profile, keys)
     left = _spread(facts, hot_facts, keys, spread_by, "_salt")
-    right = _copy(lookup, hot_facts, keys, "_salt").drop("_salts")
-    if hot_lookup is None:
-        return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    right = _copy(lookup, hot_facts, keys, "_salt").selectExpr("* EXCEPT (_salts)", "true AS _met")
+    on = [*keys, "_salt"]
 
-    left = _copy(left, hot_lookup, keys, "_slice")
-    right = _spread(right, hot_lookup, keys, lookup_spread_by, "_slice")
-    # A fact is copied only if its key is in the lookup, so a copy that met nothing is surplus.
-    return (
-        left.join(right.withColumn("_met", F.lit(True)), [*keys, "_salt", "_slice"], how)
-        .where("_met OR _salts = 1")
-        .drop("_salt", "_slice", "_salts", "_met")
-    )
+    hot_lookup = _hot_keys(lookup, keys) if lookup_spread_by else None
+    if hot_lookup is not None:
+        left = _copy(left, hot_lookup, keys, "_slice")
+        right = _spread(right, hot_lookup, keys, lookup_spread_by, "_slice")
+        on.append("_slice")
+
+    # Hashing the lookup saves sorting the facts, but cannot spill, so each part has to be small.
+    fits_in_parts = size <= limit * shuffle_partitions(lookup)
+    joined = left.join(right.hint("shuffle_hash") if fits_in_parts else right, on, how)
+    if hot_lookup is not None:
+        # A fact is copied only if its key is in the lookup, so a copy that met nothing is surplus.
+        joined = joined.where("_met OR _salts = 1")
+    return joined.drop("_salt", "_slice", "_salts", "_met")
 
 
 def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
@@ -109,7 +103,7 @@ def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
 
 def _with_salt_count(frame: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
     if hot is None:
-        return frame.withColumn("_salts", F.lit(1))
+        return frame.selectExpr("*", "1 AS _salts")
     return frame.join(F.broadcast(hot), keys, "left").fillna(1, ["_salts"])
 
 
@@ -119,10 +113,14 @@ def _spread(
     """Give each row one of its key's salts. Rows with a null key match nothing and go anywhere."""
     no_key = " OR ".join(f"{key} IS NULL" for key in keys)
     chosen = f"if({no_key}, hash({spread_by}), pmod(hash({spread_by}), _salts))"
-    return _with_salt_count(frame, hot, keys).withColumn(salt, F.expr(chosen)).drop("_salts")
+    return _with_salt_count(frame, hot, keys).selectExpr("* EXCEPT (_salts)", f"{chosen} AS {salt}")
 
 
 def _copy(frame: DataFrame, hot: DataFrame | None, keys: list[str], salt: str) -> DataFrame:
-    """Repeat each row under every salt of its key."""
-    every_salt = "0" if hot is None else "explode(sequence(0, _salts - 1))"
-    return _with_salt_count(frame, hot, keys).withColumn(salt, F.expr(every_salt))
+    """Repeat each row under every salt of its key.
+
+    Even a lone salt is generated. Spark would take a constant out of the join's keys, and all
+    rows with a null key would meet in one task after all.
+    """
+    every_salt = f"explode(sequence(0, _salts - 1)) AS {salt}"
+    return _with_salt_count(frame, hot, keys).selectExpr("*", every_salt)
