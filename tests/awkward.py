@@ -13,7 +13,7 @@ _PADS = ["", "", "", " ", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE} ", "\t"]
 _GIVEN = ["Ana", "Anna", "Naa", "Bo", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "Юля", "😀"]
 _SURNAMES = ["Lund", "Lnud", "Lunde", "Ek"]
 _DOMAINS = ["m.test"] * 6 + ["staff.test", "staff.example", "it.staff.test", "staffxtest"]
-_LABELS = ["alpha", "Beta/alpha", "alpah ltd", "twin", "gone", "100%", "10", "o'd\\${x}", "béta", ""]
+_LABELS = "alpha|Beta/alpha|alpah ltd|twin|gone|100%|10|o'd\\${x}|béta|".split("|")
 _TAGS = ["kyc", "KYC", "fees", "tax", "", "é", "😀", "\N{FULLWIDTH LATIN SMALL LETTER A}"]
 _SUBJECTS = ["help", "help ", "", 'a "close", \\', "two\r\nlines\n", "#1"]
 _STATUSES = ["open", "pending", "resolved", "closed", "Open", "deleted"]
@@ -109,7 +109,8 @@ class _Maker(random.Random):
         forms = ["{} {}"] * 6 + ["Dr. {} {}", "Mrs  {1} , {0}", "Drew {1}", "{1},{0},"]
         created = self.moment()
         resolved = created + timedelta(seconds=self.choice(_SECONDS))
-        tags = ",".join(self.choice(_PADS) + tag for tag in self.choices(_TAGS, k=self.randrange(5)))
+        pieces = self.choices(_TAGS, k=self.randrange(5))
+        tags = ",".join(self.choice(_PADS) + piece for piece in pieces)
         return (
             2**33 + key,
             self.email(mailboxes=70),

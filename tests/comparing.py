@@ -1,6 +1,8 @@
 """Comparing a job's result with its SQL definition or with another result."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,13 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as Spark explains it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

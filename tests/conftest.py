@@ -5,8 +5,8 @@ import os
 import pytest
 
 from tests import awkward, small_desk
+from tests.settings import large_table_paths
 from tests.tables import write_tables
-from ticketloom.operators import joins, sizes
 from ticketloom.session import start_session
 
 
@@ -23,26 +23,9 @@ def spark():
 
 
 @pytest.fixture
-def spark_conf(spark):
-    """A function that changes a session setting until the end of the test."""
-    earlier = {}
-
-    def change(key: str, value: str) -> None:
-        earlier.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(spark_conf, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, salting, many partitions."""
-    spark_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(sizes, "TINY_BYTES", -1)
-    monkeypatch.setattr(joins, "PROFILE_FRACTION", 1.0)
+def as_if_large(spark):
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -45,9 +45,13 @@ TABLES = {
         _ticket(
             1, " ANA@m.test ", "A", "resolved high", "01-05 10:59", "01-05 11:01", "kyc, id", "Beta"
         ),
-        _ticket(2, "ana@h.test", " ana RAY ", "closed low", "01-06 09:00", "01-06 13:30", "kyc", None),
+        _ticket(
+            2, "ana@h.test", " ana RAY ", "closed low", "01-06 09:00", "01-06 13:30", "kyc", None
+        ),
         _ticket(3, "rob@a.test", "Rob Vale", "open urgent", "01-07", None, None, None),
-        _ticket(4, "x@staff.example", "Ana Ray", "pending low", "01-08", None, "a,,a", "Beta/ALPHA"),
+        _ticket(
+            4, "x@staff.example", "Ana Ray", "pending low", "01-08", None, "a,,a", "Beta/ALPHA"
+        ),
         _ticket(5, "x@staff.test", "Dr Ana Ray", "open low", "02-01", None, "KYC", "delta"),
         _ticket(6, "sam@h.test", "Sam Lee", "open medium", "02-02", None, "id", "beta"),
         _ticket(7, "both@b.test", "D", "resolved high", "03-01 10:00", "03-01 10:59", "docs", None),

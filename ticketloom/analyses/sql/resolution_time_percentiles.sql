@@ -1,4 +1,5 @@
-SELECT ['partner_priority', 'partner', 'priority', 'all'][grouping(partner_id, priority) + 1] AS grain,
+SELECT ['partner_priority', 'partner', 'priority', 'all'][grouping(partner_id, priority) + 1]
+           AS grain,
        partner_id, priority, count(*) AS tickets,
        quantile_cont(resolution_hours, 0.5::DOUBLE) AS median_hours,
        quantile_cont(resolution_hours, 0.9::DOUBLE) AS p90_hours,

@@ -4,7 +4,8 @@ WITH volumes AS (
     GROUP BY ALL
 )
 SELECT this.*,
-       this.occurrences / sum(this.occurrences) OVER (PARTITION BY this.ticket_month) AS month_share,
+       this.occurrences / sum(this.occurrences) OVER (PARTITION BY this.ticket_month)
+           AS month_share,
        if(this.ticket_month IS NULL, NULL, this.occurrences - coalesce(earlier.occurrences, 0))
            AS change_from_previous
 FROM volumes this

@@ -31,15 +31,15 @@ def audit_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     findings = []
     for name, table in tables.items():
         key = table.columns[0]
-        findings.append(_judge(_values(table, key), name, key, ["missing", "repeated"]))
+        findings.append(_check(_values(table, key), name, key, ["missing", "repeated"]))
     for name, column, target in FOREIGN_KEYS:
         known = _values(tables[target], tables[target].columns[0])
         values = _values(tables[name], column).join(
             known.selectExpr("value", "true AS is_known"), "value", "left"
         )
-        findings.append(_judge(values, name, column, ["missing", "orphan"]))
+        findings.append(_check(values, name, column, ["missing", "orphan"]))
     for name, column in MATCHING_KEYS:
-        findings.append(_judge(_values(tables[name], column), name, column, ["repeated"]))
+        findings.append(_check(_values(tables[name], column), name, column, ["repeated"]))
     return stack(findings)
 
 
@@ -62,7 +62,7 @@ def _values(table: DataFrame, column: str) -> DataFrame:
     return table.groupBy(*named(value=column)).agg(*named(holders="count(*)"))
 
 
-def _judge(values: DataFrame, table: str, column: str, kinds: Sequence[str]) -> DataFrame:
+def _check(values: DataFrame, table: str, column: str, kinds: Sequence[str]) -> DataFrame:
     """All checks of one column in one aggregate, which has a row even for an empty table."""
     checks = ", ".join(
         f"""struct('{table}' AS table_name, '{column}' AS column_name, '{kind}' AS check_kind,

@@ -1,7 +1,8 @@
 SELECT ticket_id, requester_email, model_rows,
        CASE WHEN model_rows = 0 THEN
                 CASE WHEN requester_email IS NULL THEN 'null_email'
-                     WHEN requester_email IN (SELECT email FROM stage_investors) THEN 'missing_entity'
+                     WHEN requester_email IN (SELECT email FROM stage_investors)
+                         THEN 'missing_entity'
                      ELSE 'no_match' END
             WHEN len(classes) > 1 THEN 'several_classes'
             WHEN classes[1] IN ('investor', 'rm') THEN 'shared_email'

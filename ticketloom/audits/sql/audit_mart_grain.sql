@@ -4,7 +4,8 @@ SELECT model, coalesce(sum(size), 0)::BIGINT AS row_count, count(size) AS grain_
 FROM (VALUES ('resolve_requesters'), ('investor_support_summary'), ('ticket_volume_vs_closes'),
              ('ticket_tags')) models (model)
 LEFT JOIN (
-    SELECT 'resolve_requesters' AS model, count(*) AS size FROM resolve_requesters GROUP BY ticket_id
+    SELECT 'resolve_requesters' AS model, count(*) AS size
+    FROM resolve_requesters GROUP BY ticket_id
     UNION ALL
     SELECT 'investor_support_summary', count(*) FROM investor_support_summary GROUP BY investor_id
     UNION ALL

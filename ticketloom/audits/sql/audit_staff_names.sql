@@ -6,6 +6,7 @@ SELECT count(*) AS staff_tickets,
        name_matches / nullif(count(*), 0) AS match_rate
 FROM (
     SELECT requester_name_norm,
-           (SELECT count(*) FROM stage_investors WHERE full_name_norm = requester_name_norm) AS holders
+           (SELECT count(*) FROM stage_investors WHERE full_name_norm = requester_name_norm)
+               AS holders
     FROM staff_tickets
 )

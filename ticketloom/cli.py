@@ -24,7 +24,8 @@ from ticketloom.sources.csv_files import write_csv
 from ticketloom.sources.warehouse import Warehouse
 from ticketloom.streaming import jobs as streaming
 
-_MODULES = (plans, model, analyses, audits, linkage, learning, streaming, tickets, platform, sources)
+_REPORTS = (tickets, platform)
+_MODULES = (plans, model, analyses, audits, linkage, learning, streaming, sources, *_REPORTS)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

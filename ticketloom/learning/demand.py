@@ -81,10 +81,9 @@ def forecast_partner_tickets(
 
 
 def _panel(attributed: DataFrame, closes: DataFrame, partners: DataFrame, start: str) -> DataFrame:
-    """A row per partner and month from its first ticket on. ``step`` is 0 in the month ``start``."""
-    volumes = attributed.groupBy("partner_id", *named(step=months_between(start, "created_at"))).agg(
-        *named(tickets="count(*)")
-    )
+    """A row per partner and month from its first ticket on. ``step`` counts from ``start``."""
+    month = named(step=months_between(start, "created_at"))
+    volumes = attributed.groupBy("partner_id", *month).agg(*named(tickets="count(*)"))
     coming = partners.selectExpr(
         "partner_id", f"explode(sequence(0, {HORIZON_MONTHS - 1})) AS step", "0L AS tickets"
     )

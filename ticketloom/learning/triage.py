@@ -20,7 +20,7 @@ def predict_ticket_topic(tickets: DataFrame, train_before: date) -> DataFrame:
     """Learn main topics from the subjects of earlier tagged tickets, and predict all the others."""
     is_example = f"actual_topic IS NOT NULL AND created_at < {time_literal(train_before)}"
     known = tickets.selectExpr("*", f"{main_topic('tags')} AS actual_topic")
-    examples = known.where(is_example).selectExpr("subject", "actual_topic AS answer", "1 AS weight")
+    examples = known.where(is_example).select("subject", *named(answer="actual_topic", weight="1"))
     predicted = classify(known.where(f"({is_example}) IS NOT TRUE"), examples, "subject", words)
     return predicted.selectExpr("ticket_id", "actual_topic", "predicted AS predicted_topic")
 

@@ -20,7 +20,8 @@ def double_submitted_tickets(tickets: DataFrame, within_seconds: int) -> DataFra
     slotted = tickets.where("requester_email != '' AND subject IS NOT NULL").selectExpr(
         "ticket_id",
         "requester_email",
-        "subject",
+        # A pasted mail is compared by its digest, so that it need not be shuffled.
+        "if(length(subject) < 64, subject, sha2(subject, 256)) AS subject",
         "created_at",
         f"window(created_at, '{within_seconds} seconds').start AS slot",
     )

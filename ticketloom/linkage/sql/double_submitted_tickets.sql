@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(created_at - lag(created_at) OVER thread > INTERVAL 600 SECOND, true) AS is_new
+    SELECT *, coalesce(created_at - lag(created_at) OVER thread > INTERVAL 600 SECOND, true)
+                  AS is_new
     FROM stage_tickets
     WHERE requester_email != '' AND subject IS NOT NULL AND created_at IS NOT NULL
     WINDOW thread AS (PARTITION BY requester_email, subject ORDER BY created_at, ticket_id)

@@ -101,4 +101,6 @@ def _with_label_partner(tickets: DataFrame, directory: Directory) -> DataFrame:
         spread_by="ticket_id",
     )
     partners = directory.partners.withColumnRenamed("partner_id", "label_partner_id")
-    return join_lookup(labelled, partners, ["canonical_partner_name"], spread_by="ticket_id")
+    return join_lookup(
+        labelled, partners, ["canonical_partner_name"], spread_by="ticket_id", profile=labelled
+    )

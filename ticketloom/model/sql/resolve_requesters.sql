@@ -33,7 +33,8 @@ SELECT ticket.* EXCLUDE (requester_name_norm),
 FROM evidence
 JOIN stage_tickets ticket USING (ticket_id)
 LEFT JOIN stage_managers manager ON manager.rm_id = if(class = 'rm', person, NULL)
-LEFT JOIN stage_investors investor ON investor.investor_id = if(class = 'rm' OR shared, NULL, person)
+LEFT JOIN stage_investors investor
+    ON investor.investor_id = if(class = 'rm' OR shared, NULL, person)
 LEFT JOIN stage_entities entity ON entity.entity_id = investor.entity_id
 LEFT JOIN normalise_partner_labels label
     ON label.partner_label = if(class IN ('investor', 'rm'), NULL, ticket.partner_label)

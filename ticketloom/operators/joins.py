@@ -40,8 +40,8 @@ def join_lookup(
         lookup: a frame that is no larger than the tables it is made from.
         spread_by: expressions that tell apart the facts of one key. Salts are a hash of them, so
             a task that is run again sends every row to the same place.
-        profile: a frame with the same hot keys as ``facts`` that is cheaper to compute. Without
-            one, facts that come from a join are stored, rather than computed twice.
+        profile: a frame to study in place of ``facts``, with all their keys, about as often.
+            Without one, facts that come from a join are stored, rather than computed twice.
         lookup_spread_by: like ``spread_by``, for a lookup that may itself have hot keys.
     """
     keys = list(keys)
@@ -52,9 +52,9 @@ def join_lookup(
     if profile is None:
         facts = profile = written(facts) if len(input_sizes(facts)) > 1 else facts
     lookup = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    if input_bytes(facts) <= limit:
+    if input_bytes(profile) <= limit:
         # A few facts, such as one batch of a stream, should not shuffle the whole lookup.
-        lookup = lookup.join(F.broadcast(facts.select(*keys).distinct()), keys, "left_semi")
+        lookup = lookup.join(F.broadcast(profile.select(*keys).distinct()), keys, "left_semi")
 
     hot_facts = _hot_keys(profile, keys)
     left = _spread(facts, hot_facts, keys, spread_by, "_salt")

@@ -23,7 +23,7 @@ def state_spells(events: DataFrame, chunks: int | None = None) -> DataFrame:
     ``valid_from``, ``valid_to`` and ``events``. Without ``chunks``, Spark sizes them itself.
     """
     order = ["key", "at", "sequence"]
-    # Range boundaries come from a sample, so the chunks are stored to keep them the same throughout.
+    # Range boundaries come from a sample, so the chunks are stored to hold them fixed.
     chunked = written(
         events.repartitionByRange(*([chunks] if chunks else []), *order)
         .distinct()

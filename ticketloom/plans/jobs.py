@@ -17,7 +17,6 @@ from ticketloom.plans.build import build_model
 from ticketloom.plans.monthly_refresh import RefreshedMonthlyMart
 from ticketloom.plans.ticket_table import TicketTable
 from ticketloom.plans.together import for_each
-from ticketloom.sources.csv_files import read_csv
 from ticketloom.sources.csv_records import rejected_records
 from ticketloom.sources.parquet import check_source, read_source
 from ticketloom.sources.schemas import EXPORTS

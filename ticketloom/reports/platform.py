@@ -89,8 +89,10 @@ def capital_by_fund(spark: SparkSession, source: str) -> DataFrame:
 
 def last_close_by_fund(spark: SparkSession, source: str) -> DataFrame:
     """How far each fund's schedule reaches."""
-    reach = named(last_close_date="max(scheduled_close_date)", last_close_number="max(close_number)")
-    return Snapshot.read(spark, source).closes.groupBy("fund_id").agg(*reach)
+    funds = Snapshot.read(spark, source).closes.groupBy("fund_id")
+    return funds.agg(
+        *named(last_close_date="max(scheduled_close_date)", last_close_number="max(close_number)")
+    )
 
 
 def large_closes(spark: SparkSession, source: str) -> DataFrame:

@@ -44,7 +44,8 @@ def missed_resolution_targets(
 
 def incomplete_tickets(spark: SparkSession, source: str) -> DataFrame:
     """Tickets without an email, a creation time or tags, which some report will leave out."""
-    gaps = {f"lacks_{each}": f"{each} IS NULL" for each in ("requester_email", "created_at", "tags")}
+    needed = ("requester_email", "created_at", "tags")
+    gaps = {f"lacks_{column}": f"{column} IS NULL" for column in needed}
     return (
         _tickets(spark, source)
         .where(" OR ".join(gaps.values()))

@@ -1,48 +1,55 @@
 """Applying each batch of a stream to a stored table exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from ticketloom.sources.warehouse import Note, Warehouse
 
 
-def each_batch_once(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    apply: Callable[[DataFrame, Note], None],
-    output_mode: str = "append",
-) -> DataStreamWriter:
-    """A writer that calls ``apply(batch, note)``, which must store ``note`` with ``table``.
+@dataclass(frozen=True)
+class TableStream:
+    """A stream of ``rows`` that maintains a table through ``apply(batch, note)``.
 
-    After a failure Spark offers the last batch again. The note is stored in the same step as the
-    batch's rows, so it tells for certain whether that batch is in the table already.
+    After a failure Spark offers the last batch again. ``apply`` stores the note with ``table``, in
+    the same step as the batch's rows, so the note tells for certain whether that batch is in.
     """
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        applied = warehouse.note(table).get("batch_id", -1)
+    rows: DataFrame
+    warehouse: Warehouse
+    table: str
+    apply: Callable[[DataFrame, Note], None]
+    output_mode: str = "append"
+
+    def run(self, every: str | None = None) -> None:
+        """Work off what has arrived and stop; or, with ``every`` such as "1 minute", go on."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        query = (
+            self.rows.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.warehouse.location}/{self.table}/checkpoint")
+            .foreachBatch(self._apply_once)
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not self.warehouse.latest(self.table):
+            self.apply(self._no_rows(), {})
+
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        applied = self.warehouse.note(self.table).get("batch_id", -1)
         if batch_id > applied:
-            apply(batch, {"batch_id": batch_id})
+            self.apply(batch, {"batch_id": batch_id})
         elif batch_id == applied:
             # The stream's own state is only saved if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"table {table} is ahead of its stream; was the checkpoint lost?")
-
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.location}/{table}/checkpoint")
-        .foreachBatch(apply_once)
-    )
-
-
-def run(writer: DataStreamWriter, every: str | None = None) -> None:
-    """Work off what has arrived and stop; or, with ``every`` such as "1 minute", keep running."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+            raise RuntimeError(f"{self.table} is ahead of its stream; was the checkpoint lost?")
+
+    def _no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.rows.schema]
+        return self.warehouse.spark.range(0).select(*nulls)

@@ -9,13 +9,12 @@ busiest mailbox has no more slots than the calendar.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ticketloom.functions.expressions import named
 from ticketloom.model.terms import IS_PRESSING
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.warehouse import Note, Warehouse
-from ticketloom.streaming.batches import each_batch_once
+from ticketloom.streaming.batches import TableStream
 
 # A longer silence than this ends an episode.
 MAX_GAP = "48 hours"
@@ -26,7 +25,7 @@ def contact_episodes(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "live_contact_episodes", ["requester_email"])
 
 
-def maintain_contact_episodes(tickets: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_contact_episodes(tickets: DataFrame, warehouse: Warehouse) -> TableStream:
     """Keep the episodes current from a stream of staged tickets."""
     slots = KeyedTable(warehouse, "live_contact_slots", ["requester_email", "slot"])
     episodes = contact_episodes(warehouse)
@@ -53,7 +52,7 @@ def maintain_contact_episodes(tickets: DataFrame, warehouse: Warehouse) -> DataS
         slots.fold_if_due()
         episodes.fold_if_due()
 
-    return each_batch_once(changed_slots, warehouse, episodes.name, apply, output_mode="update")
+    return TableStream(changed_slots, warehouse, episodes.name, apply, output_mode="update")
 
 
 def _chain(slots: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from ticketloom.model.staging import stage_tickets
 from ticketloom.sources.parquet import stream_source
 from ticketloom.sources.warehouse import Warehouse
 from ticketloom.streaming import requesters
-from ticketloom.streaming.batches import run
 from ticketloom.streaming.contact_episodes import contact_episodes, maintain_contact_episodes
 from ticketloom.streaming.open_queue import maintain_open_queue, open_queue
 from ticketloom.streaming.topic_windows import maintain_topic_windows, topic_windows
@@ -38,7 +37,7 @@ def stream_resolve_requesters(
     warehouse = Warehouse(spark, target)
     directory = Snapshot.read(spark, source, staff_domains).directory
     tickets = _staged_tickets(spark, inbox, files_per_batch)
-    run(requesters.append_attributed(tickets, directory, warehouse), every)
+    requesters.append_attributed(tickets, directory, warehouse).run(every)
     return warehouse.read(requesters.ATTRIBUTED)
 
 
@@ -55,7 +54,7 @@ def stream_monthly_load(
     warehouse = Warehouse(spark, target)
     directory = Snapshot.read(spark, source, staff_domains).directory
     tickets = _staged_tickets(spark, inbox, files_per_batch)
-    run(requesters.maintain_monthly_load(tickets, directory, warehouse), every)
+    requesters.maintain_monthly_load(tickets, directory, warehouse).run(every)
     return load_from_sums(warehouse.read(requesters.LOAD_SUMS))
 
 
@@ -69,7 +68,7 @@ def stream_open_queue(
     """Keep the queue of waiting tickets current as the change feed arrives."""
     warehouse = Warehouse(spark, target)
     updates = stream_source(spark, inbox, "ticket_updates", files_per_batch)
-    run(maintain_open_queue(updates, warehouse), every)
+    maintain_open_queue(updates, warehouse).run(every)
     return open_queue(warehouse).read()
 
 
@@ -83,7 +82,7 @@ def stream_topic_windows(
     """Watch each topic's volume over a sliding week as tickets arrive."""
     warehouse = Warehouse(spark, target)
     tickets = _staged_tickets(spark, inbox, files_per_batch)
-    run(maintain_topic_windows(tickets, warehouse), every)
+    maintain_topic_windows(tickets, warehouse).run(every)
     return topic_windows(warehouse).read()
 
 
@@ -97,7 +96,7 @@ def stream_contact_episodes(
     """Group each requester's arriving tickets into episodes of repeated contact."""
     warehouse = Warehouse(spark, target)
     tickets = _staged_tickets(spark, inbox, files_per_batch)
-    run(maintain_contact_episodes(tickets, warehouse), every)
+    maintain_contact_episodes(tickets, warehouse).run(every)
     return contact_episodes(warehouse).read()
 
 

@@ -1,14 +1,13 @@
 """The live queue of changed tickets that still wait for the team."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from ticketloom.functions.expressions import named
 from ticketloom.functions.text import normalised
 from ticketloom.model.terms import IS_WAITING
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.warehouse import Note, Warehouse
-from ticketloom.streaming.batches import each_batch_once
+from ticketloom.streaming.batches import TableStream
 
 _SHOWN = ("requester_email", "status", "priority", "created_at", "updated_at")
 
@@ -18,7 +17,7 @@ def open_queue(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "live_open_queue", ["ticket_id"])
 
 
-def maintain_open_queue(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_open_queue(updates: DataFrame, warehouse: Warehouse) -> TableStream:
     """Follow a stream of the change feed, and keep each ticket's newest version while it waits.
 
     The stream remembers finished tickets too, so a late, older version cannot put one back.
@@ -45,4 +44,4 @@ def maintain_open_queue(updates: DataFrame, warehouse: Warehouse) -> DataStreamW
         queue.merge(marked, delete_flag="is_done", note=note)
         queue.fold_if_due()
 
-    return each_batch_once(changed, warehouse, queue.name, apply, output_mode="update")
+    return TableStream(changed, warehouse, queue.name, apply, output_mode="update")

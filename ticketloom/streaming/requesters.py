@@ -7,7 +7,6 @@ once when the stream starts, so a restart picks up changes to it.
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from ticketloom.model import monthly
 from ticketloom.model.directory import Directory
@@ -15,7 +14,7 @@ from ticketloom.model.requesters import attribute, counted_matches
 from ticketloom.plans.together import for_each
 from ticketloom.sources.scratch import written
 from ticketloom.sources.warehouse import Note, Warehouse
-from ticketloom.streaming.batches import each_batch_once
+from ticketloom.streaming.batches import TableStream
 
 ATTRIBUTED = "live_attributed_tickets"
 LOAD_SUMS = "live_monthly_load"
@@ -23,19 +22,19 @@ LOAD_SUMS = "live_monthly_load"
 
 def append_attributed(
     tickets: DataFrame, directory: Directory, warehouse: Warehouse
-) -> DataStreamWriter:
+) -> TableStream:
     """Append each staged ticket of a stream to ``ATTRIBUTED``, with its most trusted match."""
     best = _prepared(directory.best_matches())
 
     def apply(batch: DataFrame, note: Note) -> None:
         warehouse.append(ATTRIBUTED, attribute(batch, best).drop("copies"), note)
 
-    return each_batch_once(tickets, warehouse, ATTRIBUTED, apply)
+    return TableStream(tickets, warehouse, ATTRIBUTED, apply)
 
 
 def maintain_monthly_load(
     tickets: DataFrame, directory: Directory, warehouse: Warehouse
-) -> DataStreamWriter:
+) -> TableStream:
     """Add each staged ticket of a stream to its month and partner in ``LOAD_SUMS``."""
     per_partner = _prepared(directory.per_partner())
 
@@ -46,7 +45,7 @@ def maintain_monthly_load(
         warehouse.replace(LOAD_SUMS, sums, note)
 
     needed = tickets.drop("requester_name", "subject", "status", "tags")
-    return each_batch_once(needed, warehouse, LOAD_SUMS, apply)
+    return TableStream(needed, warehouse, LOAD_SUMS, apply)
 
 
 def _prepared(directory: Directory) -> Directory:

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ticketloom.functions.expressions import named
 from ticketloom.functions.text import topics
 from ticketloom.model.terms import IS_PRESSING
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.warehouse import Note, Warehouse
-from ticketloom.streaming.batches import each_batch_once
+from ticketloom.streaming.batches import TableStream
 
 
 def topic_windows(warehouse: Warehouse) -> KeyedTable:
@@ -17,7 +16,7 @@ def topic_windows(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "live_topic_windows", ["window_start", "tag"])
 
 
-def maintain_topic_windows(tickets: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_topic_windows(tickets: DataFrame, warehouse: Warehouse) -> TableStream:
     """Count each dated ticket of a stream, per topic, in the seven weeks that contain it."""
     table = topic_windows(warehouse)
     volumes = (
@@ -31,4 +30,4 @@ def maintain_topic_windows(tickets: DataFrame, warehouse: Warehouse) -> DataStre
         table.merge(batch, note=note)
         table.fold_if_due()
 
-    return each_batch_once(volumes, warehouse, table.name, apply, output_mode="update")
+    return TableStream(volumes, warehouse, table.name, apply, output_mode="update")
