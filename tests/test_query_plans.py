@@ -28,10 +28,20 @@ def test_a_small_directory_leaves_the_tickets_where_they_are(spark, small_source
 
 @pytest.mark.parametrize("job", ["monthly_ticket_load", "top_investors", "daily_backlog"])
 def test_salting_does_not_make_aggregates_read_free_text(spark, small_source, as_if_large, job):
-    (columns,) = ticket_scans(plan_of(JOBS[job](spark, small_source)))
+    (columns,) = set(ticket_scans(plan_of(JOBS[job](spark, small_source))))
     assert "subject" not in columns and "tags" not in columns
 
 
+@pytest.mark.parametrize("part", ["resolved", "attributed", "ticket_load", "investor_summary"])
+def test_a_large_directory_costs_one_shuffle_of_all_tickets(spark, small_source, as_if_large, part):
+    result = getattr(Snapshot.read(spark, small_source), part)
+    result.collect()
+    plan = plan_of(result)
+    as_run = plan[: plan.index("== Initial Plan ==")]
+    scans = re.findall(r"(\(\d+\)) Scan parquet \nOutput \[\d+\]: \[ticket_id", plan)
+    assert sum(scan in as_run for scan in scans) == 1
+
+
 def test_filters_reach_the_files_through_staging(spark, small_source):
     plan = plan_of(JOBS["audit_overdue_closes"](spark, small_source))
     assert "EqualTo(close_status,upcoming)" in plan

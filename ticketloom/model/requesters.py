@@ -18,7 +18,7 @@ from ticketloom.functions.text import in_domains
 from ticketloom.model.directory import Directory
 from ticketloom.model.labels import with_canonical_name
 from ticketloom.model.terms import INVESTOR, IS_KNOWN_BY_EMAIL, NAME_MATCH, STAFF, UNRESOLVED
-from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.joins import join_lookup, join_rare_lookup
 from ticketloom.operators.rows import repeat_rows
 
 
@@ -75,10 +75,10 @@ def _with_person(tickets: DataFrame, directory: Directory) -> DataFrame:
         spread_by="ticket_id",
         lookup_spread_by=directory.holder_ids,
     )
-    by_name = join_lookup(
+    by_name = join_rare_lookup(
         by_email.selectExpr("*", f"if({is_private}, requester_name_norm, NULL) AS full_name_norm"),
         directory.names,
-        ["full_name_norm"],
+        "full_name_norm",
         spread_by="ticket_id",
         profile=tickets.selectExpr("requester_name_norm AS full_name_norm"),
     )

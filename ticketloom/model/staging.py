@@ -4,6 +4,8 @@ Only matching keys and display names are touched. Times and dates may arrive as
 default ANSI mode a malformed one stops the job instead of turning into null.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from ticketloom.functions.text import normalised, trimmed
@@ -52,8 +54,8 @@ def stage_closes(closes: DataFrame) -> DataFrame:
 def _staged(
     raw: DataFrame,
     table: str,
-    names: set[str],
-    keys: set[str] | frozenset[str] = frozenset(),
+    names: Collection[str],
+    keys: Collection[str] = (),
     matched_name: str | None = None,
 ) -> DataFrame:
     """The declared columns in their declared types, with ``names`` trimmed and ``keys`` normalised.
@@ -62,13 +64,15 @@ def _staged(
     """
     columns = []
     for field in SCHEMAS[table]:
-        if field.name in keys:
-            value = normalised(field.name)
-        elif field.name in names:
-            value = trimmed(field.name)
+        column = field.name
+        if column in keys:
+            columns.append(f"{normalised(column)} AS {column}")
+        elif column in names:
+            columns.append(f"{trimmed(column)} AS {column}")
+        elif raw.schema[column].dataType != field.dataType:
+            columns.append(f"CAST({column} AS {field.dataType.simpleString()}) AS {column}")
         else:
-            value = f"CAST({field.name} AS {field.dataType.simpleString()})"
-        columns.append(f"{value} AS {field.name}")
-        if field.name == matched_name:
-            columns.append(f"{normalised(field.name)} AS {field.name}_norm")
+            columns.append(column)
+        if column == matched_name:
+            columns.append(f"{normalised(column)} AS {column}_norm")
     return raw.selectExpr(*columns)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import named
+from ticketloom.operators.rows import stack
 from ticketloom.operators.sizes import broadcast_limit, input_bytes, input_sizes, shuffle_partitions
 from ticketloom.sources.scratch import written
 
@@ -76,6 +77,24 @@ def join_lookup(
     return joined.drop("_salt", "_slice", "_salts", "_met")
 
 
+def join_rare_lookup(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, profile: DataFrame
+) -> DataFrame:
+    """A left ``join_lookup`` on a key that few facts have. The others are not shuffled.
+
+    The facts are read once for each of the two groups, which suits facts that come out of a
+    shuffle: Spark runs a shuffle once for all readers that want the same rows and columns of it.
+    Passing the key through a generator sees to that, since no filter is pushed through one.
+    """
+    if input_bytes(lookup) <= broadcast_limit(lookup):
+        return join_lookup(facts, lookup, [key], spread_by)
+    routing = f"struct({key}, hash({spread_by}) AS _spread)"
+    routed = facts.selectExpr(f"* EXCEPT ({key})", f"inline(array({routing}))")
+    keyed = routed.where(f"{key} IS NOT NULL")
+    looked_up = join_lookup(keyed, lookup, [key], "_spread", profile=profile)
+    return stack([routed.where(f"{key} IS NULL"), looked_up]).drop("_spread")
+
+
 def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys that need several salts, with that number as ``_salts``; None if there are none.
 
