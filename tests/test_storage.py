@@ -69,7 +69,8 @@ def test_merging_inserts_updates_and_deletes_by_key(spark, warehouse):
     assert len(warehouse.version("pairs").folders) == 1
     assert rows_of(table.read()) == expected
     assert warehouse.note("pairs") == {"step": 2}
-    assert set(rows_of(table.keys_merged_since(2))) == {(4,)}
+    assert rows_of(table.merged_since(1)) == expected[1:]
+    assert rows_of(table.read(2, only=batch((1,), (4,), (5,)))) == [(1, "a"), (5, "f")]
     assert table.read(1).count() == 5
 
 

@@ -58,7 +58,7 @@ def onboarding_cohorts(
 ) -> DataFrame:
     """Follow how investors' need for support changes in the months after they register."""
     snapshot = Snapshot.read(spark, source, staff_domains)
-    return investors.onboarding_cohorts(snapshot.attributed, snapshot.investors)
+    return investors.onboarding_cohorts(snapshot.identified, snapshot.investors)
 
 
 def manager_workload(
@@ -66,7 +66,7 @@ def manager_workload(
 ) -> DataFrame:
     """Compare the tickets each manager raises with their book and its own tickets."""
     snapshot = Snapshot.read(spark, source, staff_domains)
-    return investors.manager_workload(snapshot.attributed, snapshot.investors, snapshot.managers)
+    return investors.manager_workload(snapshot.identified, snapshot.investors, snapshot.managers)
 
 
 def topic_volume(

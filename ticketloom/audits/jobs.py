@@ -59,7 +59,7 @@ def audit_requester_mix(
     spark: SparkSession, source: str, staff_domains: Sequence[str] = STAFF_DOMAINS
 ) -> DataFrame:
     """Show how tickets divide among requester classes, and how many have no investor."""
-    return requesters.audit_requester_mix(Snapshot.read(spark, source, staff_domains).attributed)
+    return requesters.audit_requester_mix(Snapshot.read(spark, source, staff_domains).identified)
 
 
 def audit_duplicate_names(spark: SparkSession, source: str) -> DataFrame:
@@ -99,7 +99,7 @@ def label_partner_conflicts(
     """Compare the partner found by email with the partner that the ticket's label names."""
     snapshot = Snapshot.read(spark, source, staff_domains)
     return labels.label_partner_conflicts(
-        snapshot.attributed, snapshot.partners, snapshot.label_rules
+        snapshot.identified, snapshot.partners, snapshot.label_rules
     )
 
 

@@ -104,17 +104,16 @@ def _panel(attributed: DataFrame, closes: DataFrame, partners: DataFrame, start:
     )
     # A month in which no partner has a ticket is missing data, not a quiet month.
     is_history = "step < 0 AND sum(tickets) OVER (PARTITION BY step) > 0"
-    relative = [
-        f"coalesce(try_divide({name}, avg({name}) OVER (PARTITION BY partner_id)), 1)"
-        for name in _EXPOSURES
-    ]
+    usual = "avg(if(recency > 0 OR step >= 0, {}, NULL)) OVER (PARTITION BY partner_id)"
+    relative = [f"coalesce(try_divide({name}, {usual.format(name)}), 1)" for name in _EXPOSURES]
     return (
         months.join(_exposures(closes, start), ["partner_id", "step"], "left")
         .fillna(0, list(_EXPOSURES))
+        .selectExpr("*", f"if({is_history}, pow(2, step / {_HALF_LIFE_MONTHS}), 0) AS recency")
         .selectExpr(
             *months.columns,
+            "recency",
             "day(last_day(month_start)) AS days",
-            f"if({is_history}, pow(2, step / {_HALF_LIFE_MONTHS}), 0) AS recency",
             f"array(step / 12, {', '.join(relative)}) AS signals",
         )
     )

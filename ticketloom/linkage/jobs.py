@@ -30,7 +30,7 @@ def near_name_candidates(
 ) -> DataFrame:
     """Offer investors for unresolved tickets whose name is one typing slip from theirs."""
     snapshot = Snapshot.read(spark, source, staff_domains)
-    return names.near_name_candidates(snapshot.attributed, snapshot.investors)
+    return names.near_name_candidates(snapshot.identified, snapshot.investors)
 
 
 def suggest_label_partners(spark: SparkSession, source: str, max_distance: int = 2) -> DataFrame:
@@ -56,4 +56,4 @@ def requester_address_groups(
 ) -> DataFrame:
     """Group the addresses from which one investor or household writes, and total the tickets."""
     snapshot = Snapshot.read(spark, source, staff_domains)
-    return duplicates.requester_address_groups(snapshot.attributed)
+    return duplicates.requester_address_groups(snapshot.identified)

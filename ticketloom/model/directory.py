@@ -44,16 +44,17 @@ class Directory:
             ``requester_type``: the address identifies nobody, yet rules out a match by name.
         names: one row per normalised investor name, with the number of ``namesakes`` and, where
             that is 1, the investor's ids.
-        partners: the ``partner_id`` for each ``canonical_partner_name``.
         holder_ids: what tells apart the rows of one address, as long as it can have any number.
+        partners: the ``partner_id`` for each ``canonical_partner_name`` of ``label_rules``.
+            Without these two, labels are not read and give no ticket a partner.
     """
 
     emails: DataFrame
     names: DataFrame
-    partners: DataFrame
-    label_rules: DataFrame
     staff_domains: tuple[str, ...]
     holder_ids: str | None = None
+    partners: DataFrame | None = None
+    label_rules: DataFrame | None = None
 
     @classmethod
     def of(
@@ -61,8 +62,6 @@ class Directory:
         investors: DataFrame,
         entities: DataFrame,
         managers: DataFrame,
-        partners: DataFrame,
-        label_rules: DataFrame,
         staff_domains: Iterable[str],
     ) -> Self:
         """Build the lookups from staged tables."""
@@ -83,18 +82,20 @@ class Directory:
         )
         only = {f"named_{each}": f"if(count(*) = 1, min({each}), NULL)" for each in INVESTOR_IDS}
         names = placed.groupBy("full_name_norm").agg(*named(namesakes="count(*)", **only))
-        by_name = partners_by_name(partners)
-        return cls(emails, names, by_name, label_rules, domains, holder_ids="investor_id, rm_id")
+        return cls(emails, names, domains, holder_ids="investor_id, rm_id")
+
+    def with_labels(self, partners: DataFrame, rules: DataFrame) -> Self:
+        """Also read the partner label of tickets whose sender does not settle the partner."""
+        return replace(self, partners=partners_by_name(partners), label_rules=rules)
 
     def best_matches(self) -> Self:
         """Keep one match per key: an investor before a manager before staff, then the lowest id."""
         order = "requester_type IS NULL, investor_id NULLS LAST, rm_id NULLS LAST"
-        return replace(
-            self,
-            emails=first_per_key(self.emails, ["requester_email"], order),
-            partners=first_per_key(self.partners, ["canonical_partner_name"], "partner_id"),
-            holder_ids=None,
-        )
+        emails = first_per_key(self.emails, ["requester_email"], order)
+        partners = self.partners
+        if partners is not None:
+            partners = first_per_key(partners, ["canonical_partner_name"], "partner_id")
+        return replace(self, emails=emails, partners=partners, holder_ids=None)
 
     def per_partner(self) -> Self:
         """Merge the holders of an address who share a class and a partner.

@@ -20,11 +20,12 @@ from ticketloom.model.labels import with_canonical_name
 from ticketloom.model.terms import INVESTOR, IS_KNOWN_BY_EMAIL, NAME_MATCH, STAFF, UNRESOLVED
 from ticketloom.operators.joins import join_lookup, join_rare_lookup
 from ticketloom.operators.rows import repeat_rows
+from ticketloom.operators.sizes import shared_out
 
 
 def resolve_requesters(tickets: DataFrame, directory: Directory) -> DataFrame:
     """One row per staged ticket and match. No match outranks another; unmatched tickets vanish."""
-    return repeat_rows(counted_matches(tickets, directory), "copies")
+    return repeat_rows(counted_matches(shared_out(tickets, "ticket_id"), directory), "copies")
 
 
 def counted_matches(tickets: DataFrame, directory: Directory) -> DataFrame:
@@ -93,6 +94,8 @@ def _with_person(tickets: DataFrame, directory: Directory) -> DataFrame:
 
 def _with_label_partner(tickets: DataFrame, directory: Directory) -> DataFrame:
     """Read the label of tickets that no email places, giving a row for each partner it names."""
+    if directory.partners is None:
+        return tickets.selectExpr("*", "CAST(NULL AS STRING) AS label_partner_id")
     needed = f"if(requester_type IN ('{STAFF}', '{NAME_MATCH}'), partner_label, NULL)"
     labelled = with_canonical_name(
         tickets.selectExpr("*", f"{needed} AS fallback_label"),

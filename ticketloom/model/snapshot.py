@@ -66,16 +66,13 @@ class Snapshot:
     def partner_labels(self) -> DataFrame:
         return labels.normalise_partner_labels(self.tickets, self.partners, self.label_rules)
 
+    @cached_property
+    def people(self) -> Directory:
+        return Directory.of(self.investors, self.entities, self.managers, self.staff_domains)
+
     @cached_property
     def directory(self) -> Directory:
-        return Directory.of(
-            self.investors,
-            self.entities,
-            self.managers,
-            self.partners,
-            self.label_rules,
-            self.staff_domains,
-        )
+        return self.people.with_labels(self.partners, self.label_rules)
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -97,6 +94,11 @@ class Snapshot:
         """Exactly one row per ticket."""
         return requesters.resolve_one_per_ticket(self.tickets, self.directory)
 
+    @cached_property
+    def identified(self) -> DataFrame:
+        """The same for questions about people, which need no partner from the label."""
+        return requesters.resolve_one_per_ticket(self.tickets, self.people)
+
     @cached_property
     def investor_profiles(self) -> DataFrame:
         return summaries.investor_profiles(

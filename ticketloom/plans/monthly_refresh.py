@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ticketloom.model import monthly
 from ticketloom.model.directory import Directory
-from ticketloom.model.labels import partners_by_name
 from ticketloom.model.requesters import counted_matches
 from ticketloom.model.snapshot import Snapshot
 from ticketloom.model.staging import stage_tickets
@@ -70,24 +69,16 @@ class RefreshedMonthlyMart:
 
     def _signed_changes(self, since: int) -> DataFrame:
         """The changed tickets, staged: as they were with ``sign`` -1, and as they are with 1."""
-        changed = self.tickets.stored.keys_merged_since(since)
         sides = [
-            stage_tickets(tickets.join(changed, "ticket_id", "left_semi"))
-            .drop("subject", "tags")
-            .selectExpr("*", f"{sign} AS sign")
-            for sign, tickets in ((-1, self.tickets.read(since)), (1, self.tickets.read()))
+            stage_tickets(tickets).selectExpr("* EXCEPT (subject, tags)", f"{sign} AS sign")
+            for sign, tickets in zip((-1, 1), self.tickets.changes_since(since))
         ]
         return written(stack(sides))
 
     def _directory(self, staff_domains: Sequence[str]) -> Directory:
         read = self.warehouse.read
-        return Directory(
-            emails=read("refresh_emails"),
-            names=read("refresh_names"),
-            partners=partners_by_name(read("refresh_partners")),
-            label_rules=read("refresh_label_rules"),
-            staff_domains=tuple(staff_domains),
-        )
+        people = Directory(read("refresh_emails"), read("refresh_names"), tuple(staff_domains))
+        return people.with_labels(read("refresh_partners"), read("refresh_label_rules"))
 
     def _store_sums(self, sums: DataFrame, staff_domains: Sequence[str]) -> None:
         version = self.tickets.stored.version_number

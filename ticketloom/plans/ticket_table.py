@@ -67,12 +67,21 @@ class TicketTable:
             self.merge(batch, note={"exported_through": end.isoformat()})
         self.stored.fold_if_due()
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The raw tickets that exist, each with the ``updated_at`` of its version if it has one."""
-        alive = self.stored.read(version).where("is_deleted IS NOT TRUE")
-        return alive.selectExpr(*TICKETS.names, "updated_at")
+        return _existing(self.stored.read())
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The tickets changed since a version of the table: as they were then, and as they are."""
+        changed = self.stored.merged_since(version)
+        earlier = self.stored.read(version, only=changed.select("ticket_id"))
+        return _existing(earlier), _existing(changed)
 
     @property
     def note(self) -> Note:
         """The progress stored with the table; empty before it has been started."""
         return self.stored.warehouse.note(self.stored.name)
+
+
+def _existing(rows: DataFrame) -> DataFrame:
+    return rows.where("is_deleted IS NOT TRUE").selectExpr(*TICKETS.names, "updated_at")

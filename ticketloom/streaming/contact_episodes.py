@@ -1,10 +1,10 @@
 """Episodes in which one requester keeps coming back.
 
 Spark's streaming session windows either drop late tickets or emit every session again in each
-batch. Instead the stream sums up each requester's tickets per slot of time. A slot is as long as
-the longest gap allowed, so it never holds two episodes. After each batch, the episodes of the
-requesters in it are chained anew from their slots, which lets a late ticket join two of them. The
-busiest mailbox has no more slots than the calendar.
+batch. Here the stored episodes are the state. Each batch is summed up per requester and slot of
+time, and those slots are chained with the same requesters' stored episodes, so a late ticket can
+join two of them. A slot is as long as the longest gap allowed, so it never holds two episodes, and
+the busiest mailbox has no more slots or episodes than the calendar allows.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import named
 from ticketloom.model.terms import IS_PRESSING
+from ticketloom.operators.rows import stack
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.warehouse import Note, Warehouse
 from ticketloom.streaming.batches import TableStream
@@ -19,56 +20,54 @@ from ticketloom.streaming.batches import TableStream
 # A longer silence than this ends an episode.
 MAX_GAP = "48 hours"
 
+# How stretches of contact add up to a longer one.
+_COMBINED = {
+    "first_ticket_at": "min(first_ticket_at)",
+    "last_ticket_at": "max(last_ticket_at)",
+    "tickets": "sum(tickets)",
+    "high_or_urgent": "sum(high_or_urgent)",
+}
 
-def contact_episodes(warehouse: Warehouse) -> KeyedTable:
-    """The stored episodes of at least two tickets. A requester's are replaced together."""
-    return KeyedTable(warehouse, "live_contact_episodes", ["requester_email"])
+
+def contact_episodes(warehouse: Warehouse) -> DataFrame:
+    """The stored episodes of at least two tickets."""
+    return _all_episodes(warehouse).read().where("tickets > 1")
 
 
 def maintain_contact_episodes(tickets: DataFrame, warehouse: Warehouse) -> TableStream:
     """Keep the episodes current from a stream of staged tickets."""
-    slots = KeyedTable(warehouse, "live_contact_slots", ["requester_email", "slot"])
-    episodes = contact_episodes(warehouse)
-    changed_slots = (
-        tickets.where("requester_email != ''")
-        .groupBy("requester_email", F.window("created_at", MAX_GAP))
-        .agg(
-            *named(
-                earliest="min(created_at)",
-                latest="max(created_at)",
-                tickets="count(*)",
-                high_or_urgent=f"count_if({IS_PRESSING})",
-            )
-        )
-        .selectExpr("* EXCEPT (window)", "window.start AS slot")
+    episodes = _all_episodes(warehouse)
+    contacts = tickets.where("requester_email != '' AND created_at IS NOT NULL").selectExpr(
+        "requester_email",
+        "created_at AS first_ticket_at",
+        "created_at AS last_ticket_at",
+        "1L AS tickets",
+        f"if({IS_PRESSING}, 1L, 0L) AS high_or_urgent",
     )
 
     def apply(batch: DataFrame, note: Note) -> None:
-        before = slots.version_number
-        slots.merge(batch)
-        heard_from = slots.keys_merged_since(before)
-        affected = slots.read().join(heard_from, "requester_email", "left_semi")
-        episodes.merge(_chain(affected), note=note)
-        slots.fold_if_due()
+        slots = batch.groupBy("requester_email", F.window("first_ticket_at", MAX_GAP))
+        stretches = [slots.agg(*named(**_COMBINED)).drop("window")]
+        if episodes.version_number:
+            stretches.append(episodes.read(only=batch.select("requester_email").distinct()))
+        episodes.merge(_chain(stack(stretches)), note=note)
         episodes.fold_if_due()
 
-    return TableStream(changed_slots, warehouse, episodes.name, apply, output_mode="update")
+    return TableStream(contacts, warehouse, episodes.name, apply)
+
+
+def _all_episodes(warehouse: Warehouse) -> KeyedTable:
+    """Lone tickets are kept too, since another may yet join them."""
+    return KeyedTable(warehouse, "live_contact_episodes", ["requester_email"])
 
 
-def _chain(slots: DataFrame) -> DataFrame:
-    history = "OVER (PARTITION BY requester_email ORDER BY slot)"
+def _chain(stretches: DataFrame) -> DataFrame:
+    history = "PARTITION BY requester_email ORDER BY first_ticket_at"
+    heard = f"max(last_ticket_at) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        slots.selectExpr("*", f"earliest - lag(latest) {history} > INTERVAL {MAX_GAP} AS is_new")
-        .selectExpr("*", f"count_if(is_new) {history} AS episode")
+        stretches.selectExpr("*", f"first_ticket_at - {heard} > INTERVAL {MAX_GAP} AS is_new")
+        .selectExpr("*", f"count_if(is_new) OVER ({history}) AS episode")
         .groupBy("requester_email", "episode")
-        .agg(
-            *named(
-                first_ticket_at="min(earliest)",
-                last_ticket_at="max(latest)",
-                tickets="sum(tickets)",
-                high_or_urgent="sum(high_or_urgent)",
-            )
-        )
-        .where("tickets > 1")
+        .agg(*named(**_COMBINED))
         .drop("episode")
     )

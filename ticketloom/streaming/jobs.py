@@ -69,7 +69,7 @@ def stream_open_queue(
     warehouse = Warehouse(spark, target)
     updates = stream_source(spark, inbox, "ticket_updates", files_per_batch)
     maintain_open_queue(updates, warehouse).run(every)
-    return open_queue(warehouse).read()
+    return open_queue(warehouse)
 
 
 def stream_topic_windows(
@@ -83,7 +83,7 @@ def stream_topic_windows(
     warehouse = Warehouse(spark, target)
     tickets = _staged_tickets(spark, inbox, files_per_batch)
     maintain_topic_windows(tickets, warehouse).run(every)
-    return topic_windows(warehouse).read()
+    return topic_windows(warehouse)
 
 
 def stream_contact_episodes(
@@ -97,7 +97,7 @@ def stream_contact_episodes(
     warehouse = Warehouse(spark, target)
     tickets = _staged_tickets(spark, inbox, files_per_batch)
     maintain_contact_episodes(tickets, warehouse).run(every)
-    return contact_episodes(warehouse).read()
+    return contact_episodes(warehouse)
 
 
 def _staged_tickets(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:

@@ -12,9 +12,9 @@ from ticketloom.streaming.batches import TableStream
 _SHOWN = ("requester_email", "status", "priority", "created_at", "updated_at")
 
 
-def open_queue(warehouse: Warehouse) -> KeyedTable:
+def open_queue(warehouse: Warehouse) -> DataFrame:
     """The stored queue."""
-    return KeyedTable(warehouse, "live_open_queue", ["ticket_id"])
+    return _table(warehouse).read()
 
 
 def maintain_open_queue(updates: DataFrame, warehouse: Warehouse) -> TableStream:
@@ -22,7 +22,7 @@ def maintain_open_queue(updates: DataFrame, warehouse: Warehouse) -> TableStream
 
     The stream remembers finished tickets too, so a late, older version cannot put one back.
     """
-    queue = open_queue(warehouse)
+    queue = _table(warehouse)
     newest = f"max_by(struct({', '.join(_SHOWN)}, is_deleted), struct(updated_at, update_id))"
     changed = (
         updates.selectExpr(
@@ -45,3 +45,7 @@ def maintain_open_queue(updates: DataFrame, warehouse: Warehouse) -> TableStream
         queue.fold_if_due()
 
     return TableStream(changed, warehouse, queue.name, apply, output_mode="update")
+
+
+def _table(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, "live_open_queue", ["ticket_id"])

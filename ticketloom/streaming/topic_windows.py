@@ -11,14 +11,14 @@ from ticketloom.sources.warehouse import Note, Warehouse
 from ticketloom.streaming.batches import TableStream
 
 
-def topic_windows(warehouse: Warehouse) -> KeyedTable:
+def topic_windows(warehouse: Warehouse) -> DataFrame:
     """The stored volumes, one row per week and tag."""
-    return KeyedTable(warehouse, "live_topic_windows", ["window_start", "tag"])
+    return _table(warehouse).read()
 
 
 def maintain_topic_windows(tickets: DataFrame, warehouse: Warehouse) -> TableStream:
     """Count each dated ticket of a stream, per topic, in the seven weeks that contain it."""
-    table = topic_windows(warehouse)
+    table = _table(warehouse)
     volumes = (
         tickets.selectExpr("created_at", "priority", f"explode({topics('tags')}) AS tag")
         .groupBy(F.window("created_at", "7 days", "1 day"), "tag")
@@ -31,3 +31,7 @@ def maintain_topic_windows(tickets: DataFrame, warehouse: Warehouse) -> TableStr
         table.fold_if_due()
 
     return TableStream(volumes, warehouse, table.name, apply, output_mode="update")
+
+
+def _table(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, "live_topic_windows", ["window_start", "tag"])
