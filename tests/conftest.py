@@ -17,6 +17,8 @@ def spark():
         "spark.sql.session.timeZone": "Europe/London",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # On tables this small the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "OFF",
     }
     return start_session("local[*]", settings)

@@ -40,7 +40,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def accepted_records(records: DataFrame, table: str) -> DataFrame:
     """The other records of ``table``: ``record_id`` and the table's typed columns."""
     columns = [
-        f"try_cast(fields[{place}] AS {field.dataType.simpleString()}) AS {field.name}"
+        f"try_cast(field_{place} AS {field.dataType.simpleString()}) AS {field.name}"
         for place, field in enumerate(SCHEMAS[table])
     ]
     judged = _judged(records_of(records, table), _reason(table))
@@ -53,18 +53,23 @@ def records_of(records: DataFrame, table: str) -> DataFrame:
 
 
 def _judged(records: DataFrame, reason: str) -> DataFrame:
-    """Add the unquoted ``fields`` of each record, and its ``reason`` for rejection if any."""
+    """Add each record's unquoted fields from ``field_0`` on, and any ``reason`` to reject it."""
     split = f"regexp_extract_all(concat(csv_text, ','), {text_literal(_FIELD)})"
-    inside = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
-    unquoted = f"""nullif(if(startswith(field, '"'), {inside}, field), '')"""
+    places = range(max(len(SCHEMAS[table]) for table in RECORD_TABLES))
+    fields = [f"{_unquoted(f'get(as_written, {place})')} AS field_{place}" for place in places]
     return (
         records.selectExpr("*", f"{split} AS as_written")
-        .selectExpr("*", f"transform(as_written, field -> {unquoted}) AS fields")
+        .selectExpr("*", *fields)
         # Spark moves no filter through a generator, so filtering on it does not parse again.
         .selectExpr("*", f"explode(array({reason})) AS reason")
     )
 
 
+def _unquoted(field: str) -> str:
+    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""nullif(if(startswith({field}, '"'), {inside}, {field}), '')"""
+
+
 def _reason(table: str) -> str:
     schema = SCHEMAS[table]
     is_whole = f"size(as_written) = {len(schema)} AND array_join(as_written, ',') = csv_text"
@@ -72,15 +77,15 @@ def _reason(table: str) -> str:
     for place, field in enumerate(schema):
         if field.dataType in _FORMATS:
             pattern, reason = _FORMATS[field.dataType]
-            is_written_right = f"fields[{place}] RLIKE " + text_literal(rf"\A{pattern}\z")
-            exists = f"try_cast(fields[{place}] AS {field.dataType.simpleString()}) IS NOT NULL"
-            is_bad = f"fields[{place}] IS NOT NULL AND NOT ({is_written_right} AND {exists})"
+            is_written_right = f"field_{place} RLIKE " + text_literal(rf"\A{pattern}\z")
+            exists = f"try_cast(field_{place} AS {field.dataType.simpleString()}) IS NOT NULL"
+            is_bad = f"field_{place} IS NOT NULL AND NOT ({is_written_right} AND {exists})"
             bad_values.append((reason, is_bad))
     return first_that_applies(
         [
             ("malformed", f"({is_whole}) IS NOT TRUE"),
-            ("header", f"fields[0] = '{schema.names[0]}'"),
-            ("missing_key", "fields[0] IS NULL"),
+            ("header", f"field_0 = '{schema.names[0]}'"),
+            ("missing_key", "field_0 IS NULL"),
             *sorted(bad_values, key=lambda case: case[0] != "bad_number"),
         ]
     )
