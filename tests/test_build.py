@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import small_desk
-from tests.comparing import assert_same, rows_of, run_sql
+from tests.comparing import assert_same, plan_of, rows_of, run_sql
 from tests.settings import session_settings
 from tests.tables import write_tables
 from ticketloom import cli
@@ -63,6 +63,24 @@ def test_the_model_can_be_built_from_csv(spark, small_source, tmp_path):
     assert_same(sizes, run_sql(small_source, definition("build_support_model")))
 
 
+def test_questions_are_answered_from_a_stored_model(spark, small_source, tmp_path):
+    model = str(tmp_path)
+    jobs.build_support_model(spark, small_source, model)
+    for job in ("top_investors", "pressure_months", "topic_trend", "manager_workload"):
+        assert_same(cli.JOBS[job](spark, model), run_sql(small_source, definition(job)))
+    assert "Join" not in plan_of(cli.JOBS["top_investors"](spark, model))
+    with pytest.raises(SourceError, match="label_rules"):
+        cli.JOBS["daily_backlog"](spark, model)
+
+
+def test_marts_can_count_every_ticket_once_and_lie_beside_the_raw_tables(spark, tmp_path):
+    folder = write_tables(tmp_path, **small_desk.TABLES)
+    jobs.build_support_model(spark, folder, folder, one_row_per_ticket=True)
+    mart = Warehouse(spark, folder).read("mart_ticket_volume_vs_closes")
+    assert rows_of(mart.selectExpr("sum(total_tickets)")) == [(11,)]
+    assert cli.JOBS["resolve_requesters"](spark, folder).count() == 10
+
+
 def test_the_command_line_runs_a_job_with_options(spark, small_source, tmp_path, capsys):
     command = ["audit_overdue_closes", "--source", small_source, "--as-of", "2024-03-01"]
     cli.main(command)

@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.tables import frame
 from ticketloom.sources import scratch
-from ticketloom.sources.jobs import query_warehouse
+from ticketloom.sources.jobs import query_warehouse, superseded_folders
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def test_replacing_a_table_leaves_its_readers_undisturbed(spark, warehouse):
 
     assert rows_of(Warehouse(spark, warehouse.location).read("numbers")) == [(5,), (6,)]
     assert rows_of(earlier) == [(0,), (1,)]
-    (unused,) = warehouse.superseded()
+    [(unused,)] = rows_of(superseded_folders(spark, warehouse.location))
     assert all(unused in file for file in earlier.inputFiles())
 
 
@@ -64,11 +64,12 @@ def test_merging_inserts_updates_and_deletes_by_key(spark, warehouse):
     table.merge(batch((4, "g"), (4, "h")), "gone", note={"step": 2})
     expected = [(1, "a"), (2, None), (4, "g"), (4, "h"), (5, "f")]
     assert rows_of(table.read()) == expected
+    assert rows_of(query_warehouse(spark, warehouse.location, "SELECT * FROM pairs")) == expected
 
     table.fold_if_due()
     assert len(warehouse.version("pairs").folders) == 1
     assert rows_of(table.read()) == expected
-    assert warehouse.note("pairs") == {"step": 2}
+    assert warehouse.note("pairs") == {"step": 2, "keys": ["key"]}
     assert rows_of(table.merged_since(1)) == expected[1:]
     assert rows_of(table.read(2, only=batch((1,), (4,), (5,)))) == [(1, "a"), (5, "f")]
     assert table.read(1).count() == 5

@@ -1,4 +1,7 @@
-"""Jobs that answer one analyst question each from the raw tables in ``source``."""
+"""Jobs that answer one analyst question each.
+
+``source`` holds the raw tables or, for questions about the marts, a stored model.
+"""
 
 from collections.abc import Sequence
 from datetime import date

@@ -16,39 +16,39 @@ from ticketloom.sources.warehouse import Warehouse
 
 def stage_tickets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the tickets with emails, names and partner labels ready for matching."""
-    return tables.TICKETS.store(Snapshot.read(spark, source), Warehouse(spark, target))
+    return Snapshot.read(spark, source).store(tables.TICKETS, Warehouse(spark, target))
 
 
 def stage_investors(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the investors with emails and names ready for matching."""
-    return tables.INVESTORS.store(Snapshot.read(spark, source), Warehouse(spark, target))
+    return Snapshot.read(spark, source).store(tables.INVESTORS, Warehouse(spark, target))
 
 
 def stage_entities(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the investing entities with trimmed names."""
-    return tables.ENTITIES.store(Snapshot.read(spark, source), Warehouse(spark, target))
+    return Snapshot.read(spark, source).store(tables.ENTITIES, Warehouse(spark, target))
 
 
 def stage_managers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the relationship managers with emails ready for matching."""
-    return tables.MANAGERS.store(Snapshot.read(spark, source), Warehouse(spark, target))
+    return Snapshot.read(spark, source).store(tables.MANAGERS, Warehouse(spark, target))
 
 
 def stage_partners(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the partners with trimmed names."""
-    return tables.PARTNERS.store(Snapshot.read(spark, source), Warehouse(spark, target))
+    return Snapshot.read(spark, source).store(tables.PARTNERS, Warehouse(spark, target))
 
 
 def stage_closes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the schedule of fund closes with trimmed fund names."""
-    return tables.CLOSES.store(Snapshot.read(spark, source), Warehouse(spark, target))
+    return Snapshot.read(spark, source).store(tables.CLOSES, Warehouse(spark, target))
 
 
 def normalise_partner_labels(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Store the partner that each spelling of a partner label stands for."""
-    return tables.PARTNER_LABELS.store(Snapshot.read(spark, source), Warehouse(spark, target))
+    return Snapshot.read(spark, source).store(tables.PARTNER_LABELS, Warehouse(spark, target))
 
 
 def resolve_requesters(
@@ -59,7 +59,7 @@ def resolve_requesters(
 ) -> DataFrame:
     """Store every match between a ticket and an investor, a manager or the staff."""
     snapshot = Snapshot.read(spark, source, staff_domains)
-    return tables.RESOLVED.store(snapshot, Warehouse(spark, target))
+    return snapshot.store(tables.RESOLVED, Warehouse(spark, target))
 
 
 def investor_support_summary(
@@ -70,7 +70,7 @@ def investor_support_summary(
 ) -> DataFrame:
     """Store each investor's ticket counts, priorities and resolution times."""
     snapshot = Snapshot.read(spark, source, staff_domains)
-    return tables.INVESTOR_MART.store(snapshot, Warehouse(spark, target))
+    return snapshot.store(tables.INVESTOR_MART, Warehouse(spark, target))
 
 
 def ticket_volume_vs_closes(
@@ -81,7 +81,7 @@ def ticket_volume_vs_closes(
 ) -> DataFrame:
     """Store tickets beside fund closes per month and partner, with months of pressure flagged."""
     snapshot = Snapshot.read(spark, source, staff_domains)
-    return monthly.in_calendar_order(tables.MONTHLY_MART.store(snapshot, Warehouse(spark, target)))
+    return monthly.in_calendar_order(snapshot.store(tables.MONTHLY_MART, Warehouse(spark, target)))
 
 
 def ticket_tags(
@@ -92,7 +92,7 @@ def ticket_tags(
 ) -> DataFrame:
     """Store one row per ticket and tag, with the requester and the partner."""
     snapshot = Snapshot.read(spark, source, staff_domains)
-    return tables.TAG_MART.store(snapshot, Warehouse(spark, target))
+    return snapshot.store(tables.TAG_MART, Warehouse(spark, target))
 
 
 def partner_support_summary(

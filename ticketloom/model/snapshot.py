@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Iterable
 from functools import cached_property, partial
+from itertools import chain
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.defaults import STAFF_DOMAINS
-from ticketloom.model import labels, monthly, requesters, staging, summaries, tags
+from ticketloom.model import labels, monthly, requesters, staging, summaries, tables, tags
 from ticketloom.model.directory import Directory
-from ticketloom.sources.parquet import read_source
+from ticketloom.sources.parquet import has_source, read_source
+from ticketloom.sources.warehouse import Warehouse
 
 
 class Snapshot:
@@ -25,8 +27,23 @@ class Snapshot:
     def read(
         cls, spark: SparkSession, source: str, staff_domains: Iterable[str] = STAFF_DOMAINS
     ) -> Self:
-        """The model over the Parquet tables in the folder ``source``."""
-        return cls(partial(read_source, spark, source), staff_domains)
+        """The model over the raw Parquet tables in ``source``, or the model stored there.
+
+        A stored model answers questions about its eleven tables without resolving anything again.
+        It has neither the raw tables nor the label rules, so a part that needs them fails.
+        """
+        snapshot = cls(partial(read_source, spark, source), staff_domains)
+        warehouse = Warehouse(spark, source)
+        if warehouse.latest(tables.RESOLVED.name) and not has_source(spark, source, "tickets"):
+            for table in chain.from_iterable(tables.LAYERS.values()):
+                snapshot.use(table.part, warehouse.read(table.name))
+        return snapshot
+
+    def store(self, table: tables.ModelTable, warehouse: Warehouse) -> DataFrame:
+        """Replace one of the model's tables, and build on the stored rows from now on."""
+        stored = warehouse.replace(table.name, getattr(self, table.part))
+        self.use(table.part, stored)
+        return stored
 
     def use(self, part: str, stored: DataFrame) -> None:
         """Let the parts not yet asked for build on a stored copy instead of recomputing it."""

@@ -2,11 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from ticketloom.model.snapshot import Snapshot
-from ticketloom.sources.warehouse import Warehouse
-
 
 @dataclass(frozen=True)
 class ModelTable:
@@ -15,12 +10,6 @@ class ModelTable:
     name: str
     part: str
 
-    def store(self, snapshot: Snapshot, warehouse: Warehouse) -> DataFrame:
-        """Replace the table, and let the rest of ``snapshot`` build on the stored rows."""
-        stored = warehouse.replace(self.name, getattr(snapshot, self.part))
-        snapshot.use(self.part, stored)
-        return stored
-
 
 TICKETS = ModelTable("stg_tickets", "tickets")
 INVESTORS = ModelTable("stg_investors", "investors")

@@ -22,7 +22,7 @@ def build_model(snapshot: Snapshot, warehouse: Warehouse, last_layer: str = "mar
     sizes = []
     for layer in layers[: layers.index(last_layer) + 1]:
         tables = LAYERS[layer]
-        stored = for_each(warehouse.spark, lambda table: table.store(snapshot, warehouse), tables)
+        stored = for_each(warehouse.spark, lambda table: snapshot.store(table, warehouse), tables)
         sizes += [_size(table.name, layer, rows) for table, rows in zip(tables, stored)]
     return stack(sizes)
 

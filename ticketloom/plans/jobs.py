@@ -29,13 +29,17 @@ def build_support_model(
     target: str | None = None,
     staff_domains: Sequence[str] = STAFF_DOMAINS,
     last_layer: str = "mart",
+    one_row_per_ticket: bool = False,
 ) -> DataFrame:
     """Rebuild the eleven tables of the support model, and list their sizes.
 
     All sources are checked first, so a missing table or column changes nothing in the target.
+    With ``one_row_per_ticket``, the marts count every ticket once instead of once per match.
     """
     for_each(spark, partial(check_source, spark, source), [*EXPORTS, "label_rules"])
     snapshot = Snapshot.read(spark, source, staff_domains)
+    if one_row_per_ticket:
+        snapshot.use("resolved", snapshot.attributed)
     return build_model(snapshot, Warehouse(spark, target), last_layer)
 
 

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
 The jobs give the same results in any session, whatever its time zone. These settings only make
-them faster, and each gives way to a value from ``spark-submit`` or ``spark-defaults.conf``.
+them faster. Those in ``_UNLESS_SET`` give way to ``spark-submit`` and ``spark-defaults.conf``.
 """
 
 from collections.abc import Mapping

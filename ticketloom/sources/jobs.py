@@ -1,7 +1,9 @@
 """Jobs that move whole tables in and out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketloom.sources.keyed_table import current_rows
 from ticketloom.sources.parquet import read_source
 from ticketloom.sources.warehouse import Warehouse
 
@@ -20,5 +22,13 @@ def replace_table(
 
 def query_warehouse(spark: SparkSession, target: str, sql: str) -> DataFrame:
     """Run Spark SQL on the tables stored in ``target``, each under its own name."""
-    Warehouse(spark, target).create_views()
+    warehouse = Warehouse(spark, target)
+    for table in warehouse.tables():
+        current_rows(warehouse, table).createOrReplaceTempView(table)
     return spark.sql(sql)
+
+
+def superseded_folders(spark: SparkSession, target: str) -> DataFrame:
+    """List the folders of ``target`` that no table uses any more, for housekeeping to clear."""
+    folders = F.lit(Warehouse(spark, target).superseded()).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(folders).alias("folder"))

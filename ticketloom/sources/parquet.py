@@ -25,6 +25,15 @@ def check_source(spark: SparkSession, location: str, table: str) -> None:
     _checked_paths.add(path)
 
 
+def has_source(spark: SparkSession, location: str, table: str) -> bool:
+    """Whether there is a raw table of that name, whatever its columns."""
+    try:
+        spark.read.schema(SCHEMAS[table]).parquet(_path(location, table))
+    except AnalysisException:
+        return False
+    return True
+
+
 def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read a table with its declared schema, checking it the first time this process meets it."""
     path = _path(location, table)

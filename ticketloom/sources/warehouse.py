@@ -86,11 +86,6 @@ class Warehouse:
         """The names of all stored tables."""
         return [name for name in self._names(f"{self.location}/*") if self.latest(name)]
 
-    def create_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for table in self.tables():
-            self.read(table).createOrReplaceTempView(table)
-
     def superseded(self) -> list[str]:
         """Folders that no current table uses. Ask while no job is writing."""
         unused = []
