@@ -11,6 +11,7 @@ from ticketloom.model.snapshot import Snapshot
 from ticketloom.plans import jobs
 from ticketloom.plans.monthly_refresh import RefreshedMonthlyMart
 from ticketloom.plans.ticket_table import TicketTable
+from ticketloom.sources import keyed_table
 from ticketloom.sources.parquet import read_source
 from ticketloom.sources.warehouse import Warehouse
 
@@ -73,3 +74,14 @@ def test_refreshes_add_up_to_a_rebuild_despite_a_stop_and_a_repeat(spark, awkwar
 
     mart.tickets.start(read_source(spark, awkward_source, "tickets"))
     assert not mart.is_built
+
+
+def test_the_next_refresh_needs_no_superseded_folder(spark, awkward_source, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_FOLD_AT_SHARE", 0)
+    warehouse = Warehouse(spark, str(tmp_path))
+    jobs.refresh_monthly_mart(spark, awkward_source, warehouse.location)
+    unused = warehouse.superseded()
+
+    reflected = warehouse.note("refresh_load_sums")["tickets_version"]
+    needed = RefreshedMonthlyMart(warehouse).tickets.stored.read(reflected).inputFiles()
+    assert unused and not any(folder in file for folder in unused for file in needed)

@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.tables import frame
-from ticketloom.sources import scratch
+from ticketloom.sources import keyed_table, scratch
 from ticketloom.sources.jobs import query_warehouse, superseded_folders
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.warehouse import Warehouse
@@ -75,6 +75,19 @@ def test_merging_inserts_updates_and_deletes_by_key(spark, warehouse):
     assert table.read(1).count() == 5
 
 
+def test_many_small_batches_are_gathered_without_rewriting_the_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MAX_BATCHES", 2)
+    table = KeyedTable(warehouse, "numbers", ["id"])
+    table.start(spark.range(50_000))
+    (settled,) = warehouse.version("numbers").folders
+    for key, gone in ((7, True), (-1, False)):
+        table.merge(frame(spark, "id long, gone boolean", [(key, gone)]), "gone")
+    table.fold_if_due()
+
+    assert warehouse.version("numbers").folders == [settled, mock.ANY]
+    assert rows_of(table.read().where("id IN (-1, 6, 7)")) == [(-1,), (6,)]
+
+
 def session_with(master, folder):
     session = mock.Mock()
     session.conf.get.return_value = folder

@@ -31,7 +31,7 @@ class RefreshedMonthlyMart:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.tickets = TicketTable(warehouse)
+        self.tickets = TicketTable(warehouse, "refresh_tickets")
 
     @property
     def is_built(self) -> bool:
@@ -41,7 +41,7 @@ class RefreshedMonthlyMart:
 
     def build(self, snapshot: Snapshot) -> DataFrame:
         """Store the mart of a snapshot. Do this again when anything but the tickets changes."""
-        self.tickets.start(snapshot.raw("tickets"))
+        self.tickets.start(_without_content(snapshot.raw("tickets")))
         directory = snapshot.directory.per_partner()
         inputs = {
             "refresh_emails": directory.emails,
@@ -58,19 +58,20 @@ class RefreshedMonthlyMart:
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Apply new, changed and deleted tickets, and return the stored mart."""
         note = self.warehouse.note(_SUMS)
-        self.tickets.merge(updates)
+        self.tickets.merge(_without_content(updates))
+        # Folding comes first, so that the version noted with the sums is not a superseded one.
+        self.tickets.stored.fold_if_due()
         changes = self._signed_changes(since=note["tickets_version"])
         matches = counted_matches(changes, self._directory(note["staff_domains"]))
         difference = monthly.load_sums(matches.withColumn("copies", F.expr("copies * sign")))
         sums = monthly.add_load_sums(self.warehouse.read(_SUMS), difference)
         self._store_sums(sums, note["staff_domains"])
-        self.tickets.stored.fold_if_due()
         return self._publish()
 
     def _signed_changes(self, since: int) -> DataFrame:
         """The changed tickets, staged: as they were with ``sign`` -1, and as they are with 1."""
         sides = [
-            stage_tickets(tickets).selectExpr("* EXCEPT (subject, tags)", f"{sign} AS sign")
+            stage_tickets(tickets).selectExpr("*", f"{sign} AS sign")
             for sign, tickets in zip((-1, 1), self.tickets.changes_since(since))
         ]
         return written(stack(sides))
@@ -94,3 +95,8 @@ class RefreshedMonthlyMart:
             read("refresh_partners"),
         )
         return self.warehouse.replace(MONTHLY_MART.name, mart)
+
+
+def _without_content(tickets: DataFrame) -> DataFrame:
+    """The mart does not depend on what a ticket is about, so that is neither read nor kept."""
+    return tickets.withColumns(dict.fromkeys(("subject", "tags"), F.lit(None).cast("string")))

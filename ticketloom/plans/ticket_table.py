@@ -12,15 +12,15 @@ from ticketloom.sources.warehouse import Note, Warehouse
 
 
 class TicketTable:
-    """The table ``current_tickets``: a snapshot with the winning version of every changed ticket.
+    """The table ``name``: a snapshot with the winning version of every changed ticket.
 
     The version with the greatest ``updated_at``, then ``update_id``, wins, whenever it arrives.
     A deleted ticket keeps a hidden row, so that an older version arriving late cannot revive it.
     Batches can therefore be repeated, overlap, or come in any order.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.stored = KeyedTable(warehouse, "current_tickets", ["ticket_id"])
+    def __init__(self, warehouse: Warehouse, name: str = "current_tickets"):
+        self.stored = KeyedTable(warehouse, name, ["ticket_id"])
 
     def start(self, tickets: DataFrame) -> None:
         """Begin afresh from a snapshot of raw tickets, which any update beats."""

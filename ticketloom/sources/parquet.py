@@ -44,7 +44,12 @@ def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 def stream_source(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive anywhere below ``inbox``, as a stream of the table's rows."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    options = {
+        "recursiveFileLookup": True,
+        "maxFilesPerTrigger": files_per_batch,
+        # By default Spark skips a file that is dated a week before the newest one it has seen.
+        "maxFileAge": "10000d",
+    }
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 

@@ -45,9 +45,11 @@ class Warehouse:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def replace(self, table: str, rows: DataFrame, note: Note | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self.read_version(self._publish(table, rows, [], note or {}))
+    def replace(
+        self, table: str, rows: DataFrame, note: Note | None = None, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Put ``rows`` in place of all the table's folders but ``keep``, and return the table."""
+        return self.read_version(self._publish(table, rows, keep, note or {}))
 
     def append(self, table: str, rows: DataFrame, note: Note | None = None) -> None:
         """Add ``rows`` to the table, creating it if need be. ``note`` updates the earlier one."""
@@ -95,7 +97,7 @@ class Warehouse:
             unused += [f"{self.location}/{table}/{name}" for name in found if name not in live]
         return unused
 
-    def _publish(self, table: str, rows: DataFrame, kept: list[str], note: Note) -> Version:
+    def _publish(self, table: str, rows: DataFrame, kept: Sequence[str], note: Note) -> Version:
         earlier = self.latest(table)
         number = earlier.number + 1 if earlier else 1
         folder = f"data-{uuid.uuid4().hex}"
