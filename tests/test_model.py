@@ -10,6 +10,7 @@ from tests.comparing import assert_same, rows_of
 from tests.tables import frame, records
 from ticketloom.analyses import jobs as analyses
 from ticketloom.audits import jobs as audits
+from ticketloom.linkage.tags import suggest_tag_corrections
 from ticketloom.model import jobs, labels, staging
 from ticketloom.model.snapshot import Snapshot
 from ticketloom.model.terms import INVESTOR, MANAGER, NAME_MATCH, STAFF, UNRESOLVED
@@ -128,6 +129,14 @@ def test_the_status_audit_also_reports_the_unresolved_share(spark, small_source,
     assert str(8 / 11) in caplog.text
 
 
+def test_stray_tags_are_traced_to_established_ones(spark):
+    lists = ["fees,feed"] * 10 + ["fees,tax"] * 10 + ["FEED, Fess,fee", "atx,,login", None]
+    tickets = frame(spark, "tags string", list(zip(lists)))
+    suggested = suggest_tag_corrections(tickets, min_share=0.1).select("tag", "suggestion")
+    expected = {"FEED": "feed", "Fess": "fees", "fee": "fees", "atx": "tax", "login": None}
+    assert dict(rows_of(suggested)) == expected
+
+
 def test_staging_twice_changes_nothing(spark, awkward_source):
     snapshot = Snapshot.read(spark, awkward_source)
     assert_same(staging.stage_tickets(snapshot.tickets), snapshot.tickets)

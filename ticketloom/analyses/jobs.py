@@ -177,6 +177,16 @@ def daily_backlog(
     return workload.daily_backlog(Snapshot.read(spark, source, staff_domains).attributed)
 
 
+def backlog_ageing(
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    staff_domains: Sequence[str] = STAFF_DOMAINS,
+) -> DataFrame:
+    """Show how long each partner's unresolved tickets have been waiting on a given day."""
+    return workload.backlog_ageing(Snapshot.read(spark, source, staff_domains).attributed, as_of)
+
+
 def weekday_hour_load(spark: SparkSession, source: str) -> DataFrame:
     """Show at which hours of the week tickets arrive and are resolved, for planning shifts."""
     return workload.weekday_hour_load(Snapshot.read(spark, source).tickets)

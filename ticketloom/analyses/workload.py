@@ -1,9 +1,11 @@
 """How much work there is, when it arrives and how long it takes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from ticketloom.functions.clock import day_of
-from ticketloom.functions.expressions import named
+from ticketloom.functions.clock import day_of, days_between
+from ticketloom.functions.expressions import named, time_literal
 from ticketloom.model.terms import IS_PRESSING
 from ticketloom.operators.rows import with_subtotals
 
@@ -41,6 +43,25 @@ def daily_backlog(attributed: DataFrame) -> DataFrame:
     )
 
 
+def backlog_ageing(attributed: DataFrame, as_of: date) -> DataFrame:
+    """The tickets still unresolved at the start of ``as_of``, by partner, priority and age."""
+    now = time_literal(as_of)
+    waiting = attributed.where(f"created_at < {now} AND (resolved_at < {now}) IS NOT TRUE")
+    return (
+        waiting.selectExpr("partner_id", "priority", f"{days_between('created_at', now)} AS age")
+        .groupBy("partner_id", "priority")
+        .agg(
+            *named(
+                backlog="count(*)",
+                up_to_7_days="count_if(age <= 7)",
+                from_8_to_30_days="count_if(age BETWEEN 8 AND 30)",
+                over_30_days="count_if(age > 30)",
+                oldest_days="max(age)",
+            )
+        )
+    )
+
+
 def weekday_hour_load(tickets: DataFrame) -> DataFrame:
     """Tickets opened and resolved in each of the 168 hours of the week."""
     counts = {

@@ -47,6 +47,12 @@ def audit_mart_grain(
     return stack(keys.audit_grain(*each) for each in grains)
 
 
+def audit_manager_partners(spark: SparkSession, source: str) -> DataFrame:
+    """Check that managers work for the same partner as their investors' entities."""
+    snapshot = Snapshot.read(spark, source)
+    return keys.audit_manager_partners(snapshot.investors, snapshot.entities, snapshot.managers)
+
+
 def audit_email_case(spark: SparkSession, source: str) -> DataFrame:
     """Count mixed-case and padded emails, and the tickets that match only after cleaning."""
     snapshot = Snapshot.read(spark, source)

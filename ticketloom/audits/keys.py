@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from ticketloom.functions.expressions import named
+from ticketloom.model.directory import with_entity
+from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.rows import stack
 
 # Table, column, and the table whose key the column should hold.
@@ -58,6 +60,31 @@ def audit_grain(model: str, rows: DataFrame, grain: Sequence[str]) -> DataFrame:
     )
 
 
+def audit_manager_partners(
+    investors: DataFrame, entities: DataFrame, managers: DataFrame
+) -> DataFrame:
+    """Per employer, the managed investors and those whose entity belongs to another partner.
+
+    A manager's tickets count for the manager's employer, which is right only where the two agree.
+    """
+    employers = managers.selectExpr("rm_id AS relationship_manager_id", "partner_id AS employer_id")
+    managed = join_lookup(
+        with_entity(investors, entities),
+        employers,
+        ["relationship_manager_id"],
+        spread_by="investor_id",
+        how="inner",
+        profile=investors,
+    )
+    return managed.groupBy("employer_id").agg(
+        *named(
+            investors="count(*)",
+            at_other_partner="count_if(partner_id != employer_id)",
+            without_partner="count_if(partner_id IS NULL)",
+        )
+    )
+
+
 def _values(table: DataFrame, column: str) -> DataFrame:
     return table.groupBy(*named(value=column)).agg(*named(holders="count(*)"))
 

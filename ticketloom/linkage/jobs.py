@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.defaults import STAFF_DOMAINS
-from ticketloom.linkage import duplicates, labels, names
+from ticketloom.linkage import duplicates, labels, names, tags
 from ticketloom.model.snapshot import Snapshot
 
 
@@ -57,3 +57,8 @@ def requester_address_groups(
     """Group the addresses from which one investor or household writes, and total the tickets."""
     snapshot = Snapshot.read(spark, source, staff_domains)
     return duplicates.requester_address_groups(snapshot.identified)
+
+
+def suggest_tag_corrections(spark: SparkSession, source: str, min_share: float = 0.01) -> DataFrame:
+    """Suggest, for each rare tag, the established tag that it misspells."""
+    return tags.suggest_tag_corrections(Snapshot.read(spark, source).tickets, min_share)

@@ -16,7 +16,7 @@ _MIN_SEGMENT_LENGTH = 2
 def one_edit_pairs(typed: DataFrame, known: DataFrame, left: str, right: str) -> DataFrame:
     """Join the frames where ``typed[left]`` and ``known[right]`` differ by exactly one slip.
 
-    Each frame has one row per text. Null and empty texts match nothing.
+    Each frame has distinct rows, and few of them per text. Null and empty texts match nothing.
     """
     might_be = f"explode(sequence(length({left}) - 1, length({left}) + 1))"
     asked = _gaps(typed, left, known_length=might_be)
