@@ -9,7 +9,7 @@ from tests.comparing import assert_same, plan_of
 from tests.settings import session_settings
 from tests.tables import frame
 from ticketloom.operators import sizes
-from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.joins import Repeats, join_lookup
 
 
 def keyed(spark, size, hot, column):
@@ -39,13 +39,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, hot):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_key_may_be_hot_on_both_sides(spark, as_if_large, how):
     facts, lookup = keyed(spark, 90, "k1", "id"), keyed(spark, 20, "k1", "value")
-    joined = join_lookup(facts, lookup, ["key"], "id", how=how, lookup_spread_by="value")
+    joined = join_lookup(facts, lookup, ["key"], "id", how=how, repeats=Repeats(lookup, "value"))
     assert_same(joined, facts.join(lookup, "key", how))
 
 
 def test_a_key_that_is_hot_only_in_the_lookup_is_spread(spark, as_if_large):
     facts, lookup = unique(spark), keyed(spark, 6000, "k1", "id")
-    joined = join_lookup(facts, lookup, ["key"], "value", lookup_spread_by="id")
+    joined = join_lookup(facts, lookup, ["key"], "value", repeats=Repeats(lookup, "id"))
     assert_same(joined, facts.join(lookup, "key", "left"))
     assert largest_share(joined) < 0.22
 

@@ -75,8 +75,8 @@ def test_a_slip_is_found_anywhere_in_a_long_text(spark, length):
     assert near_pairs(spark, near | far, [known]) == sorted((typed, known) for typed in near)
 
 
-@pytest.mark.parametrize("chunks", [1, 7, 60])
-def test_spells_do_not_depend_on_where_chunks_are_cut(spark, chunks):
+@pytest.mark.parametrize("chunk_size", [1, 7, 60, 10_000])
+def test_spells_do_not_depend_on_where_chunks_are_cut(spark, as_if_large, chunk_size):
     dice = random.Random(1)
     events, expected = [], []
     for key, runs in enumerate([40, 1, 3, 2]):
@@ -91,7 +91,7 @@ def test_spells_do_not_depend_on_where_chunks_are_cut(spark, chunks):
             expected.append((key, number + 1, run[0][3], before, run[0][1], until, len(run)))
     dice.shuffle(events)
     given = frame(spark, "key int, at int, sequence int, state string", events)
-    assert Counter(rows_of(state_spells(given, chunks))) == Counter(expected)
+    assert Counter(rows_of(state_spells(given, chunk_size))) == Counter(expected)
 
 
 def day(number):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ticketloom.functions.expressions import first_that_applies, named
 from ticketloom.functions.names import has_title
 from ticketloom.functions.text import in_domains, normalised, trimmed
-from ticketloom.model.directory import Directory, name_holders
+from ticketloom.model.directory import Directory, name_holders, shared_names
 from ticketloom.model.requesters import attribute
 from ticketloom.model.terms import IS_KNOWN_BY_EMAIL, REQUESTER_TYPES, UNRESOLVED
 from ticketloom.operators.joins import join_lookup
@@ -75,7 +75,7 @@ def audit_duplicate_names(investors: DataFrame) -> DataFrame:
 
     Such names are few, so they are found by a plain count before the costlier distinct counts.
     """
-    shared = name_holders(investors).where("holders > 1").select("full_name_norm")
+    shared = shared_names(investors)
     return (
         join_lookup(investors, shared, ["full_name_norm"], spread_by="investor_id", how="inner")
         .groupBy("full_name_norm")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from ticketloom.functions.names import given_name_first, without_title
 from ticketloom.functions.text import in_domains
-from ticketloom.model.directory import name_holders, with_entity
+from ticketloom.model.directory import name_holders, shared_names, with_entity
 from ticketloom.model.terms import UNRESOLVED
 from ticketloom.operators.edits import one_edit_pairs
-from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.joins import Repeats, join_lookup
 from ticketloom.sources.scratch import written
 
 
@@ -39,9 +39,9 @@ def disambiguate_namesakes(
             "ticket_id", "partner_id", "lower(requester_name) AS full_name_norm"
         )
     )
-    shared = name_holders(investors).selectExpr("full_name_norm", "holders AS namesakes")
-    shared = shared.where("namesakes > 1")
-    namesakes = join_lookup(investors, shared, ["full_name_norm"], "investor_id", how="inner")
+    shared = shared_names(investors)
+    people = investors.select("investor_id", "full_name_norm", "entity_id")
+    namesakes = join_lookup(people, shared, ["full_name_norm"], "investor_id", how="inner")
     per_partner = name_holders(with_entity(namesakes, entities), "partner_id")
 
     counted = join_lookup(ambiguous, shared, ["full_name_norm"], spread_by="ticket_id")
@@ -77,5 +77,5 @@ def near_name_candidates(attributed: DataFrame, investors: DataFrame) -> DataFra
         [known],
         spread_by="ticket_id",
         how="inner",
-        lookup_spread_by="investor_id",
+        repeats=Repeats(investors, spread_by="investor_id"),
     ).selectExpr("ticket_id", "investor_id", typed, known, "candidates")

@@ -14,8 +14,9 @@ from ticketloom.functions.expressions import named
 from ticketloom.functions.text import in_domains
 from ticketloom.model.labels import partners_by_name
 from ticketloom.model.terms import INVESTOR, MANAGER, STAFF
-from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.joins import Repeats, join_lookup
 from ticketloom.operators.rows import first_per_key, stack
+from ticketloom.sources.scratch import written
 
 # What a ticket inherits from the investor to whom it is attributed.
 INVESTOR_IDS = ("investor_id", "entity_id", "partner_id", "relationship_manager_id")
@@ -34,6 +35,12 @@ def name_holders(investors: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def shared_names(investors: DataFrame) -> DataFrame:
+    """The names of several ``namesakes``. They are stored, so that joins see how few they are."""
+    counts = investors.groupBy("full_name_norm").agg(*named(namesakes="count(*)"))
+    return written(counts.where("namesakes > 1"))
+
+
 @dataclass(frozen=True)
 class Directory:
     """The lookups against which tickets are matched.
@@ -44,7 +51,7 @@ class Directory:
             ``requester_type``: the address identifies nobody, yet rules out a match by name.
         names: one row per normalised investor name, with the number of ``namesakes`` and, where
             that is 1, the investor's ids.
-        holder_ids: what tells apart the rows of one address, as long as it can have any number.
+        repeats: how to spread the rows of one address, as long as it can have any number.
         partners: the ``partner_id`` for each ``canonical_partner_name`` of ``label_rules``.
             Without these two, labels are not read and give no ticket a partner.
     """
@@ -52,7 +59,7 @@ class Directory:
     emails: DataFrame
     names: DataFrame
     staff_domains: tuple[str, ...]
-    holder_ids: str | None = None
+    repeats: Repeats | None = None
     partners: DataFrame | None = None
     label_rules: DataFrame | None = None
 
@@ -82,7 +89,8 @@ class Directory:
         )
         only = {f"named_{each}": f"if(count(*) = 1, min({each}), NULL)" for each in INVESTOR_IDS}
         names = placed.groupBy("full_name_norm").agg(*named(namesakes="count(*)", **only))
-        return cls(emails, names, domains, holder_ids="investor_id, rm_id")
+        repeats = Repeats(addresses.toDF("requester_email"), spread_by="investor_id, rm_id")
+        return cls(emails, names, domains, repeats)
 
     def with_labels(self, partners: DataFrame, rules: DataFrame) -> Self:
         """Also read the partner label of tickets whose sender does not settle the partner."""
@@ -95,7 +103,7 @@ class Directory:
         partners = self.partners
         if partners is not None:
             partners = first_per_key(partners, ["canonical_partner_name"], "partner_id")
-        return replace(self, emails=emails, partners=partners, holder_ids=None)
+        return replace(self, emails=emails, partners=partners, repeats=None)
 
     def per_partner(self) -> Self:
         """Merge the holders of an address who share a class and a partner.
@@ -107,4 +115,4 @@ class Directory:
         merged = self.emails.groupBy("requester_email", "requester_type", "partner_id").agg(
             *named(holders="sum(holders)", **dict.fromkeys(dropped, "CAST(NULL AS STRING)"))
         )
-        return replace(self, emails=merged, holder_ids=None)
+        return replace(self, emails=merged, repeats=None)

@@ -74,7 +74,7 @@ def _with_person(tickets: DataFrame, directory: Directory) -> DataFrame:
         directory.emails.withColumnRenamed("requester_type", "registered_as"),
         ["requester_email"],
         spread_by="ticket_id",
-        lookup_spread_by=directory.holder_ids,
+        repeats=directory.repeats,
     )
     by_name = join_rare_lookup(
         by_email.selectExpr("*", f"if({is_private}, requester_name_norm, NULL) AS full_name_norm"),

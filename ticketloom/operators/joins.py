@@ -9,6 +9,7 @@ the lookup is small, and it cannot split a join whose lookup has just been group
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,18 @@ PROFILE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 4
 
 
+class Repeats(NamedTuple):
+    """Says that a lookup may have very many rows for one key, and how to spread them.
+
+    Attributes:
+        profile: a frame that has only keys of the lookup, about as often, and is cheap to compute.
+        spread_by: expressions that tell apart the lookup's rows of one key.
+    """
+
+    profile: DataFrame
+    spread_by: str
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -33,7 +46,7 @@ def join_lookup(
     *,
     how: str = "left",
     profile: DataFrame | None = None,
-    lookup_spread_by: str | None = None,
+    repeats: Repeats | None = None,
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)``, for ``how`` "left" or "inner".
 
@@ -43,7 +56,7 @@ def join_lookup(
             a task that is run again sends every row to the same place.
         profile: a frame to study in place of ``facts``, with all their keys, about as often.
             Without one, facts that come from a join are stored, rather than computed twice.
-        lookup_spread_by: like ``spread_by``, for a lookup that may itself have hot keys.
+        repeats: for a lookup that may itself have hot keys.
     """
     keys = list(keys)
     size, limit = input_bytes(lookup), broadcast_limit(lookup)
@@ -62,10 +75,10 @@ def join_lookup(
     right = _copy(lookup, hot_facts, keys, "_salt").selectExpr("* EXCEPT (_salts)", "true AS _met")
     on = [*keys, "_salt"]
 
-    hot_lookup = _hot_keys(lookup, keys) if lookup_spread_by else None
+    hot_lookup = _hot_keys(repeats.profile, keys) if repeats else None
     if hot_lookup is not None:
         left = _copy(left, hot_lookup, keys, "_slice")
-        right = _spread(right, hot_lookup, keys, lookup_spread_by, "_slice")
+        right = _spread(right, hot_lookup, keys, repeats.spread_by, "_slice")
         on.append("_slice")
 
     # Hashing the lookup saves sorting the facts, but cannot spill, so each part has to be small.

@@ -1,7 +1,7 @@
 """Runs of consecutive events with the same state, for histories of any length.
 
 A window over the key alone would give all events of a hot key to one task. Events are instead cut
-into chunks of similar size along the order of key and time. Runs are found within each chunk, and
+into chunks of bounded size along the order of key and time. Runs are found within each chunk, and
 one summary row per key and chunk tells each chunk what came before it and what comes after.
 """
 
@@ -15,19 +15,20 @@ _IN_CHUNK = f"{_CHUNK} ORDER BY at, sequence"
 _CHUNKS = "PARTITION BY key ORDER BY chunk"
 
 
-def state_spells(events: DataFrame, chunks: int | None = None) -> DataFrame:
+def state_spells(events: DataFrame, chunk_size: int = 20_000) -> DataFrame:
     """Reduce events ``(key, at, sequence, state)`` to one row per run of one state.
 
     ``sequence`` orders events with the same time, and repeated events count once. Null is a state
     like any other. The result has ``key``, ``spell_number``, ``state``, ``previous_state``,
-    ``valid_from``, ``valid_to`` and ``events``. Without ``chunks``, Spark sizes them itself.
+    ``valid_from``, ``valid_to`` and ``events``.
     """
     order = ["key", "at", "sequence"]
     # Range boundaries come from a sample, so the chunks are stored to hold them fixed.
     chunked = written(
-        events.repartitionByRange(*([chunks] if chunks else []), *order)
+        events.repartitionByRange(*order)
         .distinct()
-        .selectExpr("*", "spark_partition_id() AS chunk")
+        .sortWithinPartitions(*order)
+        .selectExpr("*", f"monotonically_increasing_id() DIV {chunk_size} AS chunk")
     )
     starts = _run_starts(chunked)
     return (
