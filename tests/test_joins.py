@@ -10,6 +10,7 @@ from tests.settings import session_settings
 from tests.tables import frame
 from ticketloom.operators import sizes
 from ticketloom.operators.joins import Repeats, join_lookup
+from ticketloom.sources.parquet import read_source
 
 
 def keyed(spark, size, hot, column):
@@ -60,6 +61,12 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, monkeypatch):
         assert ("hashpartitioning" in plan) == moves_facts
 
 
+def test_a_table_that_is_read_twice_counts_once(spark, small_source):
+    investors, entities = (read_source(spark, small_source, t) for t in ("investors", "entities"))
+    lookup = investors.union(investors).join(entities, "entity_id")
+    assert sizes.input_bytes(lookup) == sizes.input_bytes(investors) + sizes.input_bytes(entities)
+
+
 def test_a_few_facts_cut_the_lookup_down_before_it_moves(spark, monkeypatch):
     monkeypatch.setattr(sizes, "TINY_BYTES", 0)
     facts, lookup = keyed(spark, 30, None, "id"), unique(spark)

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 from pyspark.errors import DateTimeException
 
+from tests import small_desk
 from tests.comparing import assert_same, rows_of
-from tests.tables import frame, records
+from tests.tables import frame, records, write_tables
 from ticketloom.analyses import jobs as analyses
 from ticketloom.audits import jobs as audits
 from ticketloom.linkage.tags import suggest_tag_corrections
@@ -137,6 +138,20 @@ def test_stray_tags_are_traced_to_established_ones(spark):
     assert dict(rows_of(suggested)) == expected
 
 
+def test_crowded_mailboxes_and_names_are_counted_instead_of_repeated(spark, tmp_path):
+    crowd = range(500)
+    tables = {
+        **small_desk.TABLES,
+        "managers": [(f"R{key}", "P1", "Desk", "desk@a.test") for key in crowd],
+        "investors": [(f"I{key}", None, None, "Sam Lee", "E-1") for key in crowd],
+        "tickets": [(1, "desk@a.test", "Desk"), (2, "sam@h.test", "Sam Lee")],
+    }
+    snapshot = Snapshot.read(spark, write_tables(tmp_path, **tables))
+    for matches in (snapshot.matches, snapshot.partner_matches):
+        assert rows_of(matches.select("ticket_id", "copies")) == [(1, 500), (2, 500)]
+    assert snapshot.resolved.count() == 1000
+
+
 def test_staging_twice_changes_nothing(spark, awkward_source):
     snapshot = Snapshot.read(spark, awkward_source)
     assert_same(staging.stage_tickets(snapshot.tickets), snapshot.tickets)

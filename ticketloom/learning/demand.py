@@ -74,7 +74,7 @@ def forecast_partner_tickets(
             "month_start",
             "tickets AS actual_tickets",
             f"{last_year} / 12 AS baseline_tickets",
-            f"coalesce({level}, 0) * days * shape AS predicted_tickets",
+            f"round(coalesce({level}, 0) * days * shape, 2) AS predicted_tickets",
         )
         .where(f"month_start >= {date_literal(start)}")
     )

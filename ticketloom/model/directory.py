@@ -111,8 +111,17 @@ class Directory:
         Totals per partner come out the same, and a mailbox with very many holders no longer
         multiplies its tickets. The ids of those holders become null.
         """
-        dropped = ("rm_id", "investor_id", "entity_id", "relationship_manager_id")
-        merged = self.emails.groupBy("requester_email", "requester_type", "partner_id").agg(
-            *named(holders="sum(holders)", **dict.fromkeys(dropped, "CAST(NULL AS STRING)"))
-        )
-        return replace(self, emails=merged, repeats=None)
+        return replace(self, emails=_merge_holders(self.emails), repeats=None)
+
+    def per_investor(self) -> Self:
+        """Like ``per_partner``, but merge only managers, so that investors keep their ids."""
+        is_manager = f"requester_type <=> '{MANAGER}'"
+        managers, others = self.emails.where(is_manager), self.emails.where(f"NOT {is_manager}")
+        return replace(self, emails=stack([others, _merge_holders(managers)]))
+
+
+def _merge_holders(emails: DataFrame) -> DataFrame:
+    dropped = ("rm_id", "investor_id", "entity_id", "relationship_manager_id")
+    return emails.groupBy("requester_email", "requester_type", "partner_id").agg(
+        *named(holders="sum(holders)", **dict.fromkeys(dropped, "CAST(NULL AS STRING)"))
+    )

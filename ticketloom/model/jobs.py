@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.defaults import STAFF_DOMAINS
-from ticketloom.model import monthly, summaries, tables, terms
+from ticketloom.model import monthly, requesters, summaries, tables, terms
 from ticketloom.model.snapshot import Snapshot
 from ticketloom.sources.warehouse import Warehouse
 
@@ -167,4 +167,11 @@ def flag_pressure(
 
 
 def _of_class(snapshot: Snapshot, requester_type: str) -> DataFrame:
-    return snapshot.resolved.where(f"requester_type = '{requester_type}'")
+    """Holders of an address in the other classes are merged, since their rows are not wanted."""
+    directory = snapshot.directory
+    if requester_type == terms.INVESTOR:
+        directory = directory.per_investor()
+    elif requester_type != terms.MANAGER:
+        directory = directory.per_partner()
+    resolved = requesters.resolve_requesters(snapshot.tickets, directory)
+    return resolved.where(f"requester_type = '{requester_type}'")

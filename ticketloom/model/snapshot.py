@@ -29,8 +29,9 @@ class Snapshot:
     ) -> Self:
         """The model over the raw Parquet tables in ``source``, or the model stored there.
 
-        A stored model answers questions about its eleven tables without resolving anything again.
-        It has neither the raw tables nor the label rules, so a part that needs them fails.
+        A stored model answers questions about its eleven tables as they were built, whatever
+        ``staff_domains`` says. It has neither the raw tables nor the label rules, so a part that
+        needs them fails.
         """
         snapshot = cls(partial(read_source, spark, source), staff_domains)
         warehouse = Warehouse(spark, source)
@@ -98,8 +99,8 @@ class Snapshot:
 
     @cached_property
     def matches(self) -> DataFrame:
-        """The same for aggregating: equal rows are counted instead of repeated."""
-        return requesters.counted_matches(self.tickets, self.directory)
+        """The same for aggregating: namesakes and a mailbox's managers are counted, not listed."""
+        return requesters.counted_matches(self.tickets, self.directory.per_investor())
 
     @cached_property
     def partner_matches(self) -> DataFrame:

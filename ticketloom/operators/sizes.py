@@ -10,13 +10,15 @@ _MIN_TASK_BYTES = 1000 * 1000
 
 
 def input_sizes(frame: DataFrame) -> list[int]:
-    """The bytes of each table that ``frame`` reads; huge for one whose size Spark cannot tell.
+    """The bytes of each distinct table that ``frame`` reads; huge if Spark cannot tell.
 
     Spark's own estimate of a join multiplies the sizes of its sides, which is of no use for a
     lookup that is known to be no larger than its inputs.
     """
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return [int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size())]
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    reads = map(leaves.apply, range(leaves.size()))
+    tables = {(read.semanticHash(), int(read.computeStats().sizeInBytes())) for read in reads}
+    return [size for _, size in tables]
 
 
 def input_bytes(frame: DataFrame) -> int:
