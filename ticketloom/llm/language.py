@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticketloom.llm.batches import map_texts
 from ticketloom.llm.recurrent import PADDING, Network, label_positions, new_network, train
 from ticketloom.llm.rows import packed, unpacked
-from ticketloom.llm.samples import labelled_sample
+from ticketloom.llm.samples import labelled_sample, texts_by_label
 from ticketloom.llm.words import offsets_of, runs_of
 
 UNDETERMINED = "und"
@@ -51,7 +51,8 @@ def fit_languages(
         state_size: the units in each direction. Dozens of languages want more than the default.
     """
     examples = docs.selectExpr("doc_id", "text", "lang AS label")
-    sample = labelled_sample(examples.where(F.col("text").rlike(_LETTER)), sample_bytes)
+    lettered = examples.where(F.col("text").rlike(_LETTER))
+    sample = texts_by_label(labelled_sample(lettered, sample_bytes).toArrow())
     random = np.random.default_rng(seed)
     network = new_network(len(sample), state_size, random)
     if len(sample) > 1:

@@ -1,5 +1,6 @@
 """The bounded samples of labelled texts on which the classifiers are fitted."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +9,8 @@ from ticketloom.functions.expressions import named
 MAX_LABELS = 1000
 
 
-def labelled_sample(examples: DataFrame, sample_bytes: int) -> dict[str, list[bytes]]:
-    """Whole, distinct, non-empty texts by label, at most ``sample_bytes`` of them in all.
+def labelled_sample(examples: DataFrame, sample_bytes: int) -> DataFrame:
+    """Whole, distinct, non-empty texts with their labels, at most ``sample_bytes`` of them in all.
 
     ``examples`` has ``doc_id``, ``text`` and ``label``; rows without a label are no examples.
     Every label gets an equal share of the bytes, so a rare one is taken whole. Hashes make the
@@ -28,12 +29,12 @@ def labelled_sample(examples: DataFrame, sample_bytes: int) -> dict[str, list[by
     if len(totals) > MAX_LABELS:
         raise ValueError(f"cannot learn more than {MAX_LABELS} labels")
     if not totals:
-        return {}
+        return sized.limit(0)
 
     # About twice a label's share is drawn where it lies. Only that moves, to be cut to size.
     share = sample_bytes // len(totals)
     chances = (F.lit(each) for label, total in totals for each in (label, 2 * share / total))
-    drawn = (
+    return (
         sized.where(F.col("draw") < F.create_map(*chances)[F.col("label")])
         .where(F.col("bytes") <= share)
         .groupBy("label", "text", "bytes")
@@ -41,7 +42,11 @@ def labelled_sample(examples: DataFrame, sample_bytes: int) -> dict[str, list[by
         .selectExpr("*", "sum(bytes) OVER (PARTITION BY label ORDER BY draw) AS so_far")
         .where(F.col("so_far") <= share)
     )
-    sample: dict[str, list[bytes]] = {}
-    for label, _, text in sorted(drawn.select("label", "draw", "text").collect()):
-        sample.setdefault(label, []).append(bytes(text))
-    return sample
+
+
+def texts_by_label(sample: pa.Table) -> dict[str, list[bytes]]:
+    """The rows of a ``labelled_sample``, in an order that does not depend on how they arrived."""
+    texts: dict[str, list[bytes]] = {}
+    for row in sample.sort_by([("label", "ascending"), ("draw", "ascending")]).to_pylist():
+        texts.setdefault(row["label"], []).append(row["text"])
+    return texts

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketloom.functions.expressions import named
 from ticketloom.llm.batches import map_texts
@@ -29,7 +30,7 @@ from ticketloom.llm.compression import (
     train_dictionary,
 )
 from ticketloom.llm.rows import packed, unpacked
-from ticketloom.llm.samples import labelled_sample
+from ticketloom.llm.samples import labelled_sample, texts_by_label
 from ticketloom.llm.steps import stored
 from ticketloom.llm.words import SPACES_AND_SIGNS, Words, split_words
 
@@ -50,6 +51,11 @@ _CLOSE_CALL, _PLAIN_EXAMPLES = 0.8, 2000
 # A window is compressed once per batch, so large batches save most of the work on single words.
 _BATCH_BYTES = 4 * 1024 * 1024
 
+_COMPARISON = pa.struct(
+    {"width": pa.int32(), "toxic": pa.binary(), "ordinary": pa.binary(), "margin": pa.float64()}
+)
+_MODEL = pa.schema({"comparisons": pa.list_(_COMPARISON), "curve": pa.list_(pa.float64())})
+
 
 class Comparison(NamedTuple):
     """How windows of one width are judged.
@@ -112,10 +118,18 @@ def fit_toxicity(
         for label, rows in enumerate([sample_rows - sample_rows // 3, sample_rows // 3])
     )
     chosen = docs.select("doc_id", "text").join(F.broadcast(ordinary.union(toxic)), "doc_id")
+    (toxic_share,) = verdicts.agg(F.avg("label")).first()
+
+    def fit(sample: pa.Table) -> pa.Table:
+        texts = texts_by_label(sample)
+        models = [_fit(texts["0"], texts["1"], toxic_share, widths)] if len(texts) == 2 else []
+        return pa.Table.from_struct_array(pa.array(models, pa.struct(_MODEL)))
+
+    # An executor has more memory to spare for this than the process that coordinates the job.
     sample = labelled_sample(stored(chosen), sample_bytes)
-    if len(sample) < 2:
-        return ToxicityModel((), (-np.inf, 0.0))
-    return _fit(sample["0"], sample["1"], verdicts.agg(F.avg("label")).first()[0], widths)
+    fitted = sample.groupBy().applyInArrow(fit, from_arrow_schema(_MODEL)).collect()
+    comparisons, curve = fitted[0] if fitted else ([], [-np.inf, 0.0])
+    return ToxicityModel(tuple(Comparison(*each) for each in comparisons), tuple(curve))
 
 
 def score_toxicity(
