@@ -6,6 +6,7 @@ own, and continues from the total of the ranges before it.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import named
 from ticketloom.llm.steps import stored
@@ -49,5 +50,8 @@ class PrefixSums:
         added = [name for name in ranges.columns if name not in self.ranges.columns]
         window = f"PARTITION BY key_range ORDER BY {self._key}, {ties} ROWS UNBOUNDED PRECEDING"
         before = f"offset + sum({self._amount}) OVER ({window}) - ({self._amount}) AS before"
-        placed = self._rows.join(ranges.select("key_range", "offset", *added), "key_range")
+        # With one type on both sides, the window can use the partitions that the join has made.
+        as_stored = F.col("key_range").cast(ranges.schema["key_range"].dataType)
+        rows = self._rows.withColumn("key_range", as_stored)
+        placed = rows.join(ranges.select("key_range", "offset", *added), "key_range")
         return placed.selectExpr("*", before).drop("key_range", "offset")
