@@ -1,16 +1,22 @@
 """Finding all pairs of texts that are one typing slip apart, with an equi-join.
 
-A slip inserts, deletes or replaces one character, or swaps two neighbours. Cut a known text into
-short segments: a slip stays within one segment and the character after it, and leaves everything
-around that gap intact. Texts are therefore joined on what surrounds each gap, and only those that
-agree there are compared. No pair is missed.
+A slip inserts, deletes or replaces one character, or swaps two neighbours. A known text offers
+itself, and what surrounds each of its characters. A typed text asks for every text that undoing a
+slip would give. Two texts that share such a key are a slip apart or equal, so however short the
+texts are, the join makes hardly more rows than the answer has.
+
+Those keys take time with the square of a text's length. A long known text is instead cut into
+segments: a slip stays within one segment and the character after it, and leaves everything around
+that gap intact.
 """
 
 from pyspark.sql import DataFrame
 
-# Longer texts get longer segments, so the keys of a text grow only in step with its length.
-_MAX_SEGMENTS = 32
-_MIN_SEGMENT_LENGTH = 2
+from ticketloom.operators.joins import Repeats, join_lookup
+from ticketloom.sources.scratch import written
+
+# A known text of more characters than this is cut into this many segments.
+_LONG, _SEGMENTS = 128, 64
 
 
 def one_edit_pairs(typed: DataFrame, known: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,10 +24,28 @@ def one_edit_pairs(typed: DataFrame, known: DataFrame, left: str, right: str) ->
 
     Each frame has distinct rows, and few of them per text. Null and empty texts match nothing.
     """
+    return candidate_pairs(typed, known, left, right).where(is_one_edit(left, right)).distinct()
+
+
+def candidate_pairs(typed: DataFrame, known: DataFrame, left: str, right: str) -> DataFrame:
+    """The pairs that ``one_edit_pairs`` compares, once for each key that they share."""
+    before = f"left({left}, _at)"
+    swapped = f"reverse(substring({left}, _at + 1, 2))"
+    slips = [
+        f"xxhash64({before}, _at, substring({left}, _at + 2))",
+        f"xxhash64({before}, _at, substring({left}, _at + 1))",
+        f"xxhash64(concat({before}, substring({left}, _at + 2)))",
+        f"xxhash64(concat({before}, {swapped}, substring({left}, _at + 3)))",
+    ]
     might_be = f"explode(sequence(length({left}) - 1, length({left}) + 1))"
-    asked = _gaps(typed, left, known_length=might_be)
-    offered = _gaps(known, right, known_length=f"length({right})")
-    return asked.join(offered, "_around").where(is_one_edit(left, right)).drop("_around").distinct()
+    asked = written(_keys(typed, left, _LONG + 1, slips).union(_gaps(typed, left, might_be)))
+
+    surroundings = f"xxhash64(left({right}, _at), _at, substring({right}, _at + 2))"
+    offers = [f"if(_at < length({right}), {surroundings}, xxhash64({right}))"]
+    offered = _keys(known, right, _LONG, offers).union(_gaps(known, right, f"length({right})"))
+    return join_lookup(
+        offered, asked, ["_key"], right, how="inner", profile=offered, repeats=Repeats(asked, left)
+    ).select(*typed.columns, *known.columns)
 
 
 def is_one_edit(left: str, right: str) -> str:
@@ -35,15 +59,23 @@ def is_one_edit(left: str, right: str) -> str:
     )
 
 
+def _keys(texts: DataFrame, text: str, max_length: int, keys: list[str]) -> DataFrame:
+    """A row for each of ``keys`` at each place ``_at`` from the start of a text to its end."""
+    return (
+        texts.where(f"length({text}) BETWEEN 1 AND {max_length}")
+        .selectExpr("*", f"explode(sequence(0, length({text}))) AS _at")
+        .selectExpr(*texts.columns, f"explode(array({', '.join(keys)})) AS _key")
+    )
+
+
 def _gaps(texts: DataFrame, text: str, known_length: str) -> DataFrame:
-    """A row per gap that a known text of that length has, with a hash of what lies around it."""
-    width = f"greatest({_MIN_SEGMENT_LENGTH}, int(ceil(_length / {_MAX_SEGMENTS})))"
+    """A row per gap that a long known text of that length has, keyed by what lies around it."""
     before, after = f"left({text}, _start)", f"right({text}, _length - _start - _width - 1)"
     return (
-        texts.where(f"{text} != ''")
+        texts.where(f"length({text}) >= {_LONG}")
         .selectExpr("*", f"{known_length} AS _length")
-        .where("_length > 0")
-        .selectExpr("*", f"{width} AS _width")
+        .where(f"_length > {_LONG}")
+        .selectExpr("*", f"int(ceil(_length / {_SEGMENTS})) AS _width")
         .selectExpr("*", "explode(sequence(0, _length - 1, _width)) AS _start")
-        .selectExpr(*texts.columns, f"xxhash64(_length, _start, {before}, {after}) AS _around")
+        .selectExpr(*texts.columns, f"xxhash64(_length, _start, {before}, {after}) AS _key")
     )
