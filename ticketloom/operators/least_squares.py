@@ -20,7 +20,7 @@ def slopes_within_groups(
     one pass leaves a matrix of the size of ``terms``, however many groups there are.
     """
     pairs = [(term, other) for term in terms for other in (*terms, outcome)]
-    scatter = {f"scatter_{i}": f"covar_pop({a}, {b}) * count(*)" for i, (a, b) in enumerate(pairs)}
+    scatter = {f"scatter_{i}": _scatter(*pair) for i, pair in enumerate(pairs)}
     count, *sums = (
         observations.groupBy(group)
         .agg(*named(size="count(*)", **scatter))
@@ -36,3 +36,8 @@ def slopes_within_groups(
     if np.linalg.matrix_rank(correlations, tol=_RANK_TOLERANCE) < len(terms):
         return None, count
     return (np.linalg.solve(correlations, with_outcome / scale) / scale).tolist(), count
+
+
+def _scatter(a: str, b: str) -> str:
+    """Exactly 0 for a constant. Merging partial aggregates would leave it some rounding noise."""
+    return f"if(min({a}) = max({a}) OR min({b}) = max({b}), 0, covar_pop({a}, {b}) * count(*))"
