@@ -1,23 +1,27 @@
-"""A naive Bayes classifier for short texts, trained in one pass over the examples."""
+"""A naive Bayes classifier for short texts, with any number of answers and tokens.
+
+The model is a table of tokens and answers, and texts are scored by joining them to it. A token's
+chance under an answer is blended with its chance in all examples. An answer therefore gains from
+the tokens that it has been seen with and loses nothing by the others, which need no rows.
+"""
 
 from collections.abc import Callable
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import named, text_literal
+from ticketloom.operators.joins import Repeats, join_lookup
+from ticketloom.sources.scratch import written
 
-# Tokens are hashed into this many features, so the model does not grow with the vocabulary.
-_FEATURES = 1 << 15
+# An answer's own examples weigh this many times as much as all examples together.
+_OWN_WEIGHT = 4
 
-# An answer with less than this share of the examples is taken for a slip and is not learnt.
-# That also bounds the number of classes, and with it the model's size.
-_MIN_CLASS_SHARE = 0.002
+# Taken off every count of a token and answer, since being seen together once says little.
+_DISCOUNT = 0.75
 
-_SMOOTHING = 0.05
+# Added to the tokens of every answer, so that one example is not the whole truth about it.
+_UNSEEN_TOKENS = 20
 
 _LETTERS = text_literal(r"\p{L}+")
 
@@ -37,46 +41,51 @@ def classify(
 ) -> DataFrame:
     """Add the ``predicted`` answer for the column ``text``, and a ``confidence`` from 0 to 1.
 
-    ``examples`` has that column too, with an ``answer`` and a ``weight``. Both new columns are null
-    if there are no examples.
+    ``examples`` has that column too, with an ``answer`` and a ``weight`` of at least 1. Both new
+    columns are null if there are no examples. The first column of ``rows`` tells them apart.
     """
-    answers = _common_answers(examples)
-    if not answers:
-        return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-    classes = f"array({', '.join(map(text_literal, answers))})"
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-
-    def with_features(frame: DataFrame) -> DataFrame:
-        return hashing.transform(frame.selectExpr("*", f"{tokens(text)} AS tokens"))
-
-    labelled = examples.selectExpr("*", f"array_position({classes}, answer) - 1 AS label")
-    learner = NaiveBayes(weightCol="weight", smoothing=_SMOOTHING, probabilityCol="")
-    model = learner.fit(with_features(labelled.where("label >= 0")))
+    # Every text has the empty token, whose gains are the answers' prior chances.
+    bag = F.expr(f"sort_array(array_union(array(''), {tokens(text)}))")
+    gains = _gains(examples.withColumn("bag", bag))
+    asked = rows.withColumn("bag", bag).selectExpr("*", "xxhash64(bag) AS question")
+    questions = written(asked.select("question", "bag").distinct())
+    clues = questions.selectExpr("question", "size(bag) - 1 AS tokens", "explode(bag) AS token")
+    evidence = join_lookup(
+        clues, gains, ["token"], "question", how="inner", repeats=Repeats(gains, "answer")
+    )
 
     # The tokens of one text are far from independent, which makes the raw odds much too certain.
-    damped = "exp((score - best) / sqrt(greatest(size(tokens), 1)))"
-    return (
-        model.transform(with_features(rows))
-        .withColumn("scores", vector_to_array("rawPrediction"))
-        .withColumn("best", F.array_max("scores"))
-        .selectExpr(
-            *rows.columns,
-            f"{classes}[int(prediction)] AS predicted",
-            f"1 / aggregate(scores, 0D, (total, score) -> total + {damped}) AS confidence",
+    odds = "exp((score - max(score) OVER (PARTITION BY question)) / sqrt(greatest(tokens, 1)))"
+    answers = written(
+        evidence.groupBy("question", "tokens", "answer")
+        .agg(*named(score="sum(gain)"))
+        .selectExpr("*", f"{odds} AS odds")
+        .groupBy("question")
+        .agg(
+            *named(
+                predicted="min_by(answer, struct(-round(score, 9), answer))",
+                confidence="1 / sum(odds)",
+            )
         )
     )
+    predicted = join_lookup(asked, answers, ["question"], spread_by=rows.columns[0])
+    return predicted.select(*rows.columns, "predicted", "confidence")
 
 
-def _common_answers(examples: DataFrame) -> list[str]:
-    """The answers worth learning, commonest first; at least one if there are any examples."""
-    counts = (
-        examples.rollup("answer")
-        .agg(*named(weight="sum(weight)"))
-        .orderBy(F.desc("weight"), F.asc_nulls_first("answer"))
-        .take(int(1 / _MIN_CLASS_SHARE) + 1)
+def _gains(examples: DataFrame) -> DataFrame:
+    """What each ``token`` adds to the log-odds of each ``answer`` that it has been seen with."""
+    counts = written(
+        examples.selectExpr("answer", "weight", "explode(bag) AS token")
+        .groupBy("token", "answer")
+        .agg(*named(together="sum(weight)"))
+    )
+    of_token = counts.groupBy("token").agg(*named(of_token="sum(together)"))
+    of_answer = counts.groupBy("answer").agg(*named(of_answer="sum(together)"))
+    with_token = join_lookup(counts, of_token, ["token"], spread_by="answer")
+    own_chance = f"(together - {_DISCOUNT}D) / (of_answer + {_UNSEEN_TOKENS})"
+    gain = f"log1p({_OWN_WEIGHT} * {own_chance} * overall / of_token)"
+    return written(
+        join_lookup(with_token, of_answer, ["answer"], spread_by="token", profile=counts)
+        .withColumn("overall", counts.agg(F.sum("together")).scalar())
+        .selectExpr("token", "answer", f"if(token = '', ln(together), {gain}) AS gain")
     )
-    if not counts:
-        return []
-    total, commonest, *others = counts
-    common = [each for each in others if each.weight >= _MIN_CLASS_SHARE * total.weight]
-    return [each.answer for each in (commonest, *common)]
