@@ -2,44 +2,60 @@
 
 This is probabilistic record linkage in the manner of Fellegi and Sunter (1969):
 
-1. A ticket's name and address give clues, from the most to the least telling. Its candidates are
-   all investors who fit the first clue that fits anybody.
-2. Candidates are weighed by how often they write in, by whether the label names their partner, and
-   by whether they had registered by that month. What label and timing are worth is learnt from the
-   tickets that are attributed by email.
-3. The sender may be none of the candidates. How often each kind of clue leads to the right people
-   is learnt from the open tickets themselves, by expectation maximisation.
-
-Candidates with the same partner and month of registration are weighed together. A name held by a
-great many investors thus costs no more than partners times months, and nobody is left out.
+1. Given name, surname and address each agree with an investor's fully, partly or not at all. How
+   often they do so with the true investor is learnt from the tickets that exact matching links.
+2. A clue takes one level of agreement for each part. Its weight is how often true links agree so,
+   against the chance that a stranger would. An investor gets the weights of all clues that they
+   fit, so a part that disagrees leaves only the light ones.
+3. Candidates are also weighed by how often they write in, by whether the label names their partner,
+   and by whether they had registered by that month. The worth of those is learnt likewise.
+4. The sender may be no investor at all. How often that is so, for staff and for other addresses,
+   is learnt by expectation maximisation.
+
+Candidates with the same clue, partner and month of registration are weighed together. A name held
+by a great many investors thus costs no more than partners times months, and nobody is left out.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from ticketloom.functions.clock import month_of
-from ticketloom.functions.expressions import named
+from ticketloom.functions.expressions import first_that_applies, named
 from ticketloom.functions.names import name_words
 from ticketloom.model.directory import with_entity
 from ticketloom.model.labels import with_canonical_name
-from ticketloom.model.terms import INVESTOR, MANAGER, STAFF
-from ticketloom.operators.joins import join_lookup
+from ticketloom.model.terms import INVESTOR, MANAGER, NAME_MATCH, STAFF
+from ticketloom.operators.joins import Repeats, join_lookup
 from ticketloom.operators.rows import first_per_key, stack
 from ticketloom.sources.scratch import written
 
-# Each clue, with the parts of name and address that must agree.
-CLUES = {
-    "address": ("email",),
-    "name_and_mailbox": ("given", "surname", "mailbox"),
-    "name": ("given", "surname"),
-    "mailbox": ("mailbox",),
-    "initial_and_surname": ("left(given, 1)", "surname"),
-    "start_of_name": ("given", "left(surname, 4)"),
-    "end_of_name": ("given", "right(surname, 5)"),
-    "surname": ("surname",),
+# For each part, its levels of agreement from the closest on, with what must be equal.
+_LEVELS = {
+    "given": {"given": "if(length(given) > 1, given, NULL)", "initial": "left(given, 1)"},
+    "surname": {
+        "surname": "surname",
+        "start_of_surname": "left(surname, 4)",
+        "end_of_surname": "right(surname, 5)",
+    },
+    "address": {"address": "email", "mailbox": "mailbox"},
 }
+_VALUES = {level: value for levels in _LEVELS.values() for level, value in levels.items()}
+
+
+def _singles_out(given: str | None, surname: str | None, address: str | None) -> bool:
+    """Whoever agrees less than this is no likelier to be the sender than a stranger is."""
+    return bool(address or surname == "surname" or (surname and given == "given"))
+
+
+# A level for each part, or None where the part need not agree.
+CLUES = [
+    levels
+    for levels in product(*([*levels, None] for levels in _LEVELS.values()))
+    if _singles_out(*levels)
+]
 
 _EM_STEPS = 200
 
@@ -62,54 +78,52 @@ def learn_requester_linkage(
 ) -> DataFrame:
     """The likeliest investor for each staff, ambiguous and unresolved ticket.
 
-    One row per such ticket, with the ``clue`` that was followed, its number of ``candidates``, the
-    best one's ``investor_id`` and the ``match_probability`` that this is the right investor. A
-    ticket that fits nobody has 0 candidates and nulls for the rest.
+    One row per such ticket, with the best candidate's ``investor_id``, the ``match_probability``
+    that this is the right investor, the ``clue`` that says most for them, and the ``candidates``
+    who fit that clue. A ticket that fits nobody has 0 candidates and nulls for the rest.
     """
     tickets = _tickets(attributed, rules)
     known = written(
-        tickets.where("investor_id IS NOT NULL")
+        tickets.where(f"requester_type = '{INVESTOR}'")
         .groupBy("investor_id", "label", "month")
         .agg(*named(tickets="count(*)"))
     )
     people = _people(investors, entities, partners, known)
     open_tickets = tickets.where("investor_id IS NULL")
 
-    clues = written(_clues(open_tickets, "ticket_id", "requester_type", "label", "month"))
-    groups = _candidate_groups(people, clues)
-    fitting = join_lookup(clues, groups.select("key").distinct(), ["key"], "ticket_id", how="inner")
-    followed = written(first_per_key(fitting, ["ticket_id"], "clue"))
-
+    shares, private_links = _agreement_shares(tickets, people)
+    clues = written(_weighted_clues(open_tickets, shares))
     question = ["key", "label", "month"]
-    answers = _weigh(followed.select(*question).distinct(), groups, people, _rates(known, people))
-    weighed = written(join_lookup(followed, answers, question, spread_by="ticket_id"))
-
-    odds = f"{_learn_prior_odds(weighed)} * evidence"
-    links = weighed.selectExpr(
+    groups, rates = _candidate_groups(people, clues), _rates(known, people)
+    answers = written(_weigh(clues.select(*question).distinct(), groups, people, rates))
+    fits = join_lookup(clues, answers, question, spread_by="ticket_id", how="inner")
+    weighed = written(_best_candidates(fits, people))
+
+    links = open_tickets.select("ticket_id", "requester_type").join(weighed, "ticket_id", "left")
+    odds = _learn_prior_odds(links, private_links)
+    return links.selectExpr(
         "ticket_id",
-        f"array{tuple(CLUES)}[clue] AS clue",
-        "candidates",
+        "requester_type",
+        f"get(array{tuple('+'.join(filter(None, clue)) for clue in CLUES)}, clue) AS clue",
+        "coalesce(candidates, 0) AS candidates",
         "investor_id",
-        f"best_share * (1 - 1 / (1 + {odds})) AS match_probability",
+        f"own_evidence / (evidence + 1 / {odds}) AS match_probability",
     )
-    asked = open_tickets.select("ticket_id", "requester_type")
-    return asked.join(links, "ticket_id", "left").fillna(0, ["candidates"])
 
 
 def _tickets(attributed: DataFrame, rules: DataFrame) -> DataFrame:
-    """The tickets attributed by an investor's email, and those that still lack an investor.
+    """All tickets but those of managers: the known links, and those that still lack an investor.
 
     A missing label or month becomes the empty string, so that it can be joined on.
     """
-    is_open = f"NOT investor_resolved AND requester_type != '{MANAGER}'"
-    relevant = attributed.where(f"requester_type = '{INVESTOR}' OR ({is_open})")
+    relevant = attributed.where(f"requester_type != '{MANAGER}'")
     return written(
         with_canonical_name(relevant, rules, "partner_label", spread_by="ticket_id").selectExpr(
             "ticket_id",
             "requester_type",
             "investor_id",
-            f"if({is_open}, lower(requester_name), NULL) AS name",
-            f"if({is_open} AND requester_type != '{STAFF}', requester_email, NULL) AS email",
+            "lower(requester_name) AS name",
+            f"if(requester_type != '{STAFF}', requester_email, NULL) AS email",
             "coalesce(canonical_partner_name, '') AS label",
             f"coalesce(string({month_of('created_at')}), '') AS month",
         )
@@ -122,25 +136,22 @@ def _people(
     """Each investor with their partner's name, month of registration and prior ``weight``."""
     placed = with_entity(investors, join_lookup(entities, partners, ["partner_id"], "entity_id"))
     activity = known.groupBy("investor_id").agg(*named(tickets="sum(tickets)"))
-    return written(
-        placed.join(activity, "investor_id", "left").selectExpr(
-            "investor_id",
-            "full_name_norm AS name",
-            "email",
-            "partner_name",
-            f"string({month_of('created_at')}) AS joined",
-            "coalesce(tickets, 0) + 1 AS weight",
-        )
+    people = placed.join(activity, "investor_id", "left").selectExpr(
+        "investor_id",
+        "full_name_norm AS name",
+        "email",
+        "partner_name",
+        f"string({month_of('created_at')}) AS joined",
+        "coalesce(tickets, 0) + 1 AS weight",
     )
+    return written(_with_parts(people))
 
 
-def _clues(senders: DataFrame, *kept: str) -> DataFrame:
-    """A row for each clue that ``name`` and ``email`` give: its number and a hashed ``key``."""
-    keys = [
-        f"if(concat({', '.join(parts)}) IS NULL, NULL, xxhash64('{clue}', {', '.join(parts)}))"
-        for clue, parts in CLUES.items()
-    ]
+def _with_parts(senders: DataFrame) -> DataFrame:
+    """Replace ``name`` and ``email`` by ``parts``, with the value or null for each level."""
+    kept = [column for column in senders.columns if column not in ("name", "email")]
     mailbox = "regexp_replace(substring_index(email, '@', 1), '[0-9._-]', '')"
+    parts = ", ".join(f"{value} AS {level}" for level, value in _VALUES.items())
     return (
         senders.selectExpr(*kept, "email", f"{name_words('name')} AS words")
         .selectExpr(
@@ -150,14 +161,78 @@ def _clues(senders: DataFrame, *kept: str) -> DataFrame:
             "if(size(words) > 1, words[0], NULL) AS given",
             "try_element_at(words, -1) AS surname",
         )
-        .selectExpr(*kept, f"posexplode(array({', '.join(keys)})) AS (clue, key)")
+        .selectExpr(*kept, f"struct({parts}) AS parts")
+    )
+
+
+def _keys() -> str:
+    """An array with a hash of the ``parts`` for each clue; null if one of them is missing."""
+    values = [", ".join(f"parts.{level}" for level in clue if level) for clue in CLUES]
+    keys = (f"if(concat({v}) IS NULL, NULL, xxhash64({n}, {v}))" for n, v in enumerate(values))
+    return f"array({', '.join(keys)})"
+
+
+def _agreement_shares(tickets: DataFrame, people: DataFrame) -> tuple[dict, int]:
+    """For each part, the share of true links whose closest agreement is each level, or None.
+
+    Names are studied on the links made by address, and addresses on the links made by name, of
+    which the number is returned too. One made-up case of each level keeps every share above 0.
+    """
+    links = (
+        tickets.where("investor_id IS NOT NULL")
+        .groupBy("investor_id", "requester_type", "name", "email")
+        .agg(*named(tickets="count(*)"))
+    )
+    typed = written(_with_parts(links)).withColumnRenamed("parts", "typed")
+    closest = {}
+    for part, levels in _LEVELS.items():
+        teacher = NAME_MATCH if part == "address" else INVESTOR
+        no_example = f"requester_type != '{teacher}' OR concat(typed.{part}, parts.{part}) IS NULL"
+        agreements = [(level, f"typed.{level} = parts.{level}") for level in levels]
+        closest[part] = first_that_applies([("", no_example), *agreements])
+    patterns = (
+        join_lookup(typed, people, ["investor_id"], spread_by="typed", how="inner")
+        .groupBy("requester_type", *named(**closest))
+        .agg(*named(tickets="sum(tickets)"))
+        .collect()
+    )
+
+    def count(column: str, value: str | None) -> int:
+        return sum(pattern.tickets for pattern in patterns if pattern[column] == value)
+
+    shares = {}
+    for part, levels in _LEVELS.items():
+        counts = {level: count(part, level) + 1 for level in (*levels, None)}
+        shares[part] = {level: counts[level] / sum(counts.values()) for level in counts}
+    return shares, count("requester_type", NAME_MATCH)
+
+
+def _weighted_clues(tickets: DataFrame, shares: dict) -> DataFrame:
+    """A row for each ``clue`` of each ticket, with its ``key`` and its ``share`` of true links.
+
+    What a ticket leaves out is no disagreement: the share of a level that it cannot reach, such as
+    the given name if it has only an initial, passes to the next level that it can.
+    """
+    by_level = {}
+    for part, levels in shares.items():
+        passed_on = "0"
+        for level, share in levels.items():
+            by_level[f"{part}_{level}"] = own = f"({share}D + {passed_on})"
+            passed_on = f"if(parts.{level} IS NULL, {own}, 0)"
+    by_clue = (" * ".join(map("{}_{}".format, _LEVELS, clue)) for clue in CLUES)
+    return (
+        _with_parts(tickets.select("ticket_id", "label", "month", "name", "email"))
+        .select("*", *named(**by_level))
+        .selectExpr("*", f"posexplode({_keys()}) AS (clue, key)")
         .where("key IS NOT NULL")
+        .selectExpr("*", f"array({', '.join(by_clue)})[clue] AS share")
+        .select("ticket_id", "label", "month", "clue", "key", "share")
     )
 
 
 def _candidate_groups(people: DataFrame, clues: DataFrame) -> DataFrame:
     """The investors who fit some ticket's clue, by partner and month of registration."""
-    offered = _clues(people, "investor_id", "partner_name", "joined", "weight")
+    offered = people.selectExpr("* EXCEPT (parts)", f"explode({_keys()}) AS key")
     wanted = clues.select("key").distinct()
     return written(
         join_lookup(offered, wanted, ["key"], spread_by="investor_id", how="inner")
@@ -205,9 +280,9 @@ def _rates(known: DataFrame, people: DataFrame) -> _Rates:
 
 
 def _weigh(questions: DataFrame, groups: DataFrame, people: DataFrame, rates: _Rates) -> DataFrame:
-    """For each key, label and month: the best candidate, and the ``evidence`` for all of them.
+    """For each key, label and month: the ``mass`` of all candidates, and the heaviest of them.
 
-    The evidence is how much likelier label and month are if the sender is among the candidates.
+    A candidate's mass is their prior weight, times how much likelier they make label and month.
     """
     chance = "(count(*) + 1) / (sum(count(*)) OVER () + 2)"
     label_chances = people.groupBy(*named(label="partner_name")).agg(*named(chance=chance))
@@ -217,45 +292,102 @@ def _weigh(questions: DataFrame, groups: DataFrame, people: DataFrame, rates: _R
     timing_factor = f"""CASE WHEN month = '' OR joined IS NULL THEN 1
         WHEN joined <= month THEN {rates.registered / rates.registered_by_chance}D
         ELSE {(1 - rates.registered) / (1 - rates.registered_by_chance)}D END"""
+    asked = written(join_lookup(questions, written(label_chances), ["label"], spread_by="key"))
+    repeats = Repeats(groups, spread_by="partner_name, joined")
     return (
-        questions.join(label_chances, "label", "left")
-        .join(groups, "key")
+        join_lookup(asked, groups, ["key"], spread_by="label, month", how="inner", repeats=repeats)
         .selectExpr("*", f"{label_factor} * {timing_factor} AS factor")
         .groupBy(*questions.columns)
         .agg(
             *named(
                 candidates="sum(members)",
-                evidence="sum(weight * factor) / sum(weight)",
+                mass="sum(weight * factor)",
                 investor_id="min_by(top_id, struct(-top_weight * factor, top_id))",
-                best_share="max(top_weight * factor) / sum(weight * factor)",
+                own_mass="max(top_weight * factor)",
             )
         )
     )
 
 
-def _learn_prior_odds(weighed: DataFrame) -> str:
-    """An expression for the odds, by class and clue, that the sender is among the candidates.
+def _best_candidates(fits: DataFrame, people: DataFrame) -> DataFrame:
+    """For each ticket, the ``evidence`` for all candidates and the ``own_evidence`` of the best.
 
-    Only a histogram of the evidence, in tenths of its logarithm, leaves the cluster.
+    Each clue nominates its heaviest candidate, who is then credited with every clue that they fit.
     """
-    histogram = (
-        weighed.groupBy("requester_type", "clue", *named(evidence="exp(round(ln(evidence), 1))"))
-        .agg(*named(tickets="count(*)"))
-        .toArrow()
-        .to_pandas()
+    all_people, all_weight = people.selectExpr("count(*)", "coalesce(sum(weight), 1)").first()
+    among_strangers = f"(candidates - {_discounts(people)}[clue]) / {max(all_people, 1)}"
+    credited = "filter(clues, each -> array_contains(keys, each.key))"
+    nominees = written(
+        fits.selectExpr("*", f"share / ({among_strangers}) / {all_weight} AS worth")
+        .groupBy("ticket_id")
+        .agg(
+            *named(
+                evidence="sum(worth * mass)",
+                clues="sort_array(collect_list(struct(worth, clue, candidates, key)))",
+                nominees="collect_set(struct(investor_id, own_mass))",
+            )
+        )
+        .selectExpr("ticket_id", "evidence", "clues", "inline(nominees)")
+    )
+    scored = (
+        join_lookup(nominees, people, ["investor_id"], spread_by="ticket_id", how="inner")
+        .selectExpr("*", f"explode(array({_keys()})) AS keys")
+        .selectExpr("*", f"{credited} AS credited")
+        .selectExpr(
+            "ticket_id",
+            "investor_id",
+            "array_max(credited).clue AS clue",
+            "array_max(credited).candidates AS candidates",
+            "evidence",
+            "own_mass * aggregate(credited.worth, 0D, (a, b) -> a + b) AS own_evidence",
+        )
+    )
+    return first_per_key(scored, ["ticket_id"], "own_evidence DESC, investor_id")
+
+
+def _discounts(people: DataFrame) -> str:
+    """An array with what to take off each clue's candidates to get its frequency among strangers.
+
+    That one investor has a key says little about strangers if hardly any key is shared. This is
+    the absolute discount of Ney, Essen and Kneser (1994), from the keys held once and twice.
+    """
+    once, twice = "(count_if(holders = 1) + 1)", "(count_if(holders = 2) + 1)"
+    found = dict(
+        people.selectExpr(f"posexplode({_keys()}) AS (clue, key)")
+        .dropna()
+        .groupBy("clue", "key")
+        .agg(*named(holders="count(*)"))
+        .groupBy("clue")
+        .agg(*named(discount=f"{once} / ({once} + 2 * {twice})"))
+        .collect()
+    )
+    return f"array({', '.join(f'{found.get(clue, 0)}D' for clue in range(len(CLUES)))})"
+
+
+def _learn_prior_odds(links: DataFrame, private_links: int) -> str:
+    """An expression for the odds that a ticket is about an investor at all.
+
+    Staff tickets have odds of their own. The other open tickets are what is left of all those from
+    private addresses once ``private_links`` have been matched by name, so those count too. Only a
+    histogram of the evidence, in tenths of its logarithm, leaves the cluster.
+    """
+    is_staff = f"requester_type = '{STAFF}'"
+    bins = named(is_staff=is_staff, evidence="coalesce(exp(round(ln(evidence), 1)), 0)")
+    histogram = links.groupBy(*bins).agg(*named(tickets="count(*)")).toArrow().to_pandas()
+    staff, others = (
+        _mixture_odds(part.evidence.to_numpy(), part.tickets.to_numpy(), sure)
+        for part, sure in [
+            (histogram[histogram.is_staff], 0),
+            (histogram[~histogram.is_staff], private_links),
+        ]
     )
-    branches = [
-        f"WHEN requester_type = '{requester_type}' AND clue = {clue} "
-        f"THEN {_mixture_odds(bins.evidence.to_numpy(), bins.tickets.to_numpy())}D"
-        for (requester_type, clue), bins in histogram.groupby(["requester_type", "clue"])
-    ]
-    return f"CASE {' '.join(branches)} END" if branches else "1D"
+    return f"if({is_staff}, {staff}D, {others}D)"
 
 
-def _mixture_odds(evidence: np.ndarray, tickets: np.ndarray) -> float:
-    """The odds of a true clue that best explain the evidence, with one made-up case each way."""
+def _mixture_odds(evidence: np.ndarray, tickets: np.ndarray, sure: int) -> float:
+    """The odds that best explain the evidence, ``sure`` links and one made-up case each way."""
     odds = 1.0
     for _ in range(_EM_STEPS):
         true = float(tickets @ (odds * evidence / (1 + odds * evidence)))
-        odds = (true + 1) / (float(tickets.sum()) - true + 1)
+        odds = (true + sure + 1) / (float(tickets.sum()) - true + 1)
     return odds
