@@ -4,10 +4,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ticketloom.audits import keys, labels, records, requesters
 from ticketloom.defaults import AS_OF, STAFF_DOMAINS
+from ticketloom.functions.expressions import named
 from ticketloom.model.monthly import CELL
 from ticketloom.model.snapshot import Snapshot
 from ticketloom.operators.rows import stack
@@ -110,11 +111,16 @@ def label_partner_conflicts(
 
 
 def audit_resolution_status(spark: SparkSession, source: str) -> DataFrame:
-    """List tickets whose resolution time contradicts them, and log the share that have none."""
-    tickets = Snapshot.read(spark, source).tickets
-    overall = records.unresolved_share(tickets).first()
-    _log.info("share of tickets without resolved_at: %s", overall.unresolved_share)
-    return records.audit_resolution_status(tickets)
+    """List tickets whose resolution time contradicts them, and log the share that have none.
+
+    One scan stores the list and measures the share.
+    """
+    seen = Observation()
+    share = named(share="try_divide(count_if(resolved_at IS NULL), count(*))")
+    tickets = Snapshot.read(spark, source).tickets.observe(seen, *share)
+    problems = written(records.audit_resolution_status(tickets))
+    _log.warning("share of tickets without resolved_at: %s", seen.get["share"])
+    return problems
 
 
 def unresolved_share(spark: SparkSession, source: str) -> DataFrame:
