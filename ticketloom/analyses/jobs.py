@@ -76,7 +76,8 @@ def topic_volume(
     spark: SparkSession, source: str, staff_domains: Sequence[str] = STAFF_DOMAINS
 ) -> DataFrame:
     """Count tickets per tag, which also shows the tag vocabulary."""
-    return topics.topic_volume(Snapshot.read(spark, source, staff_domains).matches)
+    snapshot = Snapshot.read(spark, source, staff_domains)
+    return topics.topic_volume(snapshot.senders, snapshot.entities)
 
 
 def topic_trend(
@@ -91,7 +92,7 @@ def investor_topics(
 ) -> DataFrame:
     """Break each investor's tickets down by tag."""
     snapshot = Snapshot.read(spark, source, staff_domains)
-    return topics.investor_topics(snapshot.matches, snapshot.investor_profiles)
+    return topics.investor_topics(snapshot.senders, snapshot.investor_profiles)
 
 
 def topic_pairs(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect. They are written to be obviously
 right, not fast, and no job runs them. One definition may select from another by its file's name,
-and a first line ``-- With <definition> in place of <table>.`` swaps one of the raw tables.
+and each line ``-- With <definition> in place of <table>.`` swaps one of the raw tables.
 """
 
 import re
@@ -16,11 +16,10 @@ _IN_PLACE_OF = re.compile(r"-- With (\w+) in place of (\w+)\.")
 def definition(name: str) -> str:
     """The definition called ``name``, as one statement over the raw tables."""
     statement = standalone(f"SELECT * FROM {name}")
-    swap = _IN_PLACE_OF.match(_texts()[name])
-    if not swap:
-        return statement
-    rows, table = swap.groups()
-    return f"WITH swapped AS ({definition(rows)}), {table} AS (FROM swapped) FROM ({statement})"
+    for rows, table in _IN_PLACE_OF.findall(_texts()[name]):
+        swap = f"new_{table} AS ({definition(rows)}), {table} AS (FROM new_{table})"
+        statement = f"WITH {swap} FROM ({statement})"
+    return statement
 
 
 def standalone(query: str) -> str:

@@ -5,6 +5,14 @@ clocks change, so nothing here uses them.
 """
 
 
+def parsed_time(column: str) -> str:
+    """The time that a text column spells, from a whole date on. Anything else fails the job."""
+    whole_date = f"{column} RLIKE '^ *[0-9]{{4}}-[0-9]{{1,2}}-[0-9]'"
+    error = f"raise_error(concat('{column} is no time or date: ', {column}))"
+    time = f"TRY_CAST(if({whole_date}, {column}, NULL) AS TIMESTAMP_NTZ)"
+    return f"if({column} IS NULL, NULL, coalesce({time}, {error}))"
+
+
 def day_of(time: str) -> str:
     """The calendar date of a time."""
     return f"CAST({time} AS DATE)"

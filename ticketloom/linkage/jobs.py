@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.defaults import STAFF_DOMAINS
-from ticketloom.linkage import duplicates, labels, names, tags
+from ticketloom.linkage import backfill, duplicates, labels, names, tags
 from ticketloom.model.snapshot import Snapshot
+from ticketloom.sources.scratch import written
+from ticketloom.sources.warehouse import Warehouse
 
 
 def recover_staff_ticket_investors(
@@ -33,6 +35,25 @@ def near_name_candidates(
     return names.near_name_candidates(snapshot.identified, snapshot.investors)
 
 
+def backfill_platform_ids(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    staff_domains: Sequence[str] = STAFF_DOMAINS,
+) -> DataFrame:
+    """Export the platform ids of all past tickets for the help desk, with a list to review.
+
+    Both are CSV tables in ``target``, ``platform_id_import`` and ``platform_id_review``, which
+    replace earlier ones. The result has the rows of the two.
+    """
+    warehouse = Warehouse(spark, target)
+    sure, unsure = backfill.platform_ids(Snapshot.read(spark, source, staff_domains))
+    unsure = written(unsure)
+    warehouse.export("platform_id_import", sure)
+    warehouse.export("platform_id_review", unsure)
+    return sure.union(unsure)
+
+
 def suggest_label_partners(spark: SparkSession, source: str, max_distance: int = 2) -> DataFrame:
     """Suggest, for each unrecognised partner label, the rule whose keyword it misspells."""
     snapshot = Snapshot.read(spark, source)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ticketloom.functions.expressions import named
-from ticketloom.model.labels import with_canonical_name
+from ticketloom.model.labels import partners_by_name, with_canonical_name
 from ticketloom.operators.joins import join_lookup
 
 
@@ -35,3 +35,17 @@ def suggest_label_partners(tickets: DataFrame, rules: DataFrame, max_distance: i
             "* EXCEPT (best)", "best.keyword", "best.canonical_partner_name", "best.distance"
         )
     )
+
+
+def accept_suggestions(labels: DataFrame, suggestions: DataFrame, partners: DataFrame) -> DataFrame:
+    """The label table with the suggestions accepted for the labels that it leaves unrecognised."""
+    unrecognised = labels.where("is_unrecognised_label")
+    accepted = (
+        suggestions.select("partner_label", "canonical_partner_name")
+        .dropna()
+        .join(unrecognised, "partner_label", "left_semi")
+    )
+    corrected = join_lookup(
+        accepted, partners_by_name(partners), ["canonical_partner_name"], spread_by="partner_label"
+    ).selectExpr("*", "false AS is_unrecognised_label")
+    return labels.join(accepted, "partner_label", "left_anti").unionByName(corrected)

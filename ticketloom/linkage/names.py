@@ -53,10 +53,13 @@ def disambiguate_namesakes(
     )
 
 
-def near_name_candidates(attributed: DataFrame, investors: DataFrame) -> DataFrame:
+def near_name_candidates(
+    attributed: DataFrame, investors: DataFrame, only_sole: bool = False
+) -> DataFrame:
     """Every investor whose name is one slip away from that on an unresolved ticket.
 
-    Distinct names are compared, and only the matches are expanded to tickets and investors.
+    Distinct names are compared, and only the matches are expanded to tickets and investors. With
+    ``only_sole``, just those are that leave no choice.
     """
     typed, known = "requester_name_norm", "full_name_norm"
     unresolved = written(
@@ -66,11 +69,13 @@ def near_name_candidates(attributed: DataFrame, investors: DataFrame) -> DataFra
     )
     near = one_edit_pairs(
         unresolved.select(typed).distinct(),
-        name_holders(investors).drop("investor_id"),
+        written(name_holders(investors).drop("investor_id")),
         typed,
         known,
     )
     near = written(near.selectExpr("*", f"sum(holders) OVER (PARTITION BY {typed}) AS candidates"))
+    if only_sole:
+        near = near.where("candidates = 1")
     return join_lookup(
         join_lookup(unresolved, near, [typed], spread_by="ticket_id", how="inner"),
         investors.select(known, "investor_id"),

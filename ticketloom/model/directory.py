@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from ticketloom.functions.expressions import named
 from ticketloom.functions.text import in_domains
-from ticketloom.model.labels import partners_by_name
+from ticketloom.model.labels import LabelReader
 from ticketloom.model.terms import INVESTOR, MANAGER, STAFF
 from ticketloom.operators.joins import Repeats, join_lookup
 from ticketloom.operators.rows import first_per_key, stack
@@ -52,16 +52,17 @@ class Directory:
         names: one row per normalised investor name, with the number of ``namesakes`` and, where
             that is 1, the investor's ids.
         repeats: how to spread the rows of one address, as long as it can have any number.
-        partners: the ``partner_id`` for each ``canonical_partner_name`` of ``label_rules``.
-            Without these two, labels are not read and give no ticket a partner.
+        labels: how partner labels are read. Without it they give no ticket a partner.
+        of_investor, of_manager: the columns that a ticket inherits from its requester.
     """
 
     emails: DataFrame
     names: DataFrame
     staff_domains: tuple[str, ...]
     repeats: Repeats | None = None
-    partners: DataFrame | None = None
-    label_rules: DataFrame | None = None
+    labels: LabelReader | None = None
+    of_investor: tuple[str, ...] = INVESTOR_IDS
+    of_manager: tuple[str, ...] = ("rm_id",)
 
     @classmethod
     def of(
@@ -70,40 +71,43 @@ class Directory:
         entities: DataFrame,
         managers: DataFrame,
         staff_domains: Iterable[str],
+        investor_details: Iterable[str] = (),
+        manager_details: Iterable[str] = (),
     ) -> Self:
-        """Build the lookups from staged tables."""
+        """Build the lookups from staged tables. Tickets inherit the details besides the ids."""
         domains = tuple(staff_domains)
+        of_investor, of_manager = (*INVESTOR_IDS, *investor_details), ("rm_id", *manager_details)
         placed = with_entity(investors, entities)
         addresses = investors.select("email").union(managers.select("email"))
         matches = [
             placed.selectExpr(
-                "email", f"if(has_entity, '{INVESTOR}', NULL) AS requester_type", *INVESTOR_IDS
+                "email", f"if(has_entity, '{INVESTOR}', NULL) AS requester_type", *of_investor
+            ),
+            managers.selectExpr(
+                "email", f"'{MANAGER}' AS requester_type", "partner_id", *of_manager
             ),
-            managers.selectExpr("email", f"'{MANAGER}' AS requester_type", "rm_id", "partner_id"),
             addresses.where(in_domains("email", domains))
             .distinct()
             .selectExpr("email", f"'{STAFF}' AS requester_type"),
         ]
         emails = stack(matches).selectExpr(
-            "email AS requester_email", "requester_type", "rm_id", *INVESTOR_IDS, "1L AS holders"
+            "email AS requester_email", "requester_type", *of_manager, *of_investor, "1L AS holders"
         )
-        only = {f"named_{each}": f"if(count(*) = 1, min({each}), NULL)" for each in INVESTOR_IDS}
+        only = {f"named_{each}": f"if(count(*) = 1, min({each}), NULL)" for each in of_investor}
         names = placed.groupBy("full_name_norm").agg(*named(namesakes="count(*)", **only))
         repeats = Repeats(addresses.toDF("requester_email"), spread_by="investor_id, rm_id")
-        return cls(emails, names, domains, repeats)
+        return cls(emails, names, domains, repeats, None, of_investor, of_manager)
 
-    def with_labels(self, partners: DataFrame, rules: DataFrame) -> Self:
+    def with_labels(self, labels: LabelReader) -> Self:
         """Also read the partner label of tickets whose sender does not settle the partner."""
-        return replace(self, partners=partners_by_name(partners), label_rules=rules)
+        return replace(self, labels=labels)
 
     def best_matches(self) -> Self:
         """Keep one match per key: an investor before a manager before staff, then the lowest id."""
         order = "requester_type IS NULL, investor_id NULLS LAST, rm_id NULLS LAST"
         emails = first_per_key(self.emails, ["requester_email"], order)
-        partners = self.partners
-        if partners is not None:
-            partners = first_per_key(partners, ["canonical_partner_name"], "partner_id")
-        return replace(self, emails=emails, partners=partners, repeats=None)
+        labels = self.labels and self.labels.lowest()
+        return replace(self, emails=emails, labels=labels, repeats=None)
 
     def per_partner(self) -> Self:
         """Merge the holders of an address who share a class and a partner.
@@ -111,17 +115,8 @@ class Directory:
         Totals per partner come out the same, and a mailbox with very many holders no longer
         multiplies its tickets. The ids of those holders become null.
         """
-        return replace(self, emails=_merge_holders(self.emails), repeats=None)
-
-    def per_investor(self) -> Self:
-        """Like ``per_partner``, but merge only managers, so that investors keep their ids."""
-        is_manager = f"requester_type <=> '{MANAGER}'"
-        managers, others = self.emails.where(is_manager), self.emails.where(f"NOT {is_manager}")
-        return replace(self, emails=stack([others, _merge_holders(managers)]))
-
-
-def _merge_holders(emails: DataFrame) -> DataFrame:
-    dropped = ("rm_id", "investor_id", "entity_id", "relationship_manager_id")
-    return emails.groupBy("requester_email", "requester_type", "partner_id").agg(
-        *named(holders="sum(holders)", **dict.fromkeys(dropped, "CAST(NULL AS STRING)"))
-    )
+        dropped = [name for name in (*self.of_manager, *self.of_investor) if name != "partner_id"]
+        emails = self.emails.groupBy("requester_email", "requester_type", "partner_id").agg(
+            *named(holders="sum(holders)", **dict.fromkeys(dropped, "CAST(NULL AS STRING)"))
+        )
+        return replace(self, emails=emails, repeats=None)

@@ -116,26 +116,31 @@ def resolve_one_per_ticket(
 
 def match_investor_email(spark: SparkSession, source: str) -> DataFrame:
     """The tickets sent from an investor's registered address."""
-    return _of_class(Snapshot.read(spark, source), terms.INVESTOR)
+    snapshot = Snapshot.read(spark, source)
+    return requesters.investor_matches(snapshot.tickets, snapshot.investors, snapshot.entities)
 
 
 def match_manager_email(spark: SparkSession, source: str) -> DataFrame:
     """The tickets sent from a relationship manager's address."""
-    return _of_class(Snapshot.read(spark, source), terms.MANAGER)
+    snapshot = Snapshot.read(spark, source)
+    return requesters.manager_matches(snapshot.tickets, snapshot.managers)
 
 
 def match_staff_domain(
     spark: SparkSession, source: str, staff_domains: Sequence[str] = STAFF_DOMAINS
 ) -> DataFrame:
     """The tickets that staff raised on somebody's behalf, with the partner on their label."""
-    return _of_class(Snapshot.read(spark, source, staff_domains), terms.STAFF)
+    snapshot = Snapshot.read(spark, source, staff_domains)
+    return requesters.staff_matches(snapshot.tickets, snapshot.labels, snapshot.staff_domains)
 
 
 def match_investor_name(
     spark: SparkSession, source: str, staff_domains: Sequence[str] = STAFF_DOMAINS
 ) -> DataFrame:
     """The tickets sent from a private address under an investor's name."""
-    return _of_class(Snapshot.read(spark, source, staff_domains), terms.NAME_MATCH)
+    snapshot = Snapshot.read(spark, source, staff_domains)
+    resolved = requesters.resolve_requesters(snapshot.tickets, snapshot.directory.per_partner())
+    return resolved.where(f"requester_type = '{terms.NAME_MATCH}'")
 
 
 def monthly_ticket_load(
@@ -164,14 +169,3 @@ def flag_pressure(
     """Whether each month and partner is under pressure, with the two counts that decide it."""
     cells = align_monthly(spark, source, staff_domains)
     return monthly.flag_pressure(cells.select(*monthly.CELL, "total_tickets", "closes_in_month"))
-
-
-def _of_class(snapshot: Snapshot, requester_type: str) -> DataFrame:
-    """Holders of an address in the other classes are merged, since their rows are not wanted."""
-    directory = snapshot.directory
-    if requester_type == terms.INVESTOR:
-        directory = directory.per_investor()
-    elif requester_type != terms.MANAGER:
-        directory = directory.per_partner()
-    resolved = requesters.resolve_requesters(snapshot.tickets, directory)
-    return resolved.where(f"requester_type = '{requester_type}'")

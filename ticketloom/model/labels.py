@@ -4,6 +4,9 @@ The rule with the lowest ``rule_id`` whose keyword occurs anywhere in the label
 Keywords are literal text.
 """
 
+from dataclasses import dataclass, replace
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from ticketloom.functions.expressions import named
@@ -15,6 +18,42 @@ from ticketloom.operators.rows import first_per_key
 MAX_INLINE_RULES = 200
 
 
+@dataclass(frozen=True)
+class LabelReader:
+    """Gives tickets the partners that their labels name, by the rules or by a stored label table.
+
+    Attributes:
+        partners: the ``label_partner_id`` of each ``meaning``, of which there may be several.
+        rules: what gives a label its meaning. Without them, each label is its own meaning.
+    """
+
+    partners: DataFrame
+    rules: DataFrame | None = None
+
+    @classmethod
+    def by_rules(cls, partners: DataFrame, rules: DataFrame) -> Self:
+        """Read labels through the rules, which also understand a spelling never seen before."""
+        return cls(partners_by_name(partners).toDF("meaning", "label_partner_id"), rules)
+
+    @classmethod
+    def by_table(cls, labels: DataFrame) -> Self:
+        """Look labels up in a result of ``normalise_partner_labels``, edited or not."""
+        return cls(labels.selectExpr("partner_label AS meaning", "partner_id AS label_partner_id"))
+
+    def lowest(self) -> Self:
+        """Give a label only its lowest partner, and the number of its ``label_partners``."""
+        merged = named(label_partner_id="min(label_partner_id)", label_partners="count(*)")
+        return replace(self, partners=self.partners.groupBy("meaning").agg(*merged))
+
+    def read(self, tickets: DataFrame, needed: str, spread_by: str) -> DataFrame:
+        """A row for each partner of a ticket's label, if the condition ``needed`` holds for it."""
+        labelled = tickets.selectExpr("*", f"if({needed}, partner_label, NULL) AS meaning")
+        if self.rules is not None:
+            labelled = with_canonical_name(labelled, self.rules, "meaning", spread_by)
+            labelled = labelled.selectExpr(*tickets.columns, "canonical_partner_name AS meaning")
+        return join_lookup(labelled, self.partners, ["meaning"], spread_by, profile=labelled)
+
+
 def normalise_partner_labels(
     tickets: DataFrame, partners: DataFrame, rules: DataFrame
 ) -> DataFrame:

@@ -4,11 +4,40 @@ They weigh each row by ``copies``, so a mart can be built from counted matches w
 repeating a ticket for each of a great many namesakes.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, field
 
+from pyspark.sql import Column, DataFrame
+
+from ticketloom.functions.expressions import named
 from ticketloom.model.terms import INVESTOR, IS_FINISHED, MANAGER, PRIORITIES, STAFF
 
 
+@dataclass(frozen=True)
+class Totals:
+    """Aggregates that can be computed in parts and then merged.
+
+    Attributes:
+        sums: aggregates that add up, such as tallies.
+        lowest, highest: the columns whose extremes are wanted.
+    """
+
+    sums: dict[str, str]
+    lowest: dict[str, str] = field(default_factory=dict)
+    highest: dict[str, str] = field(default_factory=dict)
+
+    def of_tickets(self) -> list[Column]:
+        """The aggregates over tickets."""
+        lowest = {name: f"min({column})" for name, column in self.lowest.items()}
+        highest = {name: f"max({column})" for name, column in self.highest.items()}
+        return named(**self.sums, **lowest, **highest)
+
+    def of_parts(self, weight: str = "1") -> list[Column]:
+        """The aggregates over parts, each of whose tickets count ``weight`` times."""
+        sums = {name: f"sum({name} * {weight})" for name in self.sums}
+        lowest, highest = ({name: name for name in each} for each in (self.lowest, self.highest))
+        return Totals(sums, lowest, highest).of_tickets()
+
+
 def with_copies(resolved: DataFrame) -> DataFrame:
     """Counted matches as they are, and plain resolved tickets with a weight of 1."""
     return resolved if "copies" in resolved.columns else resolved.selectExpr("*", "1L AS copies")
@@ -35,10 +64,3 @@ WORKLOAD_COUNTS = {
     "tickets_resolved_closed": tally(IS_FINISHED),
     **{f"tickets_{level}": tally(f"priority = '{level}'") for level in PRIORITIES},
 }
-
-WORKLOAD_TIMES = {
-    "first_ticket_at": "min(created_at)",
-    "last_ticket_at": "max(created_at)",
-    "avg_resolution_hours": f"round(try_divide({TOTAL_HOURS}, {TIMED_TICKETS}), 1)",
-    "max_resolution_hours": "max(resolution_hours)",
-}

@@ -11,21 +11,29 @@ The evidence, in order of trust:
    is marked as ambiguous and given to none of them, and the label names the partner.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from ticketloom.functions.clock import hour_boundaries
 from ticketloom.functions.text import in_domains
-from ticketloom.model.directory import Directory
-from ticketloom.model.labels import with_canonical_name
-from ticketloom.model.terms import INVESTOR, IS_KNOWN_BY_EMAIL, NAME_MATCH, STAFF, UNRESOLVED
-from ticketloom.operators.joins import join_lookup, join_rare_lookup
+from ticketloom.model.directory import INVESTOR_IDS, Directory, with_entity
+from ticketloom.model.labels import LabelReader
+from ticketloom.model.terms import (
+    INVESTOR,
+    IS_KNOWN_BY_EMAIL,
+    MANAGER,
+    NAME_MATCH,
+    STAFF,
+    UNRESOLVED,
+)
+from ticketloom.operators.joins import Repeats, join_lookup, join_rare_lookup
 from ticketloom.operators.rows import repeat_rows
-from ticketloom.operators.sizes import shared_out
 
 
 def resolve_requesters(tickets: DataFrame, directory: Directory) -> DataFrame:
     """One row per staged ticket and match. No match outranks another; unmatched tickets vanish."""
-    return repeat_rows(counted_matches(shared_out(tickets, "ticket_id"), directory), "copies")
+    return repeat_rows(counted_matches(tickets, directory), "copies")
 
 
 def counted_matches(tickets: DataFrame, directory: Directory) -> DataFrame:
@@ -40,28 +48,79 @@ def resolve_one_per_ticket(tickets: DataFrame, directory: Directory) -> DataFram
 
 def attribute(tickets: DataFrame, directory: Directory) -> DataFrame:
     """Each ticket with every match that ``directory`` holds for it, or else as ``unresolved``."""
-    evidence = _with_label_partner(_with_person(tickets, directory), directory)
-    partner = (
-        f"CASE WHEN {IS_KNOWN_BY_EMAIL} THEN partner_id "
-        "WHEN namesakes = 1 THEN named_partner_id ELSE label_partner_id END"
+    evidence = _with_person(tickets, directory)
+    if directory.labels is None:
+        evidence = evidence.selectExpr("*", "CAST(NULL AS STRING) AS label_partner_id")
+    else:
+        needs_label = f"requester_type IN ('{STAFF}', '{NAME_MATCH}')"
+        evidence = directory.labels.read(evidence, needs_label, spread_by="ticket_id")
+
+    inherited = {
+        **{c: f"if(requester_type = '{INVESTOR}', {c}, named_{c})" for c in directory.of_investor},
+        **{column: column for column in directory.of_manager},
+        "partner_id": f"CASE WHEN {IS_KNOWN_BY_EMAIL} THEN partner_id "
+        "WHEN namesakes = 1 THEN named_partner_id ELSE label_partner_id END",
+    }
+    return _as_resolved(
+        evidence,
+        tickets,
+        requester_type="requester_type",
+        **inherited,
+        investor_resolved=f"requester_type = '{INVESTOR}' OR namesakes <=> 1",
+        is_ambiguous_match="coalesce(namesakes > 1, false)",
+        copies="coalesce(holders, namesakes, 1)",
     )
 
-    def of_investor(column: str) -> str:
-        return f"if(requester_type = '{INVESTOR}', {column}, named_{column}) AS {column}"
 
+def investor_matches(tickets: DataFrame, investors: DataFrame, entities: DataFrame) -> DataFrame:
+    """The rows of ``resolve_requesters`` that come from an investor's email."""
+    placed = with_entity(investors, entities).where("has_entity").select("email", *INVESTOR_IDS)
+    return _by_email(tickets, placed, investors, INVESTOR)
+
+
+def manager_matches(tickets: DataFrame, managers: DataFrame) -> DataFrame:
+    """The rows of ``resolve_requesters`` that come from a manager's email."""
+    return _by_email(tickets, managers.select("email", "rm_id", "partner_id"), managers, MANAGER)
+
+
+def staff_matches(tickets: DataFrame, labels: LabelReader, domains: Iterable[str]) -> DataFrame:
+    """The rows of ``resolve_requesters`` that come from a staff domain."""
+    raised = tickets.where(in_domains("requester_email", domains))
+    labelled = labels.read(raised, needed="true", spread_by="ticket_id")
+    return _as_resolved(labelled, tickets, f"'{STAFF}'", partner_id="label_partner_id")
+
+
+def _by_email(tickets: DataFrame, holders: DataFrame, people: DataFrame, kind: str) -> DataFrame:
+    """``holders`` are some of ``people``: an email, then the ids that a ticket inherits."""
+    _, *ids = holders.columns
+    matched = join_lookup(
+        tickets,
+        holders.withColumnRenamed("email", "requester_email"),
+        ["requester_email"],
+        spread_by="ticket_id",
+        how="inner",
+        repeats=Repeats(people.selectExpr("email AS requester_email"), spread_by=ids[0]),
+    )
+    values = dict(zip(ids, ids), investor_resolved=str(kind == INVESTOR))
+    return _as_resolved(matched, tickets, f"'{kind}'", **values)
+
+
+def _as_resolved(
+    evidence: DataFrame, tickets: DataFrame, requester_type: str, **values: str
+) -> DataFrame:
+    """The columns of a resolved ticket. Ids that ``values`` lacks are null, and flags false."""
+    added = {
+        "requester_type": requester_type,
+        **dict.fromkeys(("investor_id", "rm_id", *INVESTOR_IDS), "CAST(NULL AS STRING)"),
+        "investor_resolved": "false",
+        "is_ambiguous_match": "false",
+        "is_resolved": "resolved_at IS NOT NULL",
+        "resolution_hours": hour_boundaries("created_at", "resolved_at"),
+        **values,
+    }
     return evidence.selectExpr(
         *(column for column in tickets.columns if column != "requester_name_norm"),
-        "requester_type",
-        of_investor("investor_id"),
-        "rm_id",
-        of_investor("entity_id"),
-        f"{partner} AS partner_id",
-        of_investor("relationship_manager_id"),
-        f"requester_type = '{INVESTOR}' OR namesakes <=> 1 AS investor_resolved",
-        "coalesce(namesakes > 1, false) AS is_ambiguous_match",
-        "resolved_at IS NOT NULL AS is_resolved",
-        f"{hour_boundaries('created_at', 'resolved_at')} AS resolution_hours",
-        "coalesce(holders, namesakes, 1) AS copies",
+        *(f"{value} AS {name}" for name, value in added.items()),
     )
 
 
@@ -90,20 +149,3 @@ def _with_person(tickets: DataFrame, directory: Directory) -> DataFrame:
                  WHEN namesakes IS NOT NULL THEN '{NAME_MATCH}'
                  ELSE '{UNRESOLVED}' END AS requester_type""",
     )
-
-
-def _with_label_partner(tickets: DataFrame, directory: Directory) -> DataFrame:
-    """Read the label of tickets that no email places, giving a row for each partner it names."""
-    if directory.partners is None:
-        return tickets.selectExpr("*", "CAST(NULL AS STRING) AS label_partner_id")
-    needed = f"if(requester_type IN ('{STAFF}', '{NAME_MATCH}'), partner_label, NULL)"
-    labelled = with_canonical_name(
-        tickets.selectExpr("*", f"{needed} AS fallback_label"),
-        directory.label_rules,
-        "fallback_label",
-        spread_by="ticket_id",
-    )
-    partners = directory.partners.withColumnRenamed("partner_id", "label_partner_id")
-    return join_lookup(
-        labelled, partners, ["canonical_partner_name"], spread_by="ticket_id", profile=labelled
-    )

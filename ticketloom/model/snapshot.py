@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Iterable
 from functools import cached_property, partial
-from itertools import chain
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.defaults import STAFF_DOMAINS
-from ticketloom.model import labels, monthly, requesters, staging, summaries, tables, tags
+from ticketloom.model import monthly, requesters, staging, summaries, tables, tags
 from ticketloom.model.directory import Directory
+from ticketloom.model.labels import LabelReader, normalise_partner_labels
+from ticketloom.model.senders import Resolved, Senders
 from ticketloom.sources.parquet import has_source, read_source
 from ticketloom.sources.warehouse import Warehouse
 
@@ -33,24 +34,33 @@ class Snapshot:
         ``staff_domains`` says. It has neither the raw tables nor the label rules, so a part that
         needs them fails.
         """
-        snapshot = cls(partial(read_source, spark, source), staff_domains)
         warehouse = Warehouse(spark, source)
         if warehouse.latest(tables.RESOLVED.name) and not has_source(spark, source, "tickets"):
-            for table in chain.from_iterable(tables.LAYERS.values()):
-                snapshot.use(table.part, warehouse.read(table.name))
+            return cls.stored(warehouse, tables.ALL)
+        return cls(partial(read_source, spark, source), staff_domains)
+
+    @classmethod
+    def stored(cls, warehouse: Warehouse, kept: Iterable[tables.ModelTable]) -> Self:
+        """The model that follows from the ``kept`` tables and staff domains of a stored one."""
+        domains = warehouse.note(tables.RESOLVED.name).get("staff_domains", STAFF_DOMAINS)
+        snapshot = cls(partial(read_source, warehouse.spark, warehouse.location), domains)
+        for table in kept:
+            snapshot.use(table.part, warehouse.read(table.name))
+        snapshot.labels = LabelReader.by_table(snapshot.partner_labels)
         return snapshot
 
     def store(self, table: tables.ModelTable, warehouse: Warehouse) -> DataFrame:
         """Replace one of the model's tables, and build on the stored rows from now on."""
-        stored = warehouse.replace(table.name, getattr(self, table.part))
+        note = {"staff_domains": self.staff_domains}
+        stored = warehouse.replace(table.name, getattr(self, table.part), note)
         self.use(table.part, stored)
         return stored
 
     def use(self, part: str, stored: DataFrame) -> None:
         """Let the parts not yet asked for build on a stored copy instead of recomputing it."""
-        views = ("resolved", "matches", "partner_matches") if part == "resolved" else (part,)
-        for view in views:
-            setattr(self, view, stored)
+        setattr(self, part, stored)
+        if part == "resolved":
+            self.partner_matches, self.senders = stored, Resolved(stored)
 
     @cached_property
     def tickets(self) -> DataFrame:
@@ -82,15 +92,19 @@ class Snapshot:
 
     @cached_property
     def partner_labels(self) -> DataFrame:
-        return labels.normalise_partner_labels(self.tickets, self.partners, self.label_rules)
+        return normalise_partner_labels(self.tickets, self.partners, self.label_rules)
 
     @cached_property
     def people(self) -> Directory:
         return Directory.of(self.investors, self.entities, self.managers, self.staff_domains)
 
+    @cached_property
+    def labels(self) -> LabelReader:
+        return LabelReader.by_rules(self.partners, self.label_rules)
+
     @cached_property
     def directory(self) -> Directory:
-        return self.people.with_labels(self.partners, self.label_rules)
+        return self.people.with_labels(self.labels)
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -98,9 +112,9 @@ class Snapshot:
         return requesters.resolve_requesters(self.tickets, self.directory)
 
     @cached_property
-    def matches(self) -> DataFrame:
-        """The same for aggregating: namesakes and a mailbox's managers are counted, not listed."""
-        return requesters.counted_matches(self.tickets, self.directory.per_investor())
+    def senders(self) -> Senders | Resolved:
+        """The same for aggregating per investor, without pairing tickets with people."""
+        return Senders(self.tickets, self.investors, self.managers, self.labels, self.staff_domains)
 
     @cached_property
     def partner_matches(self) -> DataFrame:
@@ -125,7 +139,7 @@ class Snapshot:
 
     @cached_property
     def investor_summary(self) -> DataFrame:
-        return summaries.investor_support_summary(self.matches, self.investor_profiles)
+        return summaries.investor_support_summary(self.senders, self.investor_profiles)
 
     @cached_property
     def ticket_load(self) -> DataFrame:
@@ -141,4 +155,10 @@ class Snapshot:
 
     @cached_property
     def tag_mart(self) -> DataFrame:
-        return tags.ticket_tags(self.resolved, self.investors, self.partners, self.managers)
+        if isinstance(self.senders, Resolved):
+            named = tags.with_requester_details(self.resolved, self.investors, self.managers)
+        else:
+            people = (self.investors, self.entities, self.managers, self.staff_domains)
+            directory = Directory.of(*people, tags.INVESTOR_DETAILS, tags.MANAGER_DETAILS)
+            named = requesters.resolve_requesters(self.tickets, directory.with_labels(self.labels))
+        return tags.ticket_tags(named, self.partners)

@@ -1,7 +1,7 @@
 """Staging: clean each source so that it can be matched, without dropping or merging a row.
 
-Only matching keys and display names are touched. Times and dates may arrive as text; in Spark's
-default ANSI mode a malformed one stops the job instead of turning into null.
+Only matching keys and display names are touched. Times and dates may arrive as text, and a
+malformed one stops the job instead of turning into null.
 """
 
 from collections.abc import Collection
@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from ticketloom.functions.text import normalised, trimmed
+from ticketloom.sources.declared import as_declared
 from ticketloom.sources.schemas import SCHEMAS
 
 
@@ -63,16 +64,13 @@ def _staged(
     ``matched_name`` is followed by a normalised twin whose name ends in ``_norm``.
     """
     columns = []
-    for field in SCHEMAS[table]:
-        column = field.name
+    for column in SCHEMAS[table].names:
         if column in keys:
             columns.append(f"{normalised(column)} AS {column}")
         elif column in names:
             columns.append(f"{trimmed(column)} AS {column}")
-        elif raw.schema[column].dataType != field.dataType:
-            columns.append(f"CAST({column} AS {field.dataType.simpleString()}) AS {column}")
         else:
             columns.append(column)
         if column == matched_name:
             columns.append(f"{normalised(column)} AS {column}_norm")
-    return raw.selectExpr(*columns)
+    return as_declared(raw, table).selectExpr(*columns)

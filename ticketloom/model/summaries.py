@@ -2,25 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from ticketloom.functions.expressions import named
 from ticketloom.model.measures import (
     REQUESTER_COUNTS,
+    TIMED_TICKETS,
+    TOTAL_HOURS,
     WORKLOAD_COUNTS,
-    WORKLOAD_TIMES,
+    Totals,
     tally,
     with_copies,
 )
+from ticketloom.model.senders import Resolved, Senders
 from ticketloom.model.terms import NAME_MATCH
 from ticketloom.operators.joins import join_lookup
 
 
-def investor_support_summary(resolved: DataFrame, profiles: DataFrame) -> DataFrame:
+def investor_support_summary(senders: Senders | Resolved, profiles: DataFrame) -> DataFrame:
     """The workload of each of the ``investor_profiles``, with or without tickets.
 
     Only tickets attributed to the investor count; those of managers and staff count for nobody.
     """
-    own_tickets = resolved.where("investor_resolved")
-    return _with_workload(profiles, own_tickets, "investor_id", WORKLOAD_COUNTS, "left")
+    workload = senders.per_investor(senders.tickets, [], _workload(WORKLOAD_COUNTS))
+    return _with_workload(profiles, workload, "investor_id", WORKLOAD_COUNTS, "left")
 
 
 def partner_support_summary(resolved: DataFrame, partners: DataFrame) -> DataFrame:
@@ -33,7 +35,8 @@ def partner_support_summary(resolved: DataFrame, partners: DataFrame) -> DataFra
         "tickets_from_personal": tally(f"requester_type = '{NAME_MATCH}'"),
         **WORKLOAD_COUNTS,
     }
-    return _with_workload(partners, resolved, "partner_id", counts, "full")
+    workload = with_copies(resolved).groupBy("partner_id").agg(*_workload(counts).of_tickets())
+    return _with_workload(partners, workload, "partner_id", counts, "full")
 
 
 def investor_profiles(
@@ -62,14 +65,24 @@ def investor_profiles(
     )
 
 
+def _workload(counts: dict[str, str]) -> Totals:
+    return Totals(
+        sums={**counts, "timed_tickets": TIMED_TICKETS, "total_hours": TOTAL_HOURS},
+        lowest={"first_ticket_at": "created_at"},
+        highest={"last_ticket_at": "created_at", "max_resolution_hours": "resolution_hours"},
+    )
+
+
 def _with_workload(
-    owners: DataFrame, tickets: DataFrame, key: str, counts: dict[str, str], how: str
+    owners: DataFrame, workload: DataFrame, key: str, counts: dict[str, str], how: str
 ) -> DataFrame:
     """Both sides have one row per key by the time they meet, so a busy key cannot skew the join."""
-    workload = with_copies(tickets).groupBy(key).agg(*named(**counts, **WORKLOAD_TIMES))
     return owners.join(workload, key, how).selectExpr(
         *owners.columns,
         *(f"coalesce({name}, 0) AS {name}" for name in counts),
-        *WORKLOAD_TIMES,
+        "first_ticket_at",
+        "last_ticket_at",
+        "round(try_divide(total_hours, timed_tickets), 1) AS avg_resolution_hours",
+        "max_resolution_hours",
         "total_tickets IS NULL AS has_no_tickets",
     )

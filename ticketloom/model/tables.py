@@ -29,3 +29,4 @@ LAYERS = {
     "intermediate": (PARTNER_LABELS, RESOLVED),
     "mart": (INVESTOR_MART, MONTHLY_MART, TAG_MART),
 }
+ALL = tuple(table for layer in LAYERS.values() for table in layer)

@@ -6,6 +6,10 @@ from ticketloom.functions.text import tag_pieces, trimmed
 from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.rows import stack
 
+# What the mart tells of a requester besides their ids.
+INVESTOR_DETAILS = ("full_name", "country")
+MANAGER_DETAILS = ("rm_name",)
+
 _TICKET_COLUMNS = (
     "ticket_id",
     "created_at",
@@ -28,33 +32,35 @@ def tag_occurrences(tickets: DataFrame) -> DataFrame:
     return pieces.selectExpr("* EXCEPT (tags, piece)", f"{trimmed('piece')} AS tag")
 
 
-def ticket_tags(
-    resolved: DataFrame, investors: DataFrame, partners: DataFrame, managers: DataFrame
-) -> DataFrame:
+def ticket_tags(named_requesters: DataFrame, partners: DataFrame) -> DataFrame:
     """The tag mart: each tag of each resolved ticket, with its requester and partner.
 
-    A row names an investor or a manager but never both, so one lookup of people serves for the
-    two and tickets are shuffled at most once. Tags are split last, when nothing has to move.
+    The resolved tickets come with the ``INVESTOR_DETAILS`` and ``MANAGER_DETAILS``. Tags are split
+    last, when nothing has to move.
+    """
+    tagged = named_requesters.where("tags IS NOT NULL")
+    with_partner = join_lookup(tagged, partners, ["partner_id"], "ticket_id", profile=tagged)
+    occurrences = tag_occurrences(with_partner.withColumnRenamed("full_name", "investor_name"))
+    return occurrences.selectExpr(*_TICKET_COLUMNS, "tag", *_CONTEXT_COLUMNS)
+
+
+def with_requester_details(
+    resolved: DataFrame, investors: DataFrame, managers: DataFrame
+) -> DataFrame:
+    """Add the details to tickets that were resolved without them.
+
+    A row names an investor or a manager but never both, so one lookup serves for the two.
     """
     people = stack(
         [
-            investors.selectExpr(
-                "investor_id AS person_id",
-                "false AS is_manager",
-                "full_name AS investor_name",
-                "country",
-            ),
-            managers.selectExpr("rm_id AS person_id", "true AS is_manager", "rm_name"),
+            investors.selectExpr("investor_id AS person", "false AS is_manager", *INVESTOR_DETAILS),
+            managers.selectExpr("rm_id AS person", "true AS is_manager", *MANAGER_DETAILS),
         ]
     )
-    tagged = resolved.where("tags IS NOT NULL").selectExpr(
+    keyed = resolved.selectExpr(
         *_TICKET_COLUMNS,
         "tags",
-        "coalesce(investor_id, rm_id) AS person_id",
+        "coalesce(investor_id, rm_id) AS person",
         "rm_id IS NOT NULL AS is_manager",
     )
-    with_person = join_lookup(tagged, people, ["person_id", "is_manager"], spread_by="ticket_id")
-    with_partner = join_lookup(
-        with_person, partners, ["partner_id"], spread_by="ticket_id", profile=tagged
-    )
-    return tag_occurrences(with_partner).selectExpr(*_TICKET_COLUMNS, "tag", *_CONTEXT_COLUMNS)
+    return join_lookup(keyed, people, ["person", "is_manager"], spread_by="ticket_id")

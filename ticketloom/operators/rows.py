@@ -27,6 +27,11 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return frame.withColumn("_place", F.expr(place)).where("_place = 1").drop("_place")
 
 
+def checksum(frame: DataFrame) -> str:
+    """A number, as text, that changes when the rows do, but not with their order."""
+    return str(frame.selectExpr("sum(xxhash64(to_json(struct(*)))::DECIMAL(20))").first()[0])
+
+
 def top_ranked(frame: DataFrame, order: Sequence[Column], size: int, rank: str) -> DataFrame:
     """The first ``size`` rows in order, numbered from 1. Only those rows meet in one task."""
     leaders = frame.orderBy(*order).limit(size)

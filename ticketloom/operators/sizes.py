@@ -5,9 +5,6 @@ from pyspark.sql import DataFrame
 # Configuration-sized inputs are broadcast even where automatic broadcasts are switched off.
 TINY_BYTES = 64 * 1024
 
-# Less input than this is not worth a task of its own.
-_MIN_TASK_BYTES = 1000 * 1000
-
 
 def input_sizes(frame: DataFrame) -> list[int]:
     """The bytes of each distinct table that ``frame`` reads; huge if Spark cannot tell.
@@ -36,13 +33,5 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return _settings(frame).numShufflePartitions()
 
 
-def shared_out(frame: DataFrame, key: str) -> DataFrame:
-    """Share out an input that Spark would read in one task, ahead of much work on each row."""
-    size = input_bytes(frame)
-    tasks = size // _MIN_TASK_BYTES
-    is_one_task = size <= _settings(frame).filesOpenCostInBytes()
-    return frame.repartition(tasks, key) if is_one_task and tasks > 1 else frame
-
-
 def _settings(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()

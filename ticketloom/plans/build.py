@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ticketloom.functions.expressions import named
 from ticketloom.model.snapshot import Snapshot
-from ticketloom.model.tables import LAYERS
+from ticketloom.model.tables import LAYERS, PARTNER_LABELS, RESOLVED
 from ticketloom.operators.rows import stack
 from ticketloom.plans.together import for_each
 from ticketloom.sources.warehouse import Warehouse
@@ -27,6 +27,14 @@ def build_model(snapshot: Snapshot, warehouse: Warehouse, last_layer: str = "mar
     return stack(sizes)
 
 
+def rebuild_after_labels(warehouse: Warehouse) -> Snapshot:
+    """Replace the resolved tickets and the marts from the stored staging and label tables alone."""
+    snapshot = Snapshot.stored(warehouse, [*LAYERS["staging"], PARTNER_LABELS])
+    snapshot.store(RESOLVED, warehouse)
+    for_each(warehouse.spark, lambda mart: snapshot.store(mart, warehouse), LAYERS["mart"])
+    return snapshot
+
+
 def _size(table: str, layer: str, rows: DataFrame) -> DataFrame:
     return rows.agg(
         *named(

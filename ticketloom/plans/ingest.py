@@ -1,15 +1,16 @@
-"""Turning CSV exports into typed, stored tables."""
+"""Turning CSV exports into typed, stored tables, and profiling what has been stored."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from ticketloom.functions.expressions import named
 from ticketloom.operators.rows import stack
 from ticketloom.plans.together import for_each
 from ticketloom.sources.csv_files import read_csv
 from ticketloom.sources.csv_records import accepted_records, records_of, rejected_records
+from ticketloom.sources.schemas import TIME_TYPES
 from ticketloom.sources.warehouse import Warehouse
 
 
@@ -69,3 +70,45 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             "if(c.col3, chars, NULL) AS total_chars",
         )
     )
+
+
+def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The position, type, rows and nulls of every column, from one scan of each table."""
+
+    def measures(position: int, field: StructField) -> str:
+        kind = field.dataType.simpleString()
+        return f"{position} AS column_position, '{kind}' AS data_type, {_counts(field)}"
+
+    return stack(_per_column(table, rows, measures) for table, rows in tables.items())
+
+
+def profile_times(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, nulls, exact distinct values and range of every time or date column."""
+
+    def measures(_: int, field: StructField) -> str:
+        time = f"CAST({field.name} AS TIMESTAMP_NTZ)"
+        extremes = f"min({time}) AS earliest, max({time}) AS latest"
+        return f"{_counts(field)}, count(DISTINCT {field.name}) AS distinct_values, {extremes}"
+
+    def times(rows: DataFrame) -> list[str]:
+        return [each.name for each in rows.schema if each.dataType in TIME_TYPES]
+
+    return stack(
+        _per_column(table, rows[times(rows)], measures)
+        for table, rows in tables.items()
+        if times(rows)
+    )
+
+
+def _counts(field: StructField) -> str:
+    return f"count(*) AS row_count, count_if({field.name} IS NULL) AS null_count"
+
+
+def _per_column(
+    table: str, rows: DataFrame, measures: Callable[[int, StructField], str]
+) -> DataFrame:
+    columns = [
+        f"struct('{table}' AS table_name, '{field.name}' AS column_name, {measures(place, field)})"
+        for place, field in enumerate(rows.schema, start=1)
+    ]
+    return rows.selectExpr(f"inline(array({', '.join(columns)}))")

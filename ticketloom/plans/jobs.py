@@ -10,16 +10,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.defaults import STAFF_DOMAINS
+from ticketloom.linkage.labels import accept_suggestions, suggest_label_partners
+from ticketloom.model import tables
+from ticketloom.model.as_raised import attribute_as_raised
 from ticketloom.model.monthly import in_calendar_order
 from ticketloom.model.snapshot import Snapshot
+from ticketloom.model.staging import stage_tickets
+from ticketloom.model.terms import STAFF
 from ticketloom.plans import history, ingest
-from ticketloom.plans.build import build_model
+from ticketloom.plans.build import build_model, rebuild_after_labels
+from ticketloom.plans.fed_table import FedTable, with_feed_applied
+from ticketloom.plans.investor_refresh import RefreshedInvestorMart
 from ticketloom.plans.monthly_refresh import RefreshedMonthlyMart
-from ticketloom.plans.ticket_table import TicketTable
 from ticketloom.plans.together import for_each
+from ticketloom.sources import catalog
 from ticketloom.sources.csv_records import rejected_records
-from ticketloom.sources.parquet import check_source, read_source
-from ticketloom.sources.schemas import EXPORTS
+from ticketloom.sources.parquet import read_source
+from ticketloom.sources.schemas import EXPORTS, MODEL_INPUTS
 from ticketloom.sources.warehouse import Warehouse
 
 
@@ -36,13 +43,85 @@ def build_support_model(
     All sources are checked first, so a missing table or column changes nothing in the target.
     With ``one_row_per_ticket``, the marts count every ticket once instead of once per match.
     """
-    for_each(spark, partial(check_source, spark, source), [*EXPORTS, "label_rules"])
-    snapshot = Snapshot.read(spark, source, staff_domains)
+    raw = for_each(spark, partial(read_source, spark, source), MODEL_INPUTS)
+    snapshot = Snapshot(dict(zip(MODEL_INPUTS, raw)).__getitem__, staff_domains)
     if one_row_per_ticket:
         snapshot.use("resolved", snapshot.attributed)
     return build_model(snapshot, Warehouse(spark, target), last_layer)
 
 
+def build_named_tables(
+    spark: SparkSession,
+    sources: Sequence[str],
+    namespace: str,
+    target: str,
+    staff_domains: Sequence[str] = STAFF_DOMAINS,
+) -> DataFrame:
+    """Build the model from catalog tables, publish it as views, and describe their columns.
+
+    ``sources`` names the tickets, investors, entities, managers, partners, fund closes and label
+    rules, in that order. The rows are stored in ``target``, and ``namespace`` gets a view of each
+    of the eleven tables under its own name. Nothing else in the catalog is touched.
+    """
+    if len(sources) != len(MODEL_INPUTS):
+        raise ValueError(f"name one source for each of {', '.join(MODEL_INPUTS)}")
+    raw = {each: catalog.read_named(spark, name, each) for each, name in zip(MODEL_INPUTS, sources)}
+    warehouse, names = Warehouse(spark, target), [table.name for table in tables.ALL]
+    build_model(Snapshot(raw.__getitem__, staff_domains), warehouse)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    views = for_each(spark, lambda name: catalog.publish(warehouse, name, namespace), names)
+    return ingest.describe_columns(dict(zip(names, views)))
+
+
+def profile_model_times(spark: SparkSession, target: str) -> DataFrame:
+    """Give the nulls, distinct values and range of every time and date in the stored model."""
+    warehouse = Warehouse(spark, target)
+    return ingest.profile_times({table.name: warehouse.read(table.name) for table in tables.ALL})
+
+
+def rebuild_stored_model(spark: SparkSession, target: str) -> DataFrame:
+    """Resolve the stored tickets again by the stored label table, as after editing it by hand.
+
+    The resolved tickets and the marts are replaced. The result has one row per ticket.
+    """
+    return rebuild_after_labels(Warehouse(spark, target)).attributed
+
+
+def rebuild_from_stored_labels(
+    spark: SparkSession, source: str, target: str | None = None, max_distance: int = 2
+) -> DataFrame:
+    """Accept the suggestions for misspelt labels into the stored label table, and rebuild on it.
+
+    The model of ``source`` is stored first if ``target`` has none. Otherwise ``source`` gives only
+    the rules behind the suggestions. The result has each ticket's partner, now and before.
+    """
+    warehouse = Warehouse(spark, target)
+    if not all(warehouse.latest(table.name) for table in tables.ALL):
+        build_support_model(spark, source, warehouse.location)
+    before = Snapshot.stored(warehouse, tables.ALL)
+    rules = read_source(spark, source, "label_rules")
+    suggestions = suggest_label_partners(before.tickets, rules, max_distance)
+    corrected = accept_suggestions(before.partner_labels, suggestions, before.partners)
+    warehouse.replace(tables.PARTNER_LABELS.name, corrected)
+
+    by_label = f"requester_type = '{STAFF}' OR is_ambiguous_match"
+    attributed = rebuild_stored_model(spark, warehouse.location)
+    return (
+        before.labels.lowest()
+        .read(attributed, by_label, spread_by="ticket_id")
+        .selectExpr(
+            "ticket_id",
+            "partner_label",
+            "requester_type",
+            "investor_id",
+            "rm_id",
+            "is_ambiguous_match",
+            "partner_id",
+            f"if({by_label}, label_partner_id, partner_id) AS previous_partner_id",
+        )
+    )
+
+
 def build_model_from_csv(
     spark: SparkSession,
     source: str,
@@ -51,7 +130,7 @@ def build_model_from_csv(
 ) -> DataFrame:
     """Load the CSV exports and label rules in ``source``, and rebuild the model from them."""
     warehouse = Warehouse(spark, target)
-    raw = ingest.load_csv_tables(source, [*EXPORTS, "label_rules"], warehouse)
+    raw = ingest.load_csv_tables(source, MODEL_INPUTS, warehouse)
     return build_model(Snapshot(raw.__getitem__, staff_domains), warehouse)
 
 
@@ -87,10 +166,10 @@ def upsert_ticket_updates(
     spark: SparkSession, source: str, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge the change feed into the stored tickets, starting from the snapshot the first time."""
-    table = TicketTable(Warehouse(spark, target))
+    table = FedTable(Warehouse(spark, target))
     if not table.note:
         table.start(read_source(spark, source, "tickets"))
-    table.catch_up(read_source(spark, source, "ticket_updates"), batches)
+    table.catch_up(source, batches)
     return table.read()
 
 
@@ -103,13 +182,43 @@ def refresh_monthly_mart(
 ) -> DataFrame:
     """Apply the change feed to the stored monthly mart, resolving only the changed tickets.
 
-    The first run stores the mart of the snapshot. So does a run with ``start_over``, which is
-    needed when the investors, closes, rules or staff domains have changed.
+    The first run stores the mart of the snapshot, and every run reads the closes anew. If the
+    directory, the rules or the staff domains have changed, it fails unless told to ``start_over``.
     """
-    mart = RefreshedMonthlyMart(Warehouse(spark, target))
+    mart = RefreshedMonthlyMart(Warehouse(spark, target), source, staff_domains)
     if start_over or not mart.is_built:
-        mart.build(Snapshot.read(spark, source, staff_domains))
-    return in_calendar_order(mart.refresh(read_source(spark, source, "ticket_updates")))
+        mart.build()
+    mart.tickets.catch_up(source)
+    return in_calendar_order(mart.refresh())
+
+
+def refresh_investor_mart(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    staff_domains: Sequence[str] = STAFF_DOMAINS,
+    start_over: bool = False,
+    batches: int = 2,
+) -> DataFrame:
+    """Apply all four change feeds to the stored investor mart, redoing only whom they touch.
+
+    The first run stores the mart of the snapshot. If the partners, the rules or the staff domains
+    have changed, a later one fails unless told to ``start_over``.
+    """
+    mart = RefreshedInvestorMart(Warehouse(spark, target), source, staff_domains)
+    if start_over or not mart.is_built:
+        mart.build()
+    for_each(spark, lambda copy: copy.catch_up(source, batches), mart.copies.values())
+    return mart.refresh()
+
+
+def attribute_tickets_as_raised(
+    spark: SparkSession, source: str, staff_domains: Sequence[str] = STAFF_DOMAINS
+) -> DataFrame:
+    """Attribute each current ticket against the directory as it stood when it was raised."""
+    snapshot = Snapshot.read(spark, source, staff_domains)
+    current = with_feed_applied(snapshot.raw("tickets"), snapshot.raw("ticket_updates"))
+    return attribute_as_raised(stage_tickets(current), snapshot.raw, snapshot.labels, staff_domains)
 
 
 def ticket_status_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ticketloom.defaults import STAFF_DOMAINS
 from ticketloom.model import monthly
 from ticketloom.model.directory import Directory
 from ticketloom.model.requesters import counted_matches
@@ -12,16 +12,18 @@ from ticketloom.model.snapshot import Snapshot
 from ticketloom.model.staging import stage_tickets
 from ticketloom.model.tables import MONTHLY_MART
 from ticketloom.operators.rows import stack
-from ticketloom.plans.ticket_table import TicketTable
+from ticketloom.plans.fed_table import FedTable
+from ticketloom.plans.premises import Premises
 from ticketloom.plans.together import for_each
 from ticketloom.sources.scratch import written
-from ticketloom.sources.warehouse import Warehouse
+from ticketloom.sources.warehouse import Note, Warehouse
 
 _SUMS = "refresh_load_sums"
+_DIRECTORY = ("investors", "entities", "managers", "partners", "label_rules")
 
 
 class RefreshedMonthlyMart:
-    """The monthly mart, with what it takes to bring it up to date.
+    """The monthly mart of the raw tables in ``source``, with what it takes to keep it up to date.
 
     Beside the mart lie the current tickets, the load of every cell as plain sums, and the
     directory that produced those sums. A refresh takes the earlier versions of changed tickets
@@ -29,43 +31,44 @@ class RefreshedMonthlyMart:
     reflect, so a refresh that stopped halfway, or is repeated, counts nothing twice.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(
+        self, warehouse: Warehouse, source: str, staff_domains: Sequence[str] = STAFF_DOMAINS
+    ):
         self.warehouse = warehouse
-        self.tickets = TicketTable(warehouse, "refresh_tickets")
+        self.tickets = FedTable(warehouse, prefix="refresh", unused=("subject", "tags"))
+        self._snapshot = Snapshot.read(warehouse.spark, source, staff_domains)
+        self._premises = Premises(warehouse.spark, source, _DIRECTORY, staff_domains)
 
     @property
     def is_built(self) -> bool:
         """Whether there are sums, and they stem from the snapshot that the stored tickets do."""
-        reflected = self.warehouse.note(_SUMS).get("tickets_version")
-        return reflected is not None and reflected >= self.tickets.note["snapshot_version"]
-
-    def build(self, snapshot: Snapshot) -> DataFrame:
-        """Store the mart of a snapshot. Do this again when anything but the tickets changes."""
-        self.tickets.start(_without_content(snapshot.raw("tickets")))
-        directory = snapshot.directory.per_partner()
-        inputs = {
-            "refresh_emails": directory.emails,
-            "refresh_names": directory.names,
-            "refresh_partners": snapshot.partners,
-            "refresh_label_rules": snapshot.label_rules,
-            "refresh_close_activity": snapshot.close_activity,
-        }
+        return self.tickets.stems_from(self.warehouse.note(_SUMS).get("tickets_version"))
+
+    def build(self) -> DataFrame:
+        """Store the mart of the snapshot. Do this again when the directory or the rules change."""
+        premises = self._premises.record()
+        self.tickets.start(self._snapshot.raw("tickets"))
+        directory = self._snapshot.people.per_partner()
+        inputs = {"refresh_emails": directory.emails, "refresh_names": directory.names}
         for_each(self.warehouse.spark, lambda each: self.warehouse.replace(*each), inputs.items())
-        matches = counted_matches(snapshot.tickets, self._directory(snapshot.staff_domains))
-        self._store_sums(monthly.load_sums(matches), snapshot.staff_domains)
+        matches = counted_matches(self._snapshot.tickets, self._directory())
+        self._store_sums(monthly.load_sums(matches), premises)
         return self._publish()
 
-    def refresh(self, updates: DataFrame) -> DataFrame:
-        """Apply new, changed and deleted tickets, and return the stored mart."""
+    def refresh(self) -> DataFrame:
+        """Apply what has been merged into ``tickets``, and the current closes. Return the mart.
+
+        Raises:
+            StalePremises: if the directory, the rules or the staff domains have changed.
+        """
         note = self.warehouse.note(_SUMS)
-        self.tickets.merge(_without_content(updates))
-        # Folding comes first, so that the version noted with the sums is not a superseded one.
-        self.tickets.stored.fold_if_due()
-        changes = self._signed_changes(since=note["tickets_version"])
-        matches = counted_matches(changes, self._directory(note["staff_domains"]))
-        difference = monthly.load_sums(matches.withColumn("copies", F.expr("copies * sign")))
-        sums = monthly.add_load_sums(self.warehouse.read(_SUMS), difference)
-        self._store_sums(sums, note["staff_domains"])
+        premises = self._premises.confirm(note)
+        if self.tickets.stored.version_number > note["tickets_version"]:
+            changes = self._signed_changes(since=note["tickets_version"])
+            matches = counted_matches(changes, self._directory())
+            signed = matches.selectExpr("* EXCEPT (copies)", "copies * sign AS copies")
+            sums = monthly.add_load_sums(self.warehouse.read(_SUMS), monthly.load_sums(signed))
+            self._store_sums(sums, premises)
         return self._publish()
 
     def _signed_changes(self, since: int) -> DataFrame:
@@ -76,27 +79,19 @@ class RefreshedMonthlyMart:
         ]
         return written(stack(sides))
 
-    def _directory(self, staff_domains: Sequence[str]) -> Directory:
-        read = self.warehouse.read
-        people = Directory(read("refresh_emails"), read("refresh_names"), tuple(staff_domains))
-        return people.with_labels(read("refresh_partners"), read("refresh_label_rules"))
+    def _directory(self) -> Directory:
+        emails, names = map(self.warehouse.read, ("refresh_emails", "refresh_names"))
+        return Directory(emails, names, self._snapshot.staff_domains, labels=self._snapshot.labels)
 
-    def _store_sums(self, sums: DataFrame, staff_domains: Sequence[str]) -> None:
-        version = self.tickets.stored.version_number
-        note = {"tickets_version": version, "staff_domains": list(staff_domains)}
+    def _store_sums(self, sums: DataFrame, premises: Note) -> None:
+        note = {**premises, "tickets_version": self.tickets.stored.version_number}
         self.warehouse.replace(_SUMS, sums, note)
 
     def _publish(self) -> DataFrame:
         """The threshold moves with any change, so the mart itself is made anew from the sums."""
-        read = self.warehouse.read
         mart = monthly.ticket_volume_vs_closes(
-            monthly.load_from_sums(read(_SUMS)),
-            read("refresh_close_activity"),
-            read("refresh_partners"),
+            monthly.load_from_sums(self.warehouse.read(_SUMS)),
+            self._snapshot.close_activity,
+            self._snapshot.partners,
         )
         return self.warehouse.replace(MONTHLY_MART.name, mart)
-
-
-def _without_content(tickets: DataFrame) -> DataFrame:
-    """The mart does not depend on what a ticket is about, so that is neither read nor kept."""
-    return tickets.withColumns(dict.fromkeys(("subject", "tags"), F.lit(None).cast("string")))

@@ -22,11 +22,6 @@ _UNLESS_SET = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are small, so a task can hold one for every month and partner instead of sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Streams accept tickets however late they are, so their state must be able to spill.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -6,11 +6,14 @@ breaks, so Spark cannot split a file among tasks. Large exports should come as m
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketloom.functions.expressions import first_that_applies, named, text_literal
+from ticketloom.sources.declared import SourceError
 from ticketloom.sources.schemas import SCHEMAS
 
 _FORMAT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
 
-_READING = {
+READING = {
+    **_FORMAT,
     "multiLine": True,
     "mode": "FAILFAST",
     # Off means that the header is compared with the schema instead of being ignored.
@@ -20,7 +23,8 @@ _READING = {
     "enableDateTimeParsingFallback": False,
 }
 
-_WRITING = {
+WRITING = {
+    **_FORMAT,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
@@ -31,13 +35,50 @@ _WRITING = {
 
 def read_csv(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read a table with its declared schema. A wrong header, record, number or time is an error."""
-    reader = spark.read.schema(SCHEMAS[table]).options(**_FORMAT, **_READING)
+    _check_files(spark, _path(location, table), table)
+    reader = spark.read.schema(SCHEMAS[table]).options(**READING)
     return reader.csv(_path(location, table))
 
 
 def write_csv(rows: DataFrame, location: str, table: str) -> None:
     """Export rows to a new folder, from which all but empty strings come back unchanged."""
-    rows.write.options(**_FORMAT, **_WRITING).csv(_path(location, table))
+    rows.write.options(**WRITING).csv(_path(location, table))
+
+
+def _check_files(spark: SparkSession, path: str, table: str) -> None:
+    """Fail on what Spark's reader lets pass: no header or one in another case, and an open quote.
+
+    A quote that opens in a last field and never closes would swallow the rest of its file. Quotes
+    in a sound file come in pairs, so they are counted, by tasks that can share a large file.
+    """
+    lines = spark.read.text(path)
+    names = ",".join(f'"?{name}"?' for name in SCHEMAS[table].names)
+    header = text_literal(f"^\N{BYTE ORDER MARK}?{names}$")
+    problem = first_that_applies(
+        [
+            ("does not start with the declared header", f"NOT first_line RLIKE {header}"),
+            ("has a quote that never closes", "quotes % 2 = 1"),
+        ]
+    )
+    files, complaint = (
+        lines.selectExpr(
+            "value",
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line",
+        )
+        .groupBy("file")
+        .agg(
+            *named(
+                first_line="min_by(value, struct(block, line))",
+                quotes="sum(octet_length(value) - octet_length(replace(value, '\"')))",
+            )
+        )
+        .selectExpr("count(*)", f"min(concat(file, ' ', {problem}))")
+        .first()
+    )
+    if complaint or files < len(lines.inputFiles()) or not files:
+        raise SourceError(complaint or f"{path} has an empty file or none, and so lacks a header")
 
 
 def _path(location: str, table: str) -> str:

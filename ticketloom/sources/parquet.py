@@ -2,44 +2,47 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
+from ticketloom.sources.declared import SourceError, as_declared, require_columns
 from ticketloom.sources.schemas import SCHEMAS
 
-_checked_paths: set[str] = set()
-
-
-class SourceError(ValueError):
-    """A source table, or one of its declared columns, is missing."""
-
-
-def check_source(spark: SparkSession, location: str, table: str) -> None:
-    """Fail unless the table has every declared column; Spark would read a missing one as null."""
-    path = _path(location, table)
-    try:
-        found = spark.read.parquet(path).columns
-    except AnalysisException as error:
-        raise SourceError(f"no table {table} at {path}") from error
-    missing = [name for name in SCHEMAS[table].names if name not in found]
-    if missing:
-        raise SourceError(f"table {table} at {path} lacks {', '.join(missing)}")
-    _checked_paths.add(path)
-
 
 def has_source(spark: SparkSession, location: str, table: str) -> bool:
     """Whether there is a raw table of that name, whatever its columns."""
     try:
-        spark.read.schema(SCHEMAS[table]).parquet(_path(location, table))
+        spark.read.schema(SCHEMAS[table]).parquet(source_path(location, table))
     except AnalysisException:
         return False
     return True
 
 
 def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Read a table with its declared schema, checking it the first time this process meets it."""
-    path = _path(location, table)
-    if path not in _checked_paths:
-        check_source(spark, location, table)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    """Read a table in its declared types. Its times and dates may be stored as text."""
+    return read_files(spark, table, source_path(location, table))
+
+
+def read_files(spark: SparkSession, table: str, *paths: str) -> DataFrame:
+    """Read files of a table. Spark would read a missing column as null, so they are checked."""
+    try:
+        found = spark.read.parquet(*paths).schema
+    except AnalysisException as error:
+        raise SourceError(f"no table {table} at {paths[0]}") from error
+    require_columns(found, table, paths[0])
+    stored = [
+        found[field.name] if found[field.name].dataType == StringType() else field
+        for field in SCHEMAS[table]
+    ]
+    return as_declared(spark.read.schema(StructType(stored)).parquet(*paths), table)
+
+
+def list_files(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified`` time of each file of a table. None is opened."""
+    try:
+        files = spark.read.format("binaryFile").load(source_path(location, table))
+    except AnalysisException as error:
+        raise SourceError(f"no table {table} at {source_path(location, table)}") from error
+    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
 
 
 def stream_source(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
@@ -53,5 +56,6 @@ def stream_source(spark: SparkSession, inbox: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
-def _path(location: str, table: str) -> str:
+def source_path(location: str, table: str) -> str:
+    """Where a table of ``location`` is kept."""
     return f"{location.rstrip('/')}/{table}.parquet"

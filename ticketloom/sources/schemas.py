@@ -6,6 +6,8 @@ _TEXT = T.StringType()
 _LONG = T.LongType()
 _TIME = T.TimestampNTZType()
 
+TIME_TYPES = (_TIME, T.DateType())
+
 
 def _schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
@@ -56,9 +58,20 @@ SCHEMAS = {
         total_committed_aum=_LONG,
     ),
     "label_rules": _schema(rule_id=_LONG, keyword=_TEXT, canonical_partner_name=_TEXT),
-    "ticket_updates": T.StructType(_DELIVERY.fields + TICKETS.fields),
     "csv_records": _schema(record_id=_LONG, source_table=_TEXT, csv_text=_TEXT),
 }
 
+# Each table that changes, with its change feed: one row per delivery of a whole version.
+FEEDS = {
+    "tickets": "ticket_updates",
+    "investors": "investor_updates",
+    "entities": "entity_updates",
+    "managers": "manager_updates",
+}
+SCHEMAS |= {feed: T.StructType([*_DELIVERY, *SCHEMAS[table]]) for table, feed in FEEDS.items()}
+
 # What the help desk and the platform export with every snapshot.
 EXPORTS = ("tickets", "investors", "entities", "managers", "partners", "fund_closes")
+
+# All that the model is built from.
+MODEL_INPUTS = (*EXPORTS, "label_rules")

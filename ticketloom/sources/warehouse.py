@@ -13,17 +13,24 @@ has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ticketloom.operators.sizes import input_bytes
+from ticketloom.sources import csv_files
 from ticketloom.sources.scratch import new_folder
 
 Note = Mapping[str, Any]
 
+# Appended batches are gathered whenever they lie in more than this many folders.
+MAX_FOLDERS = 30
+
 
 @dataclass(frozen=True)
 class Version:
@@ -57,6 +64,28 @@ class Warehouse:
         kept, noted = (earlier.folders, earlier.note) if earlier else ([], {})
         self._publish(table, rows, kept, {**noted, **(note or {})})
 
+    def export(self, table: str, rows: DataFrame) -> DataFrame:
+        """``replace`` a table with CSV files, which other systems pick up from its ``folders``."""
+        return self.replace(table, rows, {"is_csv": True})
+
+    def gather_if_due(self, table: str) -> None:
+        """Rewrite the latest batches of an appended table as one folder, if there are many.
+
+        A folder stays while it is larger than all later ones together, so a row is rewritten only
+        when the rows around it have doubled.
+        """
+        version = self.version(table)
+        if len(version.folders) > MAX_FOLDERS:
+            sizes = [input_bytes(self.read_version(version, [name])) for name in version.folders]
+            is_small = [size <= sum(sizes[place + 1 :]) for place, size in enumerate(sizes[:-2])]
+            kept = [*is_small, True].index(True)
+            latest = self.read_version(version, version.folders[kept:])
+            self.replace(table, latest, version.note, keep=version.folders[:kept])
+
+    def folders(self, table: str) -> list[str]:
+        """The paths of the folders that hold the table's current rows."""
+        return [f"{self.location}/{table}/{name}" for name in self.version(table).folders]
+
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
         return self.read_version(self.version(table))
@@ -65,12 +94,23 @@ class Warehouse:
         """The rows of one version, or of some of the table's folders."""
         names = version.folders if folders is None else folders
         paths = [f"{self.location}/{version.table}/{name}" for name in names]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        if version.note.get("is_csv"):
+            return reader.options(**csv_files.READING).csv(paths)
+        return reader.parquet(*paths)
 
     def latest(self, table: str) -> Version | None:
-        """The table's current version; None if it was never stored."""
-        files = self._files.globStatus(self._path(f"{self.location}/{table}/version-*.json"))
-        return self._load(files[len(files) - 1].getPath()) if files else None
+        """The table's current version; None if it was never stored.
+
+        Versions are numbered without gaps, so a few probes find it without listing them all.
+        """
+
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(self._version_file(table, number))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+        return self._load(self._version_file(table, number)) if number else None
 
     def version(self, table: str, number: int | None = None) -> Version:
         """A version that must exist, by default the current one."""
@@ -101,7 +141,10 @@ class Warehouse:
         earlier = self.latest(table)
         number = earlier.number + 1 if earlier else 1
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{table}/{folder}")
+        if note.get("is_csv"):
+            rows.write.options(**csv_files.WRITING).csv(f"{self.location}/{table}/{folder}")
+        else:
+            rows.write.parquet(f"{self.location}/{table}/{folder}")
 
         version = Version(table, number, [*kept, folder], rows.schema.jsonValue(), dict(note))
         draft = self._path(f"{self.location}/{table}/{folder}/_version.json")

@@ -5,9 +5,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ticketloom.sources.warehouse import Note, Warehouse
 
+# Streams accept tickets however late they are, so their state must be able to spill. A store that
+# the session has chosen for itself is left alone.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class TableStream:
@@ -25,14 +35,7 @@ class TableStream:
 
     def run(self, every: str | None = None) -> None:
         """Work off what has arrived and stop; or, with ``every`` such as "1 minute", go on."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        query = (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.location}/{self.table}/checkpoint")
-            .foreachBatch(self._apply_once)
-            .trigger(**trigger)
-            .start()
-        )
+        query = self._start({"processingTime": every} if every else {"availableNow": True})
         try:
             query.awaitTermination()
         finally:
@@ -40,6 +43,24 @@ class TableStream:
         if not self.warehouse.latest(self.table):
             self.apply(self._no_rows(), {})
 
+    def _start(self, trigger: dict) -> StreamingQuery:
+        """A query keeps the settings that it starts with, so the session's can be restored."""
+        settings = self.warehouse.spark.conf
+        unset = [key for key in _STATE_ON_DISK if settings.get(key, None) is None]
+        for key in unset:
+            settings.set(key, _STATE_ON_DISK[key])
+        try:
+            return (
+                self.rows.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.warehouse.location}/{self.table}/checkpoint")
+                .foreachBatch(self._apply_once)
+                .trigger(**trigger)
+                .start()
+            )
+        finally:
+            for key in unset:
+                settings.unset(key)
+
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         applied = self.warehouse.note(self.table).get("batch_id", -1)
         if batch_id > applied:

@@ -28,6 +28,7 @@ def append_attributed(
 
     def apply(batch: DataFrame, note: Note) -> None:
         warehouse.append(ATTRIBUTED, attribute(batch, best).drop("copies"), note)
+        warehouse.gather_if_due(ATTRIBUTED)
 
     return TableStream(tickets, warehouse, ATTRIBUTED, apply)
 
