@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,12 +28,20 @@ from ticketloom.streaming import jobs as streaming
 _REPORTS = (tickets, platform)
 _MODULES = (plans, model, analyses, audits, linkage, learning, streaming, sources, *_REPORTS)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(*_MODULES)
 
 _OPTION_TYPES = {
     int: {"type": int},
@@ -40,18 +49,19 @@ _OPTION_TYPES = {
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "*"},
+    Sequence[float]: {"nargs": "+", "type": float},
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and store, export or show its result."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(jobs).parse_args(argv))
     name, save, export, rows = (options.pop(each) for each in ("job", "save", "export", "rows"))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("ticketloom").setLevel(logging.INFO)
 
     spark = start_session()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result = Warehouse(spark, save).replace(name, result)
     if export:
@@ -60,10 +70,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ticketloom", description="Support-desk analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
