@@ -36,7 +36,7 @@ def tables(seed: int, tickets: int = 400) -> dict[str, list[tuple]]:
     """The rows of every source table. They keep only the promises about keys."""
     make = _Maker(seed)
     updates = [make.update(key, tickets) for key in range(tickets)]
-    return {
+    rows = {
         "partners": [
             ("P0", " Alpha ", "direct"),
             ("P1", "Beta", None),
@@ -55,7 +55,7 @@ def tables(seed: int, tickets: int = 400) -> dict[str, list[tuple]]:
             (7, "twin", "Alpha"),
             (-1, "Beta", "Alpha"),
         ],
-        "managers": [(f"R{key}", make.key("P", 7), make.name(), make.email()) for key in range(8)],
+        "managers": [make.manager(key) for key in range(8)],
         "entities": [make.entity(key) for key in range(12)],
         "investors": [make.investor(key) for key in range(45)],
         "tickets": [make.ticket(key) for key in range(tickets)],
@@ -63,6 +63,11 @@ def tables(seed: int, tickets: int = 400) -> dict[str, list[tuple]]:
         "ticket_updates": updates + make.sample(updates, tickets // 10),
         "csv_records": [make.csv_record(key) for key in range(tickets)],
     }
+    return rows | {
+        "investor_updates": make.feed(make.investor, records=50, versions=60),
+        "entity_updates": make.feed(make.entity, records=14, versions=15),
+        "manager_updates": make.feed(make.manager, records=10, versions=10),
+    }
 
 
 class _Maker(random.Random):
@@ -100,6 +105,9 @@ class _Maker(random.Random):
         kyc = self.pick(["approved", "pending", "Approved"])
         return (f"E{key}", self.name(), self.key("P", 7), self.pick(["trust", "firm", ""]), kyc)
 
+    def manager(self, key):
+        return (f"R{key}", self.key("P", 7), self.name(), self.email())
+
     def investor(self, key):
         login = self.choice([None, "", f"U{key}", f"U{key + 1}"])
         home = (self.key("E", 14), "GB", self.maybe(self.moment()), self.key("R", 10))
@@ -141,6 +149,14 @@ class _Maker(random.Random):
         deleted = self.pick([False, False, True])
         return (key * 7919 % 10007, self.moment(), self.moment(), deleted, *self.ticket(ticket))
 
+    def feed(self, record, records, versions):
+        def version(key):
+            delivery = (key * 7919 % 10007, self.moment(), self.moment())
+            return (*delivery, self.pick([False, True]), *record(self.pick(range(records)) or 0))
+
+        rows = [version(key) for key in range(versions)]
+        return rows + self.sample(rows, 3)
+
     def csv_record(self, key):
         text, number = (_CSV_TEXT, _CSV_BROKEN), (_CSV_NUMBERS, _CSV_BAD_NUMBERS)
         time, day = (_CSV_TIMES, _CSV_BAD_TIMES), (_CSV_DATES, _CSV_TIMES + _CSV_BAD_TIMES)

@@ -2,12 +2,14 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.sources.schemas import SCHEMAS
 
@@ -46,6 +48,23 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def joined_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the number of rows made by each join run inside the block."""
+    store, counts = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_execution()
+    yield counts
+    for execution in range(before + 1, last_execution() + 1):
+        graph = store.planGraph(execution).makeDotFile(store.executionMetrics(execution))
+        found = re.findall(r"Join[^<]*</b>[^\"]*?number of output rows: ([0-9,]+)", graph)
+        counts += [int(count.replace(",", "")) for count in found]
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

@@ -33,6 +33,8 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def sample():
     """A function that gives the folder of the sample tables of a scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

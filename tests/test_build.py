@@ -1,17 +1,21 @@
 """The full build: from Parquet or CSV, again and again, and after a stop."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests import small_desk
 from tests.comparing import assert_same, plan_of, rows_of, run_sql
 from tests.settings import session_settings
-from tests.tables import write_tables
+from tests.tables import frame, write_tables
 from ticketloom import cli
 from ticketloom.definitions import definition
+from ticketloom.linkage.jobs import backfill_platform_ids
 from ticketloom.plans import jobs
 from ticketloom.sources.csv_files import write_csv
-from ticketloom.sources.parquet import SourceError, read_source
+from ticketloom.sources.declared import SourceError
+from ticketloom.sources.parquet import read_source
+from ticketloom.sources.schemas import MODEL_INPUTS
 from ticketloom.sources.warehouse import Warehouse
 
 STAGED = ("tickets", "investors", "entities", "managers", "partners", "closes")
@@ -54,6 +58,79 @@ def test_a_missing_table_or_column_stops_the_build_before_it_writes(spark, tmp_p
     with pytest.raises(SourceError, match="lacks close_status"):
         jobs.build_support_model(spark, source, str(target))
     assert not target.exists()
+    with pytest.raises(SourceError, match="lacks close_status"):
+        cli.JOBS["stage_closes"](spark, source)
+
+
+def store_as_text(folder, table, column, spell):
+    file = folder / f"{table}.parquet"
+    rows = pq.read_table(file)
+    texts = pa.array([value and spell(value) for value in rows[column].to_pylist()], pa.string())
+    pq.write_table(rows.set_column(rows.column_names.index(column), column, texts), file)
+
+
+def test_times_and_dates_may_be_text(spark, small_source, tmp_path):
+    source, warehouse = write_tables(tmp_path, **small_desk.TABLES), Warehouse(spark)
+    store_as_text(tmp_path, "tickets", "created_at", lambda at: str(at).removesuffix(" 00:00:00"))
+    store_as_text(tmp_path, "tickets", "resolved_at", lambda at: at.isoformat())
+    store_as_text(tmp_path, "fund_closes", "scheduled_close_date", str)
+    jobs.build_support_model(spark, source, warehouse.location)
+    for table, name in DEFINITIONS.items():
+        assert_same(warehouse.read(table), run_sql(small_source, definition(name)))
+    times = jobs.profile_model_times(spark, warehouse.location)
+    assert_same(times, run_sql(small_source, definition("model_times")))
+
+
+@pytest.mark.parametrize("text", ["2025-02-30", "tbc", "", "2025-02", "2025-02-03 or so"])
+def test_a_malformed_date_fails_even_in_a_lenient_session(spark, tmp_path, text):
+    source = write_tables(tmp_path, **small_desk.TABLES)
+    store_as_text(tmp_path, "fund_closes", "scheduled_close_date", lambda day: text)
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        with pytest.raises(Exception, match="scheduled_close_date is no time or date"):
+            cli.JOBS["stage_closes"](spark, source)
+
+
+def test_named_tables_go_in_and_come_out(spark, small_source, awkward_source, tmp_path):
+    spark.sql(f"CREATE NAMESPACE desk LOCATION '{tmp_path / 'desk'}'")
+    spark.sql("CREATE VIEW desk.notes AS SELECT 1 AS untouched")
+    names, target = [f"given_{table}" for table in MODEL_INPUTS], str(tmp_path / "tables")
+    with pytest.raises(SourceError, match="no table tickets at given_tickets"):
+        jobs.build_named_tables(spark, names, "desk", target)
+
+    for source in (awkward_source, small_source):
+        for name, table in zip(names, MODEL_INPUTS):
+            read_source(spark, source, table).createOrReplaceTempView(name)
+        described = jobs.build_named_tables(spark, names, "desk", target)
+    for table, name in DEFINITIONS.items():
+        assert_same(spark.sql(f"FROM desk.{table}"), run_sql(small_source, definition(name)))
+    assert ("stg_tickets", "resolved_at", 9, "timestamp_ntz", 11, 8) in rows_of(described)
+    assert rows_of(spark.table("desk.notes")) == [(1,)]
+
+
+def test_corrections_and_hand_edits_of_the_stored_labels_take_effect(spark, tmp_path):
+    labelled = [(n, "x@staff.test", *[None] * 7, text) for n, text in enumerate(["alpah", "beta"])]
+    source = write_tables(tmp_path, **small_desk.TABLES | {"tickets": labelled})
+    warehouse = Warehouse(spark)
+    corrected = jobs.rebuild_from_stored_labels(spark, source, warehouse.location)
+    assert rows_of(corrected["partner_id", "previous_partner_id"]) == [("P1", None), ("P2", "P2")]
+
+    ddl = warehouse.read("int_partner_label_normalised").schema.toDDL()
+    edited = frame(spark, ddl, [("alpah", "Gamma Direct", "P3", False)])
+    warehouse.replace("int_partner_label_normalised", edited)
+    jobs.rebuild_stored_model(spark, warehouse.location)
+    mart = warehouse.read("mart_ticket_volume_vs_closes").where("total_tickets > 0")
+    assert rows_of(mart.select("partner_id")) == [("P3",), (None,)]
+    assert_same(warehouse.read("int_partner_label_normalised"), edited)
+
+
+def test_an_export_of_platform_ids_replaces_the_earlier_one(spark, small_source):
+    warehouse = Warehouse(spark)
+    warehouse.export("platform_id_import", spark.range(50))
+    backfill_platform_ids(spark, small_source, warehouse.location)
+    for table, expected in [("import", {1, 2, 3, 7, 11}), ("review", {4, 5, 6, 8, 9, 10})]:
+        files = spark.read.csv(warehouse.folders(f"platform_id_{table}"), header=True)
+        assert {int(row.ticket_id) for row in files.collect()} == expected
+        assert warehouse.read(f"platform_id_{table}").count() == len(expected)
 
 
 def test_the_model_can_be_built_from_csv(spark, small_source, tmp_path):
@@ -66,11 +143,12 @@ def test_the_model_can_be_built_from_csv(spark, small_source, tmp_path):
 def test_questions_are_answered_from_a_stored_model(spark, small_source, tmp_path):
     model = str(tmp_path)
     jobs.build_support_model(spark, small_source, model)
-    for job in ("top_investors", "pressure_months", "topic_trend", "manager_workload"):
+    of_marts = ("top_investors", "pressure_months", "topic_trend", "topic_volume")
+    for job in (*of_marts, "investor_topics", "manager_workload", "daily_backlog"):
         assert_same(cli.JOBS[job](spark, model), run_sql(small_source, definition(job)))
     assert "Join" not in plan_of(cli.JOBS["top_investors"](spark, model))
     with pytest.raises(SourceError, match="label_rules"):
-        cli.JOBS["daily_backlog"](spark, model)
+        cli.JOBS["suggest_label_partners"](spark, model)
 
 
 def test_marts_can_count_every_ticket_once_and_lie_beside_the_raw_tables(spark, tmp_path):

@@ -4,15 +4,17 @@ from unittest import mock
 
 import pytest
 
+from tests import small_desk
 from tests.comparing import assert_same, rows_of, run_sql
-from tests.tables import at, frame
+from tests.tables import at, frame, read_tables, write_file, write_tables
 from ticketloom.definitions import definition
-from ticketloom.model.snapshot import Snapshot
-from ticketloom.plans import jobs
+from ticketloom.plans import fed_table, investor_refresh, jobs
+from ticketloom.plans.fed_table import FedTable
 from ticketloom.plans.monthly_refresh import RefreshedMonthlyMart
-from ticketloom.plans.ticket_table import TicketTable
+from ticketloom.plans.premises import StalePremises
 from ticketloom.sources import keyed_table
 from ticketloom.sources.parquet import read_source
+from ticketloom.sources.schemas import FEEDS
 from ticketloom.sources.warehouse import Warehouse
 
 
@@ -21,7 +23,7 @@ class Stopped(Exception):
 
 
 def test_a_late_version_neither_overwrites_nor_revives(spark):
-    table = TicketTable(Warehouse(spark))
+    table = FedTable(Warehouse(spark))
 
     def merge(*versions):
         columns = ("ticket_id", "update_id", "is_deleted", "tags")
@@ -38,7 +40,7 @@ def test_a_late_version_neither_overwrites_nor_revives(spark):
 
 
 def test_the_upsert_resumes_after_its_last_stored_batch(spark, awkward_source, tmp_path):
-    merged, merge = [], TicketTable.merge
+    merged, merge = [], FedTable.merge
 
     def merge_until_stopped(table, batch, note):
         merged.append(batch.count())
@@ -46,7 +48,7 @@ def test_the_upsert_resumes_after_its_last_stored_batch(spark, awkward_source, t
             raise Stopped
         merge(table, batch, note)
 
-    with mock.patch.object(TicketTable, "merge", merge_until_stopped):
+    with mock.patch.object(FedTable, "merge", merge_until_stopped):
         with pytest.raises(Stopped):
             jobs.upsert_ticket_updates(spark, awkward_source, str(tmp_path))
         resumed = jobs.upsert_ticket_updates(spark, awkward_source, str(tmp_path), batches=1)
@@ -58,17 +60,18 @@ def test_the_upsert_resumes_after_its_last_stored_batch(spark, awkward_source, t
 
 
 def test_refreshes_add_up_to_a_rebuild_despite_a_stop_and_a_repeat(spark, awkward_source, tmp_path):
-    mart = RefreshedMonthlyMart(Warehouse(spark, str(tmp_path)))
-    built = mart.build(Snapshot.read(spark, awkward_source))
-    assert_same(built, run_sql(awkward_source, definition("ticket_volume_vs_closes")))
+    mart = RefreshedMonthlyMart(Warehouse(spark, str(tmp_path)), awkward_source)
+    assert_same(mart.build(), run_sql(awkward_source, definition("ticket_volume_vs_closes")))
 
     feed = read_source(spark, awkward_source, "ticket_updates")
+    mart.tickets.merge(feed.where("update_id > 5000"))
     with mock.patch.object(mart.warehouse, "replace", side_effect=Stopped), pytest.raises(Stopped):
-        mart.refresh(feed.where("update_id > 5000"))
+        mart.refresh()
     mart.tickets.stored.fold_if_due()
 
     expected = run_sql(awkward_source, definition("refresh_monthly_mart"))
-    assert_same(mart.refresh(feed.where("update_id <= 5000")), expected)
+    mart.tickets.merge(feed.where("update_id <= 5000"))
+    assert_same(mart.refresh(), expected)
     assert mart.is_built
     assert_same(jobs.refresh_monthly_mart(spark, awkward_source, str(tmp_path)), expected)
 
@@ -83,5 +86,58 @@ def test_the_next_refresh_needs_no_superseded_folder(spark, awkward_source, tmp_
     unused = warehouse.superseded()
 
     reflected = warehouse.note("refresh_load_sums")["tickets_version"]
-    needed = RefreshedMonthlyMart(warehouse).tickets.stored.read(reflected).inputFiles()
+    needed = FedTable(warehouse, prefix="refresh").stored.read(reflected).inputFiles()
     assert unused and not any(folder in file for folder in unused for file in needed)
+
+
+def test_late_deliveries_count_and_merged_files_are_not_read_again(spark, tmp_path):
+    table = FedTable(Warehouse(spark))
+    table.start(frame(spark, "tickets", []))
+
+    def deliver(file, *days):
+        rows = [(day, at("2026-01-01"), at(f"2026-01-{day:02}"), False, day) for day in days]
+        write_file(tmp_path / f"ticket_updates.parquet/{file}.parquet", "ticket_updates", rows)
+
+    def catch_up():
+        with mock.patch.object(fed_table, "read_files", wraps=fed_table.read_files) as read:
+            table.catch_up(str(tmp_path))
+        opened = [path.rpartition("/")[2] for call in read.call_args_list for path in call.args[2:]]
+        return sorted(row.ticket_id for row in table.read().collect()), opened
+
+    deliver("first", 10)
+    assert catch_up() == ([10], ["first.parquet"])
+    deliver("late one", 9)
+    assert catch_up() == ([9, 10], ["late one.parquet"])
+    assert catch_up() == ([9, 10], [])
+    deliver("first", 10, 8)
+    assert catch_up() == ([8, 9, 10], ["first.parquet"])
+
+
+def test_a_refresh_follows_the_closes_and_refuses_a_changed_directory(spark, tmp_path):
+    def refresh(changes, **options):
+        source = write_tables(tmp_path / "raw", **small_desk.TABLES | changes)
+        mart = jobs.refresh_monthly_mart(spark, source, str(tmp_path / "tables"), **options)
+        assert_same(mart, run_sql(source, definition("refresh_monthly_mart")))
+
+    refresh({"fund_closes": []})
+    refresh({})
+    with pytest.raises(StalePremises, match="staff_domains"):
+        refresh({}, staff_domains=["h.test"])
+    with pytest.raises(StalePremises, match="managers"):
+        refresh({"managers": []})
+    refresh({"managers": []}, start_over=True)
+
+
+def test_the_investor_mart_follows_a_second_delivery_by_redoing_few_rows(spark, sample, tmp_path):
+    tables, warehouse = read_tables(sample("sf0.01")), Warehouse(spark)
+    earlier = {feed: tables[feed][5:] for feed in FEEDS.values()}
+    mart = keyed_table.KeyedTable(warehouse, investor_refresh.MART, ["investor_id"])
+    for delivered in (tables | earlier, tables):
+        source, before = write_tables(tmp_path, **delivered), mart.version_number
+        jobs.refresh_investor_mart(spark, source, warehouse.location, batches=1)
+
+    version = mart.version_number
+    assert 0 < mart.merged_since(before).count() < 0.1 * len(tables["investors"])
+    repeated = jobs.refresh_investor_mart(spark, source, warehouse.location)
+    assert mart.version_number == version
+    assert_same(repeated, run_sql(source, definition("refresh_investor_mart")))

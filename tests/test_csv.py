@@ -7,8 +7,10 @@ import pytest
 from tests.comparing import rows_of
 from tests.tables import at, frame, records
 from ticketloom.plans import jobs
+from ticketloom.plans.ingest import load_csv_tables
 from ticketloom.sources.csv_files import read_csv, write_csv
 from ticketloom.sources.csv_records import accepted_records, rejected_records
+from ticketloom.sources.declared import SourceError
 from ticketloom.sources.schemas import TICKETS
 from ticketloom.sources.warehouse import Warehouse
 
@@ -54,6 +56,24 @@ def test_a_bad_file_is_an_error(spark, tmp_path, content):
         read_csv(spark, str(tmp_path), "tickets").collect()
 
 
+@pytest.mark.parametrize(
+    "content",
+    [HEADER + '\n1,,,,,,,,,"open\n2,,,,,,,,,', HEADER.upper() + "\n1,,,,,,,,,", "1,,,,,,,,,", ""],
+    ids=["open quote", "header in capitals", "no header", "empty"],
+)
+def test_one_bad_file_among_good_ones_leaves_the_earlier_table(spark, tmp_path, content):
+    warehouse, folder = Warehouse(spark), tmp_path / "tickets.csv"
+    folder.mkdir()
+    quoted = ",".join(f'"{name}"' for name in TICKETS.names)
+    (folder / "good.csv").write_text(f"{quoted}\n7,,,,,,,,,", encoding="utf-8-sig")
+    load_csv_tables(str(tmp_path), ["tickets"], warehouse)
+
+    (folder / "bad.csv").write_text(content)
+    with pytest.raises(SourceError, match="tickets.csv"):
+        load_csv_tables(str(tmp_path), ["tickets"], warehouse)
+    assert rows_of(warehouse.read("raw_tickets").select("ticket_id")) == [(7,)]
+
+
 def test_each_bad_record_gets_the_first_reason_that_applies(spark):
     cases = [
         ("orders", None, "unknown_source"),

@@ -4,7 +4,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.errors import DateTimeException
+from pyspark.errors import SparkRuntimeException
 
 from tests import small_desk
 from tests.comparing import assert_same, rows_of
@@ -147,8 +147,7 @@ def test_crowded_mailboxes_and_names_are_counted_instead_of_repeated(spark, tmp_
         "tickets": [(1, "desk@a.test", "Desk"), (2, "sam@h.test", "Sam Lee")],
     }
     snapshot = Snapshot.read(spark, write_tables(tmp_path, **tables))
-    for matches in (snapshot.matches, snapshot.partner_matches):
-        assert rows_of(matches.select("ticket_id", "copies")) == [(1, 500), (2, 500)]
+    assert rows_of(snapshot.partner_matches.select("ticket_id", "copies")) == [(1, 500), (2, 500)]
     assert snapshot.resolved.count() == 1000
 
 
@@ -165,7 +164,7 @@ def test_staging_casts_text_and_refuses_a_malformed_time(spark):
         return staging.stage_tickets(raw).selectExpr("string(created_at)").first()[0]
 
     assert stage("2024-03-31T01:30") == "2024-03-31 01:30:00"
-    with pytest.raises(DateTimeException):
+    with pytest.raises(SparkRuntimeException, match="created_at is no time or date: 2024-02-30"):
         stage("2024-02-30")
 
 

@@ -3,7 +3,7 @@
 import itertools
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,9 +11,10 @@ import pytest
 from tests.comparing import rows_of
 from tests.tables import frame
 from ticketloom.operators import components, rows
-from ticketloom.operators.edits import one_edit_pairs
+from ticketloom.operators.edits import candidate_pairs, one_edit_pairs
 from ticketloom.operators.least_squares import slopes_within_groups
 from ticketloom.operators.spells import state_spells
+from ticketloom.operators.temporal import as_of_join, holders_over_time
 from ticketloom.operators.timelines import next_events, with_sums_around
 
 
@@ -67,7 +68,7 @@ def test_all_short_texts_one_slip_apart_are_paired_once(spark):
     assert near_pairs(spark, [*texts, None], [*texts, None]) == sorted(expected)
 
 
-@pytest.mark.parametrize("length", [64, 65, 200])
+@pytest.mark.parametrize("length", [64, 65, 128, 129, 200])
 def test_a_slip_is_found_anywhere_in_a_long_text(spark, length):
     known = "".join(random.Random(length).choices("abc", k=length))
     near = slips(known, "x")
@@ -75,6 +76,36 @@ def test_a_slip_is_found_anywhere_in_a_long_text(spark, length):
     assert near_pairs(spark, near | far, [known]) == sorted((typed, known) for typed in near)
 
 
+@pytest.mark.parametrize("length", [2, 3, 9])
+def test_hardly_more_pairs_are_compared_than_match(spark, length):
+    dice, letters = random.Random(length), [chr(0x4E00 + n) for n in range(300)]
+    names = ["".join(dice.choices(letters, k=length)) for _ in range(10_000)]
+    typed, known = set(names[:1000]), set(names[1000:])
+    sides = frame(spark, "a string", list(zip(typed))), frame(spark, "b string", list(zip(known)))
+    compared = candidate_pairs(*sides, "a", "b").where("a != b").count()
+    assert compared <= 2 * one_edit_pairs(*sides, "a", "b").count()
+
+
+def test_holders_are_looked_up_as_of_any_moment(spark, as_if_large):
+    dice = random.Random(2)
+    moments = [datetime(2026, 1, 1) + timedelta(hours=7 * n) for n in range(60)]
+    periods = [(dice.choice("aaab"), n, *sorted(dice.sample(moments[2:50], 2))) for n in range(70)]
+    periods += [("a", 99, moments[9], None), ("c", 5, moments[1], None)]
+    asked = [(key, moment) for key in ("a", "b", "c", "d", None) for moment in moments]
+
+    def held(key, moment):
+        begun = [(n, end) for k, n, start, end in periods if k == key and start <= moment]
+        now = [n for n, end in begun if end is None or moment < end]
+        return key, moment, len(now), min(now, default=None)
+
+    ddl = "key string, holder int, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    changes = holders_over_time(frame(spark, ddl, periods))
+    facts = frame(spark, "k string, t timestamp_ntz", asked)
+    found = as_of_join(facts, changes, key="k", time="t", name="s", spread_by="t")
+    answers = found.selectExpr("k", "t", "coalesce(s.holders, 0)", "s.lowest")
+    assert sorted(rows_of(answers), key=repr) == sorted((held(*each) for each in asked), key=repr)
+
+
 @pytest.mark.parametrize("chunk_size", [1, 7, 60, 10_000])
 def test_spells_do_not_depend_on_where_chunks_are_cut(spark, as_if_large, chunk_size):
     dice = random.Random(1)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from tests.comparing import plan_of
+from tests import small_desk
+from tests.comparing import joined_rows, plan_of
+from tests.settings import session_settings
+from tests.tables import write_tables
 from ticketloom.cli import JOBS
 from ticketloom.model.snapshot import Snapshot
 
@@ -38,7 +41,7 @@ def test_a_large_directory_costs_one_shuffle_of_all_tickets(spark, small_source,
     result.collect()
     plan = plan_of(result)
     as_run = plan[: plan.index("== Initial Plan ==")]
-    scans = re.findall(r"(\(\d+\)) Scan parquet \nOutput \[\d+\]: \[ticket_id", plan)
+    scans = re.findall(r"(\(\d+\)) Scan parquet \nOutput \[\d+\]: .*requester_email", plan)
     assert sum(scan in as_run for scan in scans) == 1
 
 
@@ -46,3 +49,31 @@ def test_filters_reach_the_files_through_staging(spark, small_source):
     plan = plan_of(JOBS["audit_overdue_closes"](spark, small_source))
     assert "EqualTo(close_status,upcoming)" in plan
     assert "LessThan(scheduled_close_date,2026-01-01)" in plan
+
+
+@pytest.mark.parametrize("job", ["match_manager_email", "match_staff_domain"])
+def test_managers_and_staff_are_matched_without_investors(spark, small_source, as_if_large, job):
+    assert "investors.parquet" not in plan_of(JOBS[job](spark, small_source))
+
+
+def test_staff_tickets_are_not_shuffled_however_large_the_directory(spark, sample):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(JOBS["match_staff_domain"](spark, sample("sf0.01")))
+    assert ") Exchange" not in plan
+
+
+def test_the_tag_mart_makes_no_copy_of_the_tickets(spark, small_source, as_if_large):
+    files = Snapshot.read(spark, small_source).tag_mart.inputFiles()
+    assert all(small_source in file for file in files)
+
+
+@pytest.mark.parametrize("job", ["investor_support_summary", "topic_volume", "investor_topics"])
+def test_a_shared_address_does_not_multiply_tickets_by_investors(spark, tmp_path, job):
+    crowd = range(300)
+    tables = {
+        "investors": [(f"I{key}", None, "desk@a.test", f"Name {key}", "E-1") for key in crowd],
+        "tickets": [(key, "desk@a.test", f"Sender {key}", *[None] * 5, "fees") for key in crowd],
+    }
+    with joined_rows(spark) as joins:
+        JOBS[job](spark, write_tables(tmp_path, **small_desk.TABLES | tables)).collect()
+    assert len(crowd) <= max(joins) <= 2 * len(crowd)

@@ -105,3 +105,15 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder():
     assert Path(scratch.shared_folder(session_with("local[2]", None))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_with("yarn", None))
+
+
+def test_appended_batches_are_gathered_without_rewriting_the_large_old_one(spark, monkeypatch):
+    monkeypatch.setattr("ticketloom.sources.warehouse.MAX_FOLDERS", 4)
+    warehouse = Warehouse(spark)
+    warehouse.append("log", spark.range(100_000))
+    (oldest,) = warehouse.folders("log")
+    for batch in range(12):
+        warehouse.append("log", spark.range(1, numPartitions=1), {"batch_id": batch})
+        warehouse.gather_if_due("log")
+        assert len(warehouse.folders("log")) <= 4 and warehouse.note("log") == {"batch_id": batch}
+    assert warehouse.folders("log")[0] == oldest and warehouse.read("log").count() == 100_012

@@ -132,3 +132,11 @@ def test_a_stream_that_has_seen_nothing_has_an_empty_table(spark, small_source,
     assert jobs.stream_open_queue(spark, *folders).count() == 0
     assert jobs.stream_topic_windows(spark, *folders).count() == 0
     assert jobs.stream_contact_episodes(spark, *folders).count() == 0
+
+
+def test_a_stream_keeps_its_state_on_disk_in_any_session(spark, tables, tmp_path):
+    plain = spark.newSession()
+    write_file(tmp_path / "inbox/1.parquet", "tickets", tables["tickets"])
+    jobs.stream_topic_windows(plain, str(tmp_path / "inbox"), str(tmp_path / "target"))
+    assert list(tmp_path.glob("target/*/checkpoint/state/**/*.changelog"))
+    assert plain.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
