@@ -36,6 +36,7 @@ class Senders:
         hours = f"{hour_boundaries('created_at', 'resolved_at')} AS resolution_hours"
         self.tickets = with_copies(tickets).selectExpr("*", hours)
         self._investors, self._managers, self._labels = investors, managers, labels
+        self._addresses = investors.select("email").union(managers.select("email"))
         self._is_staff = in_domains("requester_email", staff_domains)
 
     def per_investor(self, rows: DataFrame, by: list[str], totals: Totals) -> DataFrame:
@@ -45,7 +46,7 @@ class Senders:
         """
         contacts = self._per_sender(rows, by, totals).groupBy(*_CONTACT, *by)
         summed = contacts.agg(*totals.of_parts(weight="if(is_private, label_partners, 1)"))
-        reached = self._investors_by_contact(self._investors).join(summed, _CONTACT)
+        reached = self._reached(self._investors_by_contact(self._investors), summed)
         known = reached.where("investor_id IS NOT NULL")
         return known.groupBy("investor_id", *by).agg(*totals.of_parts())
 
@@ -61,11 +62,11 @@ class Senders:
             .agg(*totals.of_parts(), *named(per_label="sum(rows * label_partners)"))
         )
         placed = with_entity(self._investors, entities).where("has_entity")
-        managers = self._managers.selectExpr("false", "email", "1L", "NULL")
+        managers = self._managers.groupBy("email").count().selectExpr("false", "*", "NULL")
         people = self._investors_by_contact(placed).union(managers)
         matches = stack(
             [
-                people.join(summed, _CONTACT).selectExpr(
+                self._reached(people, summed).selectExpr(
                     "*", "holders * if(is_private, per_label, rows) AS occurrences"
                 ),
                 summed.where("is_staff").selectExpr("*", "per_label AS occurrences"),
@@ -94,8 +95,8 @@ class Senders:
             .groupBy("requester_email", "requester_name_norm", "partner_label", *by)
             .agg(*totals.of_tickets())
         )
-        addresses = self._investors.select("email").union(self._managers.select("email"))
-        registered = addresses.distinct().selectExpr("email AS requester_email", "true AS is_known")
+        addresses = self._addresses.distinct()
+        registered = addresses.selectExpr("email AS requester_email", "true AS is_known")
         placed = join_lookup(
             senders, registered, ["requester_email"], spread_by, profile=self.tickets
         ).selectExpr("*", f"{self._is_staff} AS is_staff")
@@ -107,6 +108,11 @@ class Senders:
             f"if({is_private}, requester_name_norm, requester_email) AS contact",
         )
 
+    def _reached(self, people: DataFrame, summed: DataFrame) -> DataFrame:
+        """Give people the totals of their contacts. Only an address can have many of them."""
+        crowds = self._addresses.selectExpr("false", "email").toDF(*_CONTACT)
+        return join_lookup(people, summed, _CONTACT, "investor_id", how="inner", profile=crowds)
+
     def _investors_by_contact(self, with_address: DataFrame) -> DataFrame:
         """A row per investor's address and per name. A shared name has no ``investor_id``."""
         addresses = with_address.selectExpr("false", "email", "1L", "investor_id")

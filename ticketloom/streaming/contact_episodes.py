@@ -2,7 +2,7 @@
 
 Spark's streaming session windows either drop late tickets or emit every session again in each
 batch. Here the stored episodes are the state. Each batch is summed up per requester and slot of
-time, and those slots are chained with the same requesters' stored episodes, so a late ticket can
+time, and those slots are chained with the same requesters' nearby episodes, so a late ticket can
 join two of them. A slot is as long as the longest gap allowed, so it never holds two episodes, and
 the busiest mailbox has no more slots or episodes than the calendar allows.
 """
@@ -10,10 +10,11 @@ the busiest mailbox has no more slots or episodes than the calendar allows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.expressions import named
+from ticketloom.functions.expressions import named, time_literal
 from ticketloom.model.terms import IS_PRESSING
 from ticketloom.operators.rows import stack
 from ticketloom.sources.keyed_table import KeyedTable
+from ticketloom.sources.scratch import written
 from ticketloom.sources.warehouse import Note, Warehouse
 from ticketloom.streaming.batches import TableStream
 
@@ -47,10 +48,11 @@ def maintain_contact_episodes(tickets: DataFrame, warehouse: Warehouse) -> Table
 
     def apply(batch: DataFrame, note: Note) -> None:
         slots = batch.groupBy("requester_email", F.window("first_ticket_at", MAX_GAP))
-        stretches = [slots.agg(*named(**_COMBINED)).drop("window")]
-        if episodes.version_number:
-            stretches.append(episodes.read(only=batch.select("requester_email").distinct()))
-        episodes.merge(_chain(stack(stretches)), note=note)
+        stretches = written(slots.agg(*named(**_COMBINED)).drop("window"))
+        earlier = _within_reach(episodes, stretches)
+        chained = _chain(stack([stretches, earlier]))
+        absorbed = earlier.join(chained, episodes.keys, "left_anti").selectExpr("*", "true AS gone")
+        episodes.merge(stack([chained, absorbed]), delete_flag="gone", note=note)
         episodes.fold_if_due()
 
     return TableStream(contacts, warehouse, episodes.name, apply)
@@ -58,7 +60,19 @@ def maintain_contact_episodes(tickets: DataFrame, warehouse: Warehouse) -> Table
 
 def _all_episodes(warehouse: Warehouse) -> KeyedTable:
     """Lone tickets are kept too, since another may yet join them."""
-    return KeyedTable(warehouse, "live_contact_episodes", ["requester_email"])
+    keys = ["requester_email", "first_ticket_at"]
+    return KeyedTable(warehouse, "live_contact_episodes", keys, order="last_ticket_at")
+
+
+def _within_reach(episodes: KeyedTable, stretches: DataFrame) -> DataFrame:
+    """The stored episodes that the stretches could join. Files of older ones are skipped."""
+    first, last = stretches.selectExpr("min(first_ticket_at)", "max(last_ticket_at)").first()
+    if first is None or not episodes.version_number:
+        return stretches.limit(0)
+    return episodes.read(only=stretches.select("requester_email").distinct()).where(
+        f"last_ticket_at >= {time_literal(first)} - INTERVAL {MAX_GAP} AND "
+        f"first_ticket_at <= {time_literal(last)} + INTERVAL {MAX_GAP}"
+    )
 
 
 def _chain(stretches: DataFrame) -> DataFrame:
