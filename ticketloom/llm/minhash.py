@@ -75,16 +75,19 @@ def sketch(sets: Sequence[np.ndarray], bands: int, width: int) -> tuple[np.ndarr
     return keys.T, np.bitwise_or.reduce(low_bits << shifts).view(np.int64).T
 
 
-def estimated_similarity(one: str, other: str) -> str:
-    """SQL for the Jaccard similarity that two signatures suggest, by counting bits."""
-    lowest_bits = sum(1 << at for at in range(0, 64, BITS))
-
-    def differing(word: int) -> str:
-        bits = (f"shiftright({one}[{word}] ^ {other}[{word}], {at})" for at in range(BITS))
-        return f"bit_count(({' | '.join(bits)}) & {lowest_bits}L)"
-
-    agreement = f"1 - ({' + '.join(map(differing, range(MINIMA * BITS // 64)))}) / {MINIMA}"
-    return f"(({agreement} - {_CHANCE_AGREEMENT}D) / {1 - _CHANCE_AGREEMENT}D)"
+def estimated_similarity(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity that signatures suggest, from a count of the minima that differ."""
+    flipped = (ones ^ others).view(np.uint64)
+    lowest_bits = np.uint64(sum(1 << at for at in range(0, 64, BITS)))
+    differing = np.bitwise_or.reduce([flipped >> at for at in range(BITS)]) & lowest_bits
+    agreement = 1 - np.bitwise_count(differing).sum(axis=-1) / MINIMA
+    return (agreement - _CHANCE_AGREEMENT) / (1 - _CHANCE_AGREEMENT)
+
+
+def is_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two non-empty shingle sets share at least ``percent`` of their union."""
+    shared = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
 
 
 def lowest_estimate(similarity: float) -> float:

@@ -11,7 +11,7 @@ Groups need only enough links to hold together, so a bucket's members are not al
 2. Where a bucket still spans several groups, the members outside its largest group are compared
    with the members of the other groups. No link that would change a group is left untried.
 
-Buckets and hubs that hold many rows are salted, and every step is kept in the shared folder.
+Large buckets are salted and compared in tiles, and every step is kept in the shared folder.
 
 A text without words, or a null one, is linked with nothing. Rows that are equal in id and text are
 one document. Otherwise ids do not matter to the links, so they may be null or repeat.
@@ -25,16 +25,10 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import named
 from ticketloom.llm.batches import map_texts
-from ticketloom.llm.minhash import (
-    band_shape,
-    estimated_similarity,
-    lowest_estimate,
-    shingle_sets,
-    sketch,
-)
+from ticketloom.llm.minhash import band_shape, shingle_sets, sketch
 from ticketloom.llm.rows import ROW_HASH, identity, packed, unpacked
-from ticketloom.llm.similarity import confirmed_pairs
 from ticketloom.llm.steps import stored
+from ticketloom.llm.tiles import links_in_arenas
 from ticketloom.operators.components import connected_components
 from ticketloom.operators.joins import Repeats, join_lookup
 from ticketloom.operators.rows import first_per_key
@@ -81,19 +75,18 @@ def _with_leaders(docs: DataFrame, percent: int, shingle_words: int) -> DataFram
         .agg(*named(key="min(key)", bands="first(bands)", signature="first(signature)"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    candidates = _candidates(nodes)
-    sets = stored(_full_sets(texts, candidates, shingle_words))
-
-    hub_links = confirmed_pairs(_pairs_with_hubs(candidates, percent), sets, percent)
-    grouped = _regrouped(candidates.selectExpr("*", "node AS group"), hub_links)
-    other_links = confirmed_pairs(_pairs_across_groups(grouped, percent), sets, percent)
-    groups = _regrouped(
-        grouped.select("node", "digest", "key", "group"),
-        other_links.selectExpr("group AS a", "other_group AS b"),
-    )
+    candidates = stored(_with_full_sets(_candidates(nodes), texts, shingle_words))
+    compared = candidates.select("node", "bands", "signature", "shingles")
+
+    hub_links = links_in_arenas(_seats_around_hubs(candidates), compared, percent)
+    crowds = stored(_crowds(candidates, hub_links))
+    other_links = links_in_arenas(_seats_across_groups(crowds), compared, percent)
+    merged = stored(connected_components(other_links)).toDF("group", "merged")
+    regrouped = join_lookup(crowds, merged, ["group"], spread_by="node")
+    groups = stored(regrouped.selectExpr("digest", "key", "coalesce(merged, group) AS group"))
 
     leaders = stored(groups.groupBy("group").agg(*named(leader="min(key)")))
-    led = join_lookup(groups, leaders, ["group"], spread_by="node").select("digest", "leader")
+    led = join_lookup(groups, leaders, ["group"], spread_by="digest").select("digest", "leader")
     by_digest = stored(
         nodes.join(led, "digest", "left").selectExpr("digest", "coalesce(leader, key) AS leader")
     )
@@ -125,75 +118,59 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     """The nodes that share any bucket, with those ``buckets`` and the number of their ``mates``."""
     postings = nodes.selectExpr("node", "explode(bands) AS bucket")
     shared = stored(postings.groupBy("bucket").agg(*named(mates="count(*) - 1")).where("mates > 0"))
-    return stored(
+    return (
         join_lookup(postings, shared, ["bucket"], spread_by="node", how="inner")
         .groupBy("node")
         .agg(*named(buckets="collect_list(bucket)", mates="sum(mates)"))
-        .join(nodes.drop("bands"), "node")
+        .join(nodes, "node")
     )
 
 
-def _full_sets(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
-    wanted = first_per_key(texts, ["key"], "key").join(candidates.select("key", "node"), "key")
+def _with_full_sets(candidates: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     rows = map_texts(
-        packed(wanted.select("node", "text")),
+        packed(first_per_key(texts, ["key"], "key").join(candidates, "key")),
         lambda batch: [shingle_sets(batch, shingle_words)],
-        "elements array<long>",
+        "shingles array<long>",
     )
-    return unpacked(rows, "elements")
+    return unpacked(rows, "shingles").withColumn("n_shingles", F.size("shingles"))
 
 
-def _pairs_with_hubs(candidates: DataFrame, percent: int) -> DataFrame:
-    members = candidates.selectExpr("node", "signature", "mates", "explode(buckets) AS bucket")
-    hubs = stored(
-        members.groupBy("bucket")
-        .agg(*named(hub="max(struct(mates, node, signature))"))
-        .selectExpr("bucket", "hub.node AS other", "hub.signature AS other_signature")
+def _seats_around_hubs(candidates: DataFrame) -> DataFrame:
+    """An arena for each hub, in which it probes the members of all its buckets."""
+    postings = candidates.selectExpr("node", "n_shingles", "mates", "explode(buckets) AS bucket")
+    hubs = stored(postings.groupBy("bucket").agg(*named(arena="max(struct(mates, node)).node")))
+    return (
+        join_lookup(postings, hubs, ["bucket"], spread_by="node", how="inner")
+        .selectExpr("arena", "node", "node AS group", "n_shingles", "node = arena AS is_probe")
+        .distinct()
     )
-    pairs = join_lookup(members, hubs, ["bucket"], spread_by="node", how="inner")
-    likely = pairs.where(f"node != other AND {_may_be_similar(percent)}")
-    return stored(likely.selectExpr("node AS a", "other AS b").distinct())
 
 
-def _pairs_across_groups(grouped: DataFrame, percent: int) -> DataFrame:
-    postings = grouped.selectExpr(
-        "node", "group", "signature", "buckets", "explode(buckets) AS bucket"
+def _crowds(candidates: DataFrame, hub_links: DataFrame) -> DataFrame:
+    """Give each node, as its first ``group``, the best-connected hub it is linked to, or itself."""
+    links, hubs = stored(hub_links), candidates.selectExpr("node AS a", "mates")
+    chosen = (
+        join_lookup(links, hubs, ["a"], spread_by="b", how="inner")
+        .groupBy(*named(node="b"))
+        .agg(*named(hub="max(struct(mates, a)).a"))
+    )
+    return candidates.join(chosen, "node", "left").selectExpr(
+        "node", "digest", "key", "n_shingles", "buckets", "coalesce(hub, node) AS group"
     )
+
+
+def _seats_across_groups(crowds: DataFrame) -> DataFrame:
+    """An arena for each group that is the largest in mixed buckets. The outsiders there probe."""
+    postings = crowds.selectExpr("node", "group", "n_shingles", "explode(buckets) AS bucket")
     mixed = stored(
         postings.groupBy("bucket", "group")
         .agg(*named(members="count(*)"))
         .groupBy("bucket")
-        .agg(*named(groups="count(*)", largest="max_by(group, members)"))
+        .agg(*named(groups="count(*)", arena="max(struct(members, group)).group"))
         .where("groups > 1")
-        .drop("groups")
-    )
-    members = stored(join_lookup(postings, mixed, ["bucket"], spread_by="node", how="inner"))
-    outsiders = members.where("group != largest").selectExpr(
-        "bucket",
-        "node AS other",
-        "group AS other_group",
-        "signature AS other_signature",
-        "buckets AS other_buckets",
     )
-    pairs = join_lookup(
-        members, outsiders, ["bucket"], "node", how="inner", repeats=Repeats(outsiders, "other")
+    return (
+        join_lookup(postings, mixed, ["bucket"], spread_by="node", how="inner")
+        .selectExpr("arena", "node", "group", "n_shingles", "group != arena AS is_probe")
+        .distinct()
     )
-    # A pair is taken one way round, and only from the first bucket that it shares.
-    return stored(
-        pairs.where("group = largest OR group < other_group")
-        .where(_may_be_similar(percent))
-        .where("bucket = array_min(array_intersect(buckets, other_buckets))")
-        .selectExpr("node AS a", "other AS b", "group", "other_group")
-    )
-
-
-def _may_be_similar(percent: int) -> str:
-    estimate = estimated_similarity("signature", "other_signature")
-    return f"{estimate} >= {lowest_estimate(percent / 100)}D"
-
-
-def _regrouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge the groups of ``nodes`` that links ``(a, b)`` between groups connect."""
-    merged = stored(connected_components(links)).toDF("group", "merged")
-    joined = join_lookup(nodes, merged, ["group"], spread_by="node")
-    return stored(joined.withColumn("group", F.coalesce("merged", "group")).drop("merged"))

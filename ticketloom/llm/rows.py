@@ -44,4 +44,6 @@ def identity() -> Column:
 
     It sorts by ``doc_id``, nulls last. Only rows that are equal in id and text share it.
     """
-    return F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)")
+    # Declared as it is read back from storage, so that joining the two needs no further shuffle.
+    stored_type = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
+    return F.expr("struct(doc_id IS NULL, doc_id, xxhash64(text))").cast(stored_type)
