@@ -181,6 +181,8 @@ def _logistic(odds: np.ndarray) -> np.ndarray:
 def _fit(
     ordinary: list[bytes], toxic: list[bytes], toxic_share: float, widths: Sequence[int]
 ) -> ToxicityModel:
+    # Samples hold few very short texts. Empty ones teach the curve that brevity is no offence.
+    ordinary = ordinary + [b""] * (len(ordinary) // 10)
     words = _words(ordinary + toxic)
     numbers = np.arange(len(words.counts))
     is_toxic = numbers >= len(ordinary)
