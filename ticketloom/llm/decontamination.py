@@ -84,12 +84,13 @@ def decontaminate(
     A document without a hit is returned exactly as it came.
     """
     rows = _searched(docs, benchmark, window_words, percent, block_bytes, keep_text=True)
+    # An array of one element names the bytes, so that they are not copied again for each span.
     between_spans = F.expr("""
-        zip_with(
+        transform(array(binary(row.text)), bytes -> zip_with(
             array_prepend(spans.end_byte, 0L),
-            array_append(spans.start_byte, bigint(octet_length(row.text))),
-            (start, end) -> string(substring(binary(row.text), int(start) + 1, int(end - start)))
-        )
+            array_append(spans.start_byte, bigint(length(bytes))),
+            (start, end) -> string(substring(bytes, int(start) + 1, int(end - start)))
+        ))[0]
     """)
     remaining = F.array_join(between_spans, "\n")
     return unpacked(with_text(rows.where("NOT contaminated"), F.expr("n_hit > 0"), remaining))
