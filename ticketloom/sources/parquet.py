@@ -1,5 +1,7 @@
 """Raw tables kept as ``<location>/<table>.parquet``, each a file or a folder of files."""
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -7,6 +9,9 @@ from pyspark.sql.types import StringType, StructType
 from ticketloom.sources.declared import SourceError, as_declared, require_columns
 from ticketloom.sources.schemas import SCHEMAS
 
+# A column in the text of a Parquet schema, such as "  optional int64 ticket_id;".
+_STORED_COLUMN = re.compile(r"^  \w+ (\w+) (\w+)[ ;]", re.MULTILINE)
+
 
 def has_source(spark: SparkSession, location: str, table: str) -> bool:
     """Whether there is a raw table of that name, whatever its columns."""
@@ -25,6 +30,9 @@ def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
 def read_files(spark: SparkSession, table: str, *paths: str) -> DataFrame:
     """Read files of a table. Spark would read a missing column as null, so they are checked."""
     try:
+        declared = spark.read.schema(SCHEMAS[table]).parquet(*paths)
+        if _is_stored_as_declared(declared):
+            return declared
         found = spark.read.parquet(*paths).schema
     except AnalysisException as error:
         raise SourceError(f"no table {table} at {paths[0]}") from error
@@ -59,3 +67,21 @@ def stream_source(spark: SparkSession, inbox: str, table: str, files_per_batch:
 def source_path(location: str, table: str) -> str:
     """Where a table of ``location`` is kept."""
     return f"{location.rstrip('/')}/{table}.parquet"
+
+
+def _is_stored_as_declared(rows: DataFrame) -> bool:
+    """Whether the first file has every column, and has text in exactly the text columns.
+
+    Inferring the schema reads the same footer, but starts a job to do so.
+    """
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not files:
+        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData()
+    kinds = {name: kind for kind, name in _STORED_COLUMN.findall(footer.getSchema().toString())}
+    return all(
+        name in kinds and (kinds[name] == "binary") == (declared == "string")
+        for name, declared in rows.dtypes
+    )
