@@ -69,6 +69,12 @@ def test_variants_of_a_template_are_not_compared_pair_by_pair(spark):
     assert sum(call.args[0].count() for call in confirm.call_args_list) < 3 * 20_000
 
 
+def test_the_rarity_table_is_not_copied_into_every_row(spark):
+    rows = frame(spark, [(1, "a b")], "place int, line string")
+    plan = plan_of(lines._nodes(rows, lines._rarity_table(rows), percent=80))
+    assert "Subquery" in plan and "rarity#" not in plan
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a\nb", 3), (7, "a\nc", 3), (7, "a\nc", 3), (8, "c", 1), (9, None, None)]
     docs = with_clashing_columns(frame(spark, rows, "doc_id long, text string, n_chars long"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import named
+from ticketloom.llm.cells import cell_array, join_few
 from ticketloom.llm.rows import identity, packed, unpacked, with_text
 from ticketloom.llm.similarity import confirmed_pairs
 from ticketloom.llm.steps import stored
@@ -30,7 +31,9 @@ SIMILAR_PERCENT = 80
 # Tokens are counted in this many hashed cells, a byte each, whatever the size of the corpus. Tokens
 # that share a cell seem commoner than they are, which costs time but never a match.
 _CELLS = 2**20
-_CELLS_PER_PAGE = 2**13
+
+# Fewer variants of a line than this are left to the prefix join.
+_CROWD = 8
 
 # The join runs over one share of the tokens after another, which bounds its use of local disks.
 _TOKEN_SHARES = 2
@@ -48,9 +51,11 @@ def remove_repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    lines = docs.select(
-        identity().alias("key"), F.posexplode(F.split(_spaced(), "\n")).alias("number", "line")
-    ).select(F.struct("key", "number").alias("place"), "line")
+    lines = (
+        docs.select(identity().alias("key"), "text")
+        .select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .select(F.struct("key", "number").alias("place"), "line")
+    )
 
     nodes = stored(_nodes(lines, _rarity_table(lines), percent))
     settled = _later_matches(_pairs_with_earliest(nodes, percent), nodes, lines, percent)
@@ -63,49 +68,37 @@ def remove_repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     return _rewritten(docs, staying)
 
 
-def _spaced() -> Column:
-    return F.regexp_replace("text", r"[\x09\x0B-\x0D]", " ")
-
-
 def _words() -> Column:
-    return F.split(F.lower("line"), " ")
+    """The pieces of ``line`` between white space. Splitting at one character needs no pattern."""
+    line = F.lower("line")
+    for space in "\t\v\f\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.split(line, " ")
 
 
-def _rarity_table(lines: DataFrame) -> bytes:
-    """For each cell, a level from 0 to 127 that grows with the logarithm of its tokens' count."""
+def _rarity_table(lines: DataFrame) -> Column:
+    """An array with a level for each cell, which grows with the logarithm of its tokens' count."""
     tokens = lines.select(F.explode(_words()).alias("token"))
     cells = tokens.selectExpr(f"xxhash64(token) & {_CELLS - 1} AS cell")
-    level = "chr(least(int(3 * log2(count(*))), 127))"
-    page = "array_join(sort_array(collect_list(struct(cell, level))).level, '')"
-    pages = (
-        cells.union(lines.sparkSession.range(_CELLS))
-        .groupBy("cell")
-        .agg(*named(level=level))
-        .groupBy(F.expr(f"cell DIV {_CELLS_PER_PAGE}"))
-        .agg(F.expr(page))
-    )
-    return "".join(levels for _, levels in sorted(pages.collect())).encode()
+    return cell_array(cells, _CELLS, "tinyint(least(3 * log2(count(*)), 127))")
 
 
-def _nodes(lines: DataFrame, rarity: bytes, percent: int) -> DataFrame:
+def _nodes(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """One row per distinct set of tokens, with the ``place`` of its earliest line.
 
     A token becomes one integer, its rarity above its hash, so that sorting puts the rarest first.
     """
 
-    def ranked(hashed: Column) -> Column:
-        cell = hashed.bitwiseAND(_CELLS - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(rarity), cell + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
-
     def bitmap(bit: str) -> str:
         return f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))"
 
     hashes = F.transform(F.array_remove(_words(), ""), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.transform(F.array_distinct(hashes), ranked))
-    # A generator hands the tokens on, so that they are not computed again for each use.
-    described = lines.select("place", F.explode(F.array(tokens)).alias("tokens")).selectExpr(
-        "*", f"int(size(tokens) * {100 - percent}L DIV 100) + 1 AS prefix_size"
+    level = f"bigint(rarity[int(hashed & {_CELLS - 1})])"
+    rank = f"shiftleft({level}, 56) | shiftrightunsigned(hashed, 8)"
+    described = (
+        lines.select("place", F.array_distinct(hashes).alias("hashes"), rarity.alias("rarity"))
+        .selectExpr("place", f"sort_array(transform(hashes, hashed -> {rank})) AS tokens")
+        .selectExpr("*", f"int(size(tokens) * {100 - percent}L DIV 100) + 1 AS prefix_size")
     )
     earliest = f"""min(struct(
         place,
@@ -127,17 +120,18 @@ def _nodes(lines: DataFrame, rarity: bytes, percent: int) -> DataFrame:
 
 
 def _pairs_with_earliest(nodes: DataFrame, percent: int) -> DataFrame:
-    """Pair each node with the earliest one of each of its kinds.
+    """Pair each node with the earliest one of each crowded kind that it belongs to.
 
     Variants of one line differ mostly in their rarest tokens, so a kind is a few tokens that follow
     those. This only saves work: whatever it does not settle, the prefix join does.
     """
-    members = nodes.selectExpr("* EXCEPT (prefix, kinds)", "explode(kinds) AS kind")
+    kinds = nodes.selectExpr("* EXCEPT (prefix, kinds)", "explode(kinds) AS kind")
+    crowded = stored(kinds.groupBy("kind").count().where(f"count >= {_CROWD}").select("kind"))
+    members = stored(join_lookup(kinds, crowded, ["kind"], spread_by="node", how="inner"))
     described = ["node", "size", "low_bits", "high_bits"]
-    earliest = stored(
+    earliest = (
         members.groupBy("kind")
-        .agg(*named(first=f"min(struct(place, {', '.join(described)}))", members="count(*)"))
-        .where("members > 1")
+        .agg(*named(first=f"min(struct(place, {', '.join(described)}))"))
         .selectExpr("kind", *(f"first.{name} AS other_{name}" for name in described))
     )
     pairs = join_lookup(members, earliest, ["kind"], spread_by="node", how="inner")
@@ -195,7 +189,7 @@ def _later_matches(pairs: DataFrame, nodes: DataFrame, lines: DataFrame, percent
     paired = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
     places = stored(nodes.select("node", "place").join(paired, "node"))
     elements = F.array_distinct(F.array_remove(_words(), "")).alias("elements")
-    sets = stored(lines.join(places, "place").select("node", "place", elements))
+    sets = stored(join_few(lines, places, "place").select("node", "place", elements))
     similar = confirmed_pairs(pairs, sets, percent)
     return stored(similar.selectExpr("if(place_a > place_b, a, b) AS node").distinct())
 
