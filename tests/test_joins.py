@@ -9,7 +9,7 @@ from tests.comparing import assert_same, plan_of
 from tests.settings import session_settings
 from tests.tables import frame
 from ticketloom.operators import sizes
-from ticketloom.operators.joins import Repeats, join_lookup
+from ticketloom.operators.joins import Repeats, join_candidates, join_lookup
 from ticketloom.sources.parquet import read_source
 
 
@@ -51,6 +51,18 @@ def test_a_key_that_is_hot_only_in_the_lookup_is_spread(spark, as_if_large):
     assert largest_share(joined) < 0.22
 
 
+@pytest.mark.parametrize("hot", [("k1", "k1"), ("k1", None), (None, "k1"), (None, None)])
+def test_candidates_are_the_pairs_of_a_plain_join(spark, as_if_large, hot):
+    left, right = (
+        keyed(spark, size, key, column).selectExpr("nvl2(key, xxhash64(key), NULL) AS key", column)
+        for size, key, column in zip((300, 240), hot, ("id", "value"))
+    )
+    joined = join_candidates(left, right, "key", "id", "value")
+    assert_same(joined, left.join(right, "key").drop("key"))
+    if all(hot):
+        assert largest_share(joined) < 1 / 3
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(sizes, "TINY_BYTES", 0)
     facts, lookup = keyed(spark, 6000, None, "id"), unique(spark)

@@ -108,6 +108,34 @@ def join_rare_lookup(
     return stack([routed.where(f"{key} IS NULL"), looked_up]).drop("_spread")
 
 
+def join_candidates(
+    left: DataFrame, right: DataFrame, key: str, left_spread_by: str, right_spread_by: str
+) -> DataFrame:
+    """An inner join on a 64-bit hash that may be hot on both sides, for pairs yet to be verified.
+
+    The salts are hashed into the key, since Spark sorts a lone integer by radix and several
+    columns by comparison. Rows with different keys may thus meet, as rarely as hashes collide.
+    The result has no ``key``.
+    """
+    if input_bytes(right) <= broadcast_limit(right):
+        return left.join(F.broadcast(right), key).drop(key)
+
+    hot_left, hot_right, salts = _hot_keys(left, [key]), _hot_keys(right, [key]), []
+    if hot_left is not None:
+        left = _spread(left, hot_left, [key], left_spread_by, "_salt")
+        right = _copy(right, hot_left, [key], "_salt").drop("_salts")
+        salts.append("_salt")
+    if hot_right is not None:
+        left = _copy(left, hot_right, [key], "_slice").drop("_salts")
+        right = _spread(right, hot_right, [key], right_spread_by, "_slice")
+        salts.append("_slice")
+    left, right = (
+        side.withColumn(key, F.xxhash64(key, *salts)).drop(*salts)
+        for side in (left.dropna(subset=key), right.dropna(subset=key))
+    )
+    return left.join(right, key).drop(key)
+
+
 def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys that need several salts, with that number as ``_salts``; None if there are none.
 
