@@ -60,6 +60,18 @@ def test_removals_are_the_same_with_salted_joins(spark, docs, as_if_large):
     assert in_order(found) == in_order(by_all_pairs(docs, 75))
 
 
+def test_matches_are_found_across_size_classes(spark):
+    texts = []
+    for smaller in (3, 4, 7, 8, 12, 13, 15, 16, 26, 31, 52, 63, 64, 103, 127):
+        for larger in (smaller * 5 // 4, smaller * 5 // 4 + 1):
+            for sizes in ((smaller, larger), (larger, smaller)):
+                words = [f"w{len(texts)}x{number}" for number in range(larger)]
+                texts += [" ".join(words[:size]) for size in sizes]
+    pairs = list(enumerate(texts))
+    found = remove_repeated_lines(frame(spark, pairs), 80).collect()
+    assert in_order(found) == in_order(by_all_pairs(pairs, 80))
+
+
 def test_variants_of_a_template_are_not_compared_pair_by_pair(spark):
     template = "posted by user{} in the general forum at the start of this week"
     crowd = frame(spark, [(1, "\n".join(map(template.format, range(20_000))))])

@@ -6,9 +6,9 @@ by ``doc_id`` and then by line, shares at least ``percent`` of the union of thei
 1. Tokens are counted over the whole corpus, and each line's are ordered from the rarest on.
 2. Lines with equal tokens become one node, of which only the earliest line can stay.
 3. Crowds of variants of one line are settled by comparing each with the earliest of its kind.
-4. Every unsettled node meets all nodes that share a token of its prefix. Similar sets must share
-   one. The length, positional and bitmap filters run inside that join, and drop only pairs that
-   cannot be similar. The rest are verified on their words.
+4. Every unsettled node meets all nodes of about its size that share a token of its prefix. Similar
+   sets must share one. The length, positional and bitmap filters run inside that join, and drop
+   only pairs that cannot be similar. The rest are verified on their words.
 
 See Xiao et al., "Efficient similarity joins for near duplicate detection" (2008), and Sandes et
 al., "Bitmap filter: speeding up exact set similarity joins with bitwise operations" (2020).
@@ -22,7 +22,7 @@ from ticketloom.llm.cells import cell_array, join_few
 from ticketloom.llm.rows import identity, packed, unpacked, with_text
 from ticketloom.llm.similarity import confirmed_pairs
 from ticketloom.llm.steps import stored
-from ticketloom.operators.joins import Repeats, join_lookup
+from ticketloom.operators.joins import join_candidates, join_lookup
 from ticketloom.operators.rows import stack
 
 # Sets of single words ignore word order, so they need a higher bar than sets of shingles.
@@ -38,7 +38,7 @@ _CROWD = 8
 # The join runs over one share of the tokens after another, which bounds its use of local disks.
 _TOKEN_SHARES = 2
 
-_POSTING = ("node", "doc_order", "size", "position", "low_bits", "high_bits")
+_POSTING = ("node", "size", "position", "low_bits", "high_bits")
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -57,7 +57,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
         .select(F.struct("key", "number").alias("place"), "line")
     )
 
-    nodes = stored(_nodes(lines, _rarity_table(lines), percent))
+    nodes = stored(_nodes(lines, _rarity_table(docs.selectExpr("text AS line")), percent))
     settled = _later_matches(_pairs_with_earliest(nodes, percent), nodes, lines, percent)
     others = _later_matches(_prefix_pairs(nodes, settled, percent), nodes, lines, percent)
     staying = stored(
@@ -71,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
 def _words() -> Column:
     """The pieces of ``line`` between white space. Splitting at one character needs no pattern."""
     line = F.lower("line")
-    for space in "\t\v\f\r":
+    for space in "\t\n\v\f\r":
         line = F.replace(line, F.lit(space), F.lit(" "))
     return F.split(line, " ")
 
@@ -92,11 +92,13 @@ def _nodes(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     def bitmap(bit: str) -> str:
         return f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))"
 
-    hashes = F.transform(F.array_remove(_words(), ""), lambda word: F.xxhash64(word))
-    level = f"bigint(rarity[int(hashed & {_CELLS - 1})])"
+    hashes = F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
+    # No level is null, but only an array that is declared so is sorted without boxing its numbers.
+    level = f"coalesce(bigint(rarity[int(hashed & {_CELLS - 1})]), 0L)"
     rank = f"shiftleft({level}, 56) | shiftrightunsigned(hashed, 8)"
     described = (
-        lines.select("place", F.array_distinct(hashes).alias("hashes"), rarity.alias("rarity"))
+        lines.select("place", hashes.alias("hashes"), rarity.alias("rarity"))
         .selectExpr("place", f"sort_array(transform(hashes, hashed -> {rank})) AS tokens")
         .selectExpr("*", f"int(size(tokens) * {100 - percent}L DIV 100) + 1 AS prefix_size")
     )
@@ -139,45 +141,67 @@ def _pairs_with_earliest(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _prefix_pairs(nodes: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
-    """Every pair that may be similar and whose later node is not ``settled``."""
-    marked = nodes.join(settled.selectExpr("node", "true AS settled"), "node", "left")
-    postings = stored(
-        marked.selectExpr(
+    """Every pair that may be similar and whose later node is not ``settled``.
+
+    Two nodes meet under a token and a ``size_class``: the smaller one's size, rounded down to a
+    power of two. Most pairs that the length filter would drop are thereby never formed.
+    """
+
+    def class_of(size: str) -> str:
+        return f"length(bin({size})) - 1"
+
+    # At the first token that two sets share, enough must be left of both to reach the overlap.
+    def enough_left(rest: str, sizes: str) -> str:
+        return f"{100 + percent}L * ({rest}) >= {percent}L * ({sizes})"
+
+    marked = stored(
+        nodes.join(settled.selectExpr("node", "true AS settled"), "node", "left").selectExpr(
             "* EXCEPT (place, kinds, settled)",
             f"coalesce(bigint(place.key.doc_id), {2**63 - 1}L) AS doc_order",
             "settled IS NOT NULL AS settled",
         )
-    ).selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)")
+    )
+    powers = f"sequence({class_of(f'(size * {percent}L + 99) DIV 100')}, {class_of('size')})"
+    classed = marked.selectExpr("*", f"explode({powers}) AS power").selectExpr(
+        "*", "shiftleft(1L, power) AS size_class"
+    )
 
-    # At the first token that two sets share, enough must be left of both to reach the overlap.
-    def enough_left(rest: str, sizes: str) -> str:
-        return f"{100 + percent}L * ({rest}) >= {percent}L * ({sizes})"
+    def postings(chosen: str, least_partner: str, share: int) -> DataFrame:
+        return (
+            classed.where(chosen)
+            .selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)")
+            .where(f"pmod(token, {_TOKEN_SHARES}) = {share}")
+            .where(enough_left("size - position", f"size + {least_partner}"))
+            .selectExpr("*", "token ^ size_class AS meeting")
+        )
 
     shorter_rest = "least(size - position, other_size - other_position)"
     positional = enough_left(shorter_rest, "size + other_size")
     smaller = "other_size < size OR other_size = size AND other_node < node"
-    once = f"if(other_settled, other_doc_order <= doc_order, {smaller})"
+    once = f"coalesce(settled_order <= doc_order, {smaller})"
 
     def pairs_in(share: int) -> DataFrame:
-        chosen = postings.where(f"pmod(token, {_TOKEN_SHARES}) = {share}")
-        probes = chosen.where("NOT settled").select("token", *_POSTING)
+        probes = postings("NOT settled", "size_class", share)
         # An unsettled node is looked up only as the smaller of a pair, for which less will do.
-        index = chosen.where(f"settled OR {enough_left('size - position', '2 * size')}").selectExpr(
-            "token", *(f"{name} AS other_{name}" for name in (*_POSTING, "settled"))
-        )
-        met = join_lookup(
-            probes, index, ["token"], "node", how="inner", repeats=Repeats(index, "other_node")
+        index = postings("settled OR size < 2 * size_class", "if(settled, size_class, size)", share)
+        others = (f"{name} AS other_{name}" for name in _POSTING)
+        met = join_candidates(
+            probes.select("meeting", "doc_order", *_POSTING),
+            index.selectExpr("meeting", "if(settled, doc_order, NULL) AS settled_order", *others),
+            key="meeting",
+            left_spread_by="node",
+            right_spread_by="other_node",
         )
-        return _distinct_pairs(met.where(f"{positional} AND {_may_be_similar(percent)} AND {once}"))
+        return _distinct_pairs(met.where(f"{_may_be_similar(percent)} AND {positional} AND {once}"))
 
     return stored(stack(map(pairs_in, range(_TOKEN_SHARES))).distinct())
 
 
 def _may_be_similar(percent: int) -> str:
-    """The length and bitmap filters. Each token that only one set has flips one bit at most."""
+    """The bitmap and length filters. Each token that only one set has flips one bit at most."""
     lengths = f"100L * least(size, other_size) >= {percent}L * greatest(size, other_size)"
     flipped = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
-    return f"{lengths} AND {100 + percent}L * ({flipped}) <= {100 - percent}L * (size + other_size)"
+    return f"{100 + percent}L * ({flipped}) <= {100 - percent}L * (size + other_size) AND {lengths}"
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:
@@ -196,15 +220,15 @@ def _later_matches(pairs: DataFrame, nodes: DataFrame, lines: DataFrame, percent
 
 def _rewritten(docs: DataFrame, staying: DataFrame) -> DataFrame:
     lines = F.coalesce(F.split("row.text", "\n"), F.array())
-    wordless = r"filter(numbers, number -> NOT lines[number] RLIKE r'[^\x20\x09-\x0D]')"
+    others = "array_except(numbers, coalesce(staying, array()))"
+    removed = rf"filter({others}, number -> lines[number] RLIKE r'[^\x20\x09-\x0D]')"
     rows = (
         packed(docs, key=identity())
         .join(staying, "key", "left")
         .select("row", "staying", F.explode(F.array(lines)).alias("lines"))
         .selectExpr("*", "transform(lines, (line, number) -> number) AS numbers")
-        .selectExpr("*", f"sort_array(concat(coalesce(staying, array()), {wordless})) AS kept")
-        .selectExpr("*", "size(lines) AS n_lines", "array_except(numbers, kept) AS removed_lines")
+        .selectExpr("*", "size(lines) AS n_lines", f"{removed} AS removed_lines")
     )
-    text = F.array_join(F.expr("transform(kept, number -> lines[number])"), "\n")
-    changed = with_text(rows, F.size("removed_lines") > 0, text)
+    kept = F.expr("transform(array_except(numbers, removed_lines), number -> lines[number])")
+    changed = with_text(rows, F.size("removed_lines") > 0, F.array_join(kept, "\n"))
     return unpacked(changed, "n_lines", "removed_lines")
