@@ -178,7 +178,9 @@ def _prefix_pairs(nodes: DataFrame, settled: DataFrame, percent: int) -> DataFra
     shorter_rest = "least(size - position, other_size - other_position)"
     positional = enough_left(shorter_rest, "size + other_size")
     smaller = "other_size < size OR other_size = size AND other_node < node"
-    once = f"coalesce(settled_order <= doc_order, {smaller})"
+    # A settled node is listed under several classes, but a pair counts only under its own.
+    own_class = "least(size, other_size) < 2 * settled_class"
+    once = f"if(settled_class IS NULL, {smaller}, settled_order <= doc_order AND {own_class})"
 
     def pairs_in(share: int) -> DataFrame:
         probes = postings("NOT settled", "size_class", share)
@@ -187,7 +189,12 @@ def _prefix_pairs(nodes: DataFrame, settled: DataFrame, percent: int) -> DataFra
         others = (f"{name} AS other_{name}" for name in _POSTING)
         met = join_candidates(
             probes.select("meeting", "doc_order", *_POSTING),
-            index.selectExpr("meeting", "if(settled, doc_order, NULL) AS settled_order", *others),
+            index.selectExpr(
+                "meeting",
+                "if(settled, doc_order, NULL) AS settled_order",
+                "if(settled, size_class, NULL) AS settled_class",
+                *others,
+            ),
             key="meeting",
             left_spread_by="node",
             right_spread_by="other_node",
