@@ -69,6 +69,23 @@ def test_estimates_are_unbiased_and_bands_catch_similar_pairs(shared):
     assert (keys == other_keys).mean() == pytest.approx(similarity**width, abs=0.02)
 
 
+@pytest.mark.parametrize(("shared", "union"), [(3, 4), (6, 8)])
+def test_small_sets_at_the_threshold_reach_the_exact_comparison(shared, union):
+    unions = np.random.default_rng(0).integers(-(2**63), 2**63, (3000, union))
+    sides, shape = (unions, unions[:, :shared]), minhash.band_shape(0.75)
+    (keys, ones), (other_keys, others) = (minhash.sketch([*each], *shape) for each in sides)
+    estimates = minhash.estimated_similarity(ones, others)
+
+    assert (keys == other_keys).any(axis=1).all()
+    assert np.count_nonzero(estimates < minhash.lowest_estimate(0.75)) == 0
+
+
+def test_short_texts_are_linked_with_themselves_plus_one_word(spark):
+    texts = [" ".join(f"p{n // 2}w{at}" for at in range(7 + n % 2)) for n in range(600)]
+    found = find_near_duplicates(frame(spark, enumerate(texts))).collect()
+    assert in_order(found) == in_order(by_all_pairs(enumerate(texts)))
+
+
 def test_groups_equal_those_from_all_pairs(spark, docs):
     found = find_near_duplicates(frame(spark, docs)).collect()
     assert in_order(found) == in_order(by_all_pairs(docs))

@@ -1,7 +1,7 @@
 """Shingle sets and their b-bit MinHash sketches.
 
-A signature keeps only the lowest bits of each minimum. Two sets agree on those bits if they have
-the same minimum, or else by chance, and the estimate of their similarity corrects for that chance.
+A signature keeps only the lowest bits of a hash of each minimum. Two sets agree on those bits if
+they have the same minimum, or else by chance, which the estimate of their similarity corrects for.
 See Li and König, "b-bit minwise hashing" (2010).
 """
 
@@ -69,8 +69,11 @@ def sketch(sets: Sequence[np.ndarray], bands: int, width: int) -> tuple[np.ndarr
 
     band_numbers = np.arange(1, bands + 1, dtype=np.uint64)[:, None]
     keys = _combined([band_numbers, *minima[: bands * width].reshape(width, bands, len(sets))])
-    # Every minimum is odd, so the bits that count are the lowest after the first.
-    low_bits = (minima >> 1 & 2**BITS - 1).reshape(_MINIMA_PER_WORD, MINIMA * BITS // 64, len(sets))
+    # The low bits of a product depend only on those of the shingle, so two shingles would agree
+    # in every row or in none. Hashing each minimum with its row makes those chances independent.
+    row_numbers = np.arange(1, MINIMA + 1, dtype=np.uint64)[:, None]
+    hashed = _combined([row_numbers, minima]).view(np.uint64)
+    low_bits = (hashed & 2**BITS - 1).reshape(_MINIMA_PER_WORD, MINIMA * BITS // 64, len(sets))
     shifts = np.arange(0, 64, BITS, dtype=np.uint64)[:, None, None]
     return keys.T, np.bitwise_or.reduce(low_bits << shifts).view(np.int64).T
 
