@@ -1,13 +1,17 @@
 """Toxicity: held-out accuracy, and defined results where there is little or nothing to learn."""
 
 import random
+import re
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, assert_extras_intact, frame, prose, with_clashing_columns
 from ticketloom.llm import jobs
+from ticketloom.llm.compression import cut_windows
 from ticketloom.llm.tables import read_table
 from ticketloom.llm.toxicity import fit_toxicity, remove_toxic, score_toxicity
+from ticketloom.llm.words import SPACES, split_words
 
 LABELS = "doc_id long, toxic int"
 
@@ -29,6 +33,27 @@ def model(spark):
     return fit_toxicity(frame(spark, docs), frame(spark, labels + odd_labels, LABELS))
 
 
+@pytest.mark.parametrize(("width", "phrase_words"), [(1, 1), (2, 2), (5, 4), (8, 4), (8, 5)])
+def test_a_phrase_lies_whole_in_a_window_wherever_it_starts(width, phrase_words):
+    texts = [[b"t%dw%d" % (length, at) for at in range(length)] for length in (*range(27), 0)]
+    windows = cut_windows(split_words([b" ".join(each) for each in texts], SPACES), width)
+    held = [re.findall(rb"\w+", each) for each in windows.distinct.take(windows.ids).to_pylist()]
+
+    def phrases(runs):
+        return {(*run[at : at + phrase_words],) for run in runs for at in range(len(run))}
+
+    assert phrases(texts) <= phrases(held)
+    for number, words in zip(windows.texts, held):
+        assert 0 < len(words) <= width and set(words) <= set(texts[number])
+
+
+def test_a_word_counts_in_every_window_that_holds_it():
+    windows = cut_windows(split_words([b"w " * 14, b"", b"w w"], SPACES), 8)
+    assert windows.first_words.tolist() == [0, 4, 8, 14]
+    assert windows.holding(np.arange(16) == 6).tolist() == [True, True, False, False]
+    assert windows.holding(np.arange(16) == 14).tolist() == [False, False, False, True]
+
+
 def test_new_texts_are_told_apart_whatever_their_case(spark, model):
     chance = random.Random(7)
     docs = frame(spark, [(n, text(chance, 3 * (n % 2)).upper()) for n in range(100)])

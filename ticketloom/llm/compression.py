@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from ticketloom.llm.words import Words, runs_of
+from ticketloom.llm.words import Words, offsets_of, runs_of
 
 DICTIONARY_BYTES = 32 * 1024
 
@@ -23,28 +23,45 @@ _TRAINING_BYTES = 100 * DICTIONARY_BYTES
 
 
 class Windows(NamedTuple):
-    """Texts cut into consecutive windows. Equal windows are kept, and compressed, only once.
+    """Texts cut into windows of words. Equal windows are kept, and compressed, only once.
 
     Attributes:
         distinct: the bytes of the distinct windows.
         ids, texts, first_words: each window's place in ``distinct``, text and first word.
+        sizes: the number of words in each window.
     """
 
     distinct: pa.Array
     ids: np.ndarray
     texts: np.ndarray
     first_words: np.ndarray
+    sizes: np.ndarray
+
+    def holding(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each window holds a word for which ``chosen``, a flag for every word, is set."""
+        before = offsets_of(chosen)
+        return before[self.first_words + self.sizes] > before[self.first_words]
 
 
 def cut_windows(words: Words, width: int) -> Windows:
-    """Cover every text with windows of ``width`` words; its last one may be shorter."""
-    texts, place = runs_of(-(-words.counts // width))
-    firsts = words.bounds[texts] + place * width
+    """Cover every text with windows of ``width`` words; its last one may be shorter.
+
+    Windows of several words overlap by at least half, so a phrase of up to half the width plus one
+    word lies whole in some window, wherever it starts.
+    """
+    stride = max(width // 2, 1)
+    further = -(-np.maximum(words.counts - width, 0) // stride)
+    texts, place = runs_of(np.minimum(words.counts, 1) + further)
+    firsts = words.bounds[texts] + place * stride
+    sizes = np.minimum(words.bounds[texts + 1] - firsts, width)
+    offsets = offsets_of(sizes)
+    members = words.ids[np.repeat(firsts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+
     opening, closing, nothing = (pa.scalar(b, pa.large_binary()) for b in (_OPENING, _CLOSING, b""))
     marked = pc.binary_join_element_wise(opening, words.vocabulary, closing, nothing)
-    lists = pa.LargeListArray.from_arrays(np.append(firsts, len(words.ids)), marked.take(words.ids))
+    lists = pa.LargeListArray.from_arrays(offsets, marked.take(members))
     windows = pc.binary_join(lists, nothing).dictionary_encode()
-    return Windows(windows.dictionary, windows.indices.to_numpy(), texts, firsts)
+    return Windows(windows.dictionary, windows.indices.to_numpy(), texts, firsts, sizes)
 
 
 def train_dictionary(windows: pa.Array) -> bytes:

@@ -249,7 +249,7 @@ def _calibrated(words: Words, lessons: list[_Lesson], width: int) -> tuple[Compa
 
 
 def _comparison(words: Words, windows: Windows, lesson: _Lesson, width: int) -> Comparison:
-    telling = np.logical_or.reduceat(lesson.typical[words.ids], windows.first_words)
+    telling = windows.holding(lesson.typical[words.ids])
     toxic_examples = windows.ids[lesson.toxic[windows.texts] & (telling | ~telling.any())]
     toxic = train_dictionary(windows.distinct.take(toxic_examples))
 
