@@ -4,7 +4,7 @@ import io
 import math
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,9 +48,18 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def joined_rows(spark: SparkSession) -> Iterator[list[int]]:
+def joined_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that afterwards holds the number of rows made by each join run inside the block."""
+    return _counted(spark, "Join", "number of output rows")
+
+
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that afterwards holds the number of rows in each shuffle run inside the block."""
+    return _counted(spark, "Exchange", "shuffle records written")
+
+
+@contextmanager
+def _counted(spark: SparkSession, step: str, metric: str) -> Iterator[list[int]]:
     store, counts = spark._jsparkSession.sharedState().statusStore(), []
 
     def last_execution() -> int:
@@ -61,7 +70,7 @@ def joined_rows(spark: SparkSession) -> Iterator[list[int]]:
     yield counts
     for execution in range(before + 1, last_execution() + 1):
         graph = store.planGraph(execution).makeDotFile(store.executionMetrics(execution))
-        found = re.findall(r"Join[^<]*</b>[^\"]*?number of output rows: ([0-9,]+)", graph)
+        found = re.findall(rf"{step}[^<]*</b>[^\"]*?{metric}: ([0-9,]+)", graph)
         counts += [int(count.replace(",", "")) for count in found]
 
 

@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same, plan_of
+from tests.comparing import assert_same, plan_of, shuffled_rows
 from tests.settings import session_settings
 from tests.tables import frame
 from ticketloom.operators import sizes
-from ticketloom.operators.joins import Repeats, join_candidates, join_lookup
+from ticketloom.operators.joins import Repeats, join_candidates, join_grouped_lookup, join_lookup
 from ticketloom.sources.parquet import read_source
 
 
@@ -37,6 +37,17 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, hot):
     assert largest_share(plain) > 1 / 3 > 0.22 > largest_share(spread)
 
 
+@pytest.mark.parametrize("hot", ["k1", "absent", None])
+def test_a_grouped_lookup_is_shuffled_once_and_its_hot_key_spread(spark, as_if_large, hot):
+    facts = keyed(spark, 6000, hot, "id")
+    lookup = unique(spark).groupBy("key").agg(F.max("value").alias("value"))
+    spread = join_grouped_lookup(facts, lookup, "key", "id")
+    with shuffled_rows(spark) as shuffles:
+        assert largest_share(spread.where("value IS NULL OR value >= 0")) < 0.22
+    assert sum(rows >= 900 for rows in shuffles) == 2
+    assert_same(spread, facts.join(lookup, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_key_may_be_hot_on_both_sides(spark, as_if_large, how):
     facts, lookup = keyed(spark, 90, "k1", "id"), keyed(spark, 20, "k1", "value")

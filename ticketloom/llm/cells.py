@@ -5,32 +5,15 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import named
 from ticketloom.llm.steps import stored
-
-_CELLS_PER_PAGE = 2**14
+from ticketloom.operators.sieves import cell_table
 
 # A filter has this many bits for each key, in at most this many words of 64 bits.
 _BITS_PER_KEY, _MAX_FILTER_WORDS = 32, 2**21
 
 
 def cell_array(rows: DataFrame, cells: int, aggregate: str) -> Column:
-    """An array with the ``aggregate`` of the rows in each ``cell``, from 0 to ``cells - 1``.
-
-    Every cell has one further row, whose other columns are null.
-    """
-
-    def in_order(key: str, value: str) -> str:
-        return f"sort_array(collect_list(struct({key}, {value}))).{value}"
-
-    every_cell = rows.sparkSession.range(cells).toDF("cell")
-    table = (
-        rows.unionByName(every_cell, allowMissingColumns=True)
-        .groupBy("cell")
-        .agg(*named(value=aggregate))
-        .groupBy(*named(page=f"cell DIV {_CELLS_PER_PAGE}"))
-        .agg(*named(cells=in_order("cell", "value")))
-        .agg(*named(cells=f"flatten({in_order('page', 'cells')})"))
-    )
-    return stored(table).scalar()
+    """The array of ``cell_table``, computed once."""
+    return stored(cell_table(rows, cells, aggregate)).scalar()
 
 
 def join_few(many: DataFrame, few: DataFrame, key: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ticketloom.model.labels import LabelReader
 from ticketloom.model.terms import INVESTOR, MANAGER, NAME_MATCH, STAFF, UNRESOLVED
 from ticketloom.operators.joins import Repeats, join_lookup
 from ticketloom.operators.rows import stack
+from ticketloom.operators.sieves import may_exceed, sieved
 from ticketloom.operators.spells import state_spells
 from ticketloom.operators.temporal import DAWN, DUSK, as_of_join, holders_over_time
 from ticketloom.sources.schemas import FEEDS, SCHEMAS
@@ -35,6 +36,14 @@ _FIELDS = list(dict.fromkeys(field for fields in _RELEVANT.values() for field in
 # out a match by name.
 _PLACED_INVESTOR, _MANAGER, _UNPLACED_INVESTOR = range(3)
 
+_HOLDER_IDS = (
+    "if(kind = 'investors', id, NULL) AS investor_id",
+    "if(kind = 'managers', id, NULL) AS rm_id",
+    "entity_id",
+    "partner_id",
+    "relationship_manager_id",
+)
+
 
 def attribute_as_raised(
     tickets: DataFrame,
@@ -48,7 +57,7 @@ def attribute_as_raised(
     row holds until the record's first version. An undated ticket comes after every version.
     """
     periods = _periods(raw)
-    holders = written(holders_over_time(_holdings(periods)))
+    addresses = written(holders_over_time(_address_holdings(periods)))
     entities = periods.where("kind = 'entities'").selectExpr(
         "id AS key", "valid_from AS at", "struct(partner_id, kyc_status) AS state"
     )
@@ -59,24 +68,38 @@ def attribute_as_raised(
     is_staff = in_domains("requester_email", staff_domains)
     is_private = f"by_email.lowest IS NULL AND requester_email IS NOT NULL AND NOT {is_staff}"
     needed = ["ticket_id", "created_at", "requester_email", "requester_name_norm", "partner_label"]
-    addressed = looked_up(written(tickets[needed]), holders, "'@' || requester_email", "by_email")
-    name = f"if({is_private}, '#' || requester_name_norm, NULL)"
-    matched = looked_up(written(addressed), holders, name, "by_name").selectExpr(
+    by_email = looked_up(written(tickets[needed]), addresses, "requester_email", "by_email")
+    # Side by side, the tickets of one sender share their ids when compressed.
+    addressed = written(
+        by_email.selectExpr(
+            "ticket_id",
+            "created_at",
+            "partner_label",
+            "by_email.lowest AS sender",
+            f"{is_staff} AS is_staff",
+            f"if({is_private}, requester_name_norm, NULL) AS name",
+        ).sortWithinPartitions("sender.entity_id")
+    )
+    private = addressed.where("name IS NOT NULL")
+    bearers = sieved(_existing(periods, "investors"), private.select("name"))
+    names = written(holders_over_time(_held(bearers, "name", _UNPLACED_INVESTOR)))
+    by_name = written(looked_up(private, names, "name", "by_name"))
+    matched = stack([by_name, addressed.where("name IS NULL")]).selectExpr(
         "ticket_id",
         "created_at",
         "partner_label",
-        f"""CASE WHEN by_email.lowest.rank = {_PLACED_INVESTOR} THEN '{INVESTOR}'
-                 WHEN by_email.lowest.rank = {_MANAGER} THEN '{MANAGER}'
-                 WHEN {is_staff} THEN '{STAFF}'
+        f"""CASE WHEN sender.rank = {_PLACED_INVESTOR} THEN '{INVESTOR}'
+                 WHEN sender.rank = {_MANAGER} THEN '{MANAGER}'
+                 WHEN is_staff THEN '{STAFF}'
                  WHEN by_name.holders > 0 THEN '{NAME_MATCH}'
                  ELSE '{UNRESOLVED}' END AS requester_type""",
-        f"""CASE WHEN by_email.lowest.rank <= {_MANAGER} THEN by_email.lowest
+        f"""CASE WHEN sender.rank <= {_MANAGER} THEN sender
                  WHEN by_name.holders = 1 THEN by_name.lowest END AS person""",
         "coalesce(by_name.holders > 1, false) AS is_ambiguous_match",
     )
     needs_label = f"requester_type = '{STAFF}' OR is_ambiguous_match"
-    labelled = written(labels.lowest().read(matched, needs_label, spread_by="ticket_id"))
-    return looked_up(labelled, entities, "person.entity_id", "entity").selectExpr(
+    placed = looked_up(matched, entities, "person.entity_id", "entity")
+    return labels.lowest().read(placed, needs_label, spread_by="ticket_id").selectExpr(
         "ticket_id",
         "created_at",
         "requester_type",
@@ -108,29 +131,36 @@ def _periods(raw: Callable[[str], DataFrame]) -> DataFrame:
         )
 
     kinds = {**{table: table for table in _RELEVANT}, "presence": "entities"}
-    spells = state_spells(stack(events(*each) for each in kinds.items()))
-    return written(
-        spells.where("valid_from IS DISTINCT FROM valid_to").selectExpr(
-            "key.*", "state.*", "state IS NOT NULL AS exists", "valid_from", "valid_to"
-        )
-    )
-
-
-def _holdings(periods: DataFrame) -> DataFrame:
-    """Who held each address, keyed with ``@``, and each name, keyed with ``#``, in which period."""
-    people = periods.where("exists").selectExpr(
-        "*",
-        "if(kind = 'investors', id, NULL) AS investor_id",
-        "if(kind = 'managers', id, NULL) AS rm_id",
-    )
-    investors = people.where("kind = 'investors'")
-    present = people.where("kind = 'presence'").selectExpr(
+    versions = stack(events(*each) for each in kinds.items())
+    columns = ["key.*", "state.*", "state IS NOT NULL AS exists", "valid_from", "valid_to"]
+
+    # A record's only version holds for good, so it needs neither sorting nor storing.
+    lasting = versions.selectExpr("*", "at AS valid_from", "NULL::TIMESTAMP_NTZ AS valid_to")
+    has_changed = may_exceed(versions, "key", 1)
+    if has_changed is None:
+        return lasting.selectExpr(*columns)
+    spells = state_spells(versions.where(has_changed)).where("valid_from IS DISTINCT FROM valid_to")
+    unchanged = lasting.where(~has_changed).selectExpr(*columns)
+    return written(spells.selectExpr(*columns)).union(unchanged)
+
+
+def _address_holdings(periods: DataFrame) -> DataFrame:
+    """Who held each address in which period."""
+    investors = _existing(periods, "investors")
+    present = _existing(periods, "presence").selectExpr(
         "id AS entity_id", "valid_from AS present_from", "valid_to AS present_to"
     )
     repeats = Repeats(present, spread_by="present_from")
-    spread_by = "id, valid_from"
     placed = (
-        join_lookup(investors, present, ["entity_id"], spread_by, how="inner", repeats=repeats)
+        join_lookup(
+            investors,
+            present,
+            ["entity_id"],
+            spread_by="id, valid_from",
+            how="inner",
+            profile=investors,
+            repeats=repeats,
+        )
         .selectExpr(
             "* EXCEPT (valid_from, valid_to)",
             "greatest(valid_from, present_from) AS valid_from",
@@ -138,17 +168,21 @@ def _holdings(periods: DataFrame) -> DataFrame:
         )
         .where("valid_to IS NULL OR valid_from < valid_to")
     )
-
-    def held(holders: DataFrame, key: str, rank: int) -> DataFrame:
-        ids = "investor_id, rm_id, entity_id, partner_id, relationship_manager_id"
-        holder = f"struct({rank} AS rank, {ids}) AS holder"
-        return holders.selectExpr(f"{key} AS key", holder, "valid_from", "valid_to")
-
     return stack(
         [
-            held(placed, "'@' || email", _PLACED_INVESTOR),
-            held(people.where("kind = 'managers'"), "'@' || email", _MANAGER),
-            held(investors, "'@' || email", _UNPLACED_INVESTOR),
-            held(investors, "'#' || name", _UNPLACED_INVESTOR),
+            _held(placed, "email", _PLACED_INVESTOR),
+            _held(_existing(periods, "managers"), "email", _MANAGER),
+            _held(investors, "email", _UNPLACED_INVESTOR, ids=()),
         ]
-    ).where("key IS NOT NULL")
+    )
+
+
+def _existing(periods: DataFrame, kind: str) -> DataFrame:
+    return periods.where(f"exists AND kind = '{kind}'")
+
+
+def _held(people: DataFrame, key: str, rank: int, ids: Sequence[str] = _HOLDER_IDS) -> DataFrame:
+    """The periods of ``people`` as holders of their ``key``, for ``holders_over_time``."""
+    holder = f"struct({', '.join([f'{rank} AS rank', *ids])}) AS holder"
+    holdings = people.selectExpr(f"{key} AS key", holder, "valid_from", "valid_to")
+    return holdings.where("key IS NOT NULL")

@@ -1,16 +1,24 @@
-"""What held for a key at a given moment, without pairing its moments with its periods."""
+"""What held for a key at a given moment.
+
+Most keys have a short history, which fits in one row and is searched there. Longer histories take
+several more shuffles, in which a key's moments are never paired with its periods.
+"""
 
 from pyspark.sql import DataFrame
 
 from ticketloom.functions.clock import day_of
 from ticketloom.functions.expressions import named
-from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.joins import join_grouped_lookup, join_lookup
 from ticketloom.operators.rows import stack
+from ticketloom.operators.sieves import may_exceed
 from ticketloom.sources.scratch import written
 
 # Before and after every real time.
 DAWN, DUSK = "TIMESTAMP_NTZ '0001-01-01'", "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
 
+# A history of up to this many changes or periods is held in one row.
+SHORT_HISTORY = 32
+
 _DAYS = "PARTITION BY key ORDER BY day"
 _EARLIER_DAYS = f"{_DAYS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -21,11 +29,43 @@ def as_of_join(
     """Give each fact, as ``name``, the latest state of the expression ``key`` at ``time``.
 
     ``changes`` has at most one ``state`` per ``key`` and ``at``, and none is null. A fact without
-    a key or an earlier change gets null. Questions and changes are sorted together one day at a
-    time, and each day inherits the state in which the earlier ones ended, so no task gets the
-    whole history of a busy key.
+    a key or an earlier change gets null, and the former is not shuffled. Both frames are read
+    several times, so they should be stored.
     """
     keyed = facts.selectExpr("*", f"{key} AS key", f"{time} AS at")
+    asking, parts = keyed.where("key IS NOT NULL"), [keyed.where("key IS NULL")]
+    is_long = may_exceed(changes, "key", SHORT_HISTORY)
+    if is_long is not None:
+        parts.append(_as_of_by_day(asking.where(is_long), changes.where(is_long), name, spread_by))
+        asking, changes = asking.where(~is_long), changes.where(~is_long)
+
+    history = named(_history="sort_array(collect_list(struct(at, state)))")
+    histories = changes.groupBy("key").agg(*history)
+    latest = "try_element_at(filter(_history, each -> each.at <= at), -1).state"
+    met = join_grouped_lookup(asking, histories, "key", spread_by, profile=asking)
+    return stack([*parts, met.selectExpr("*", f"{latest} AS {name}")]).select(*facts.columns, name)
+
+
+def holders_over_time(periods: DataFrame) -> DataFrame:
+    """How many hold each key, and which is the lowest, as ``changes`` for ``as_of_join``.
+
+    A ``holder`` has its ``key`` from ``valid_from`` until just before ``valid_to``, or for good if
+    that is null. The state has the fields ``holders`` and ``lowest``.
+    """
+    periods = written(periods)
+    is_long = may_exceed(periods, "key", SHORT_HISTORY)
+    if is_long is None:
+        return _holders_in_one_row(periods)
+    short, long = periods.where(~is_long), written(periods.where(is_long))
+    return stack([_holders_in_one_row(short), _holders_by_blocks(long)])
+
+
+def _as_of_by_day(keyed: DataFrame, changes: DataFrame, name: str, spread_by: str) -> DataFrame:
+    """``as_of_join`` for histories of any length, and facts that have their ``key`` and ``at``.
+
+    Questions and changes are sorted together one day at a time, and each day inherits the state in
+    which the earlier ones ended, so no task gets the whole history of a busy key.
+    """
     questions = keyed.select("key", "at").dropna().distinct()
     timeline = stack([changes, questions]).selectExpr("*", f"{day_of('at')} AS day")
     inherited = (
@@ -37,20 +77,30 @@ def as_of_join(
     latest = "last(state, true) OVER (PARTITION BY key, day ORDER BY at NULLS FIRST, state IS NULL)"
     answers = stack([timeline, inherited]).selectExpr("*", f"{latest} AS {name}")
     found = answers.where(f"state IS NULL AND {name} IS NOT NULL").select("key", "at", name)
-    return join_lookup(keyed, written(found), ["key", "at"], spread_by).drop("key", "at")
+    return join_lookup(keyed, written(found), ["key", "at"], spread_by, profile=keyed)
 
 
-def holders_over_time(periods: DataFrame) -> DataFrame:
-    """How many hold each key, and which is the lowest, as ``changes`` for ``as_of_join``.
+def _holders_in_one_row(periods: DataFrame) -> DataFrame:
+    """``holders_over_time`` for keys with few periods."""
+    moments = "array_compact(array_union(periods.valid_from, periods.valid_to))"
+    holds = "each.valid_from <= at AND (each.valid_to IS NULL OR at < each.valid_to)"
+    state = "struct(bigint(size(held)) AS holders, array_min(held) AS lowest)"
+    return (
+        periods.groupBy("key")
+        .agg(*named(periods="collect_list(struct(holder, valid_from, valid_to))"))
+        .selectExpr("*", f"explode({moments}) AS at")
+        .selectExpr("key", "at", f"filter(periods, each -> {holds}).holder AS held")
+        .selectExpr("key", "at", f"{state} AS state")
+    )
 
-    A ``holder`` has its ``key`` from ``valid_from`` until just before ``valid_to``, or for good if
-    that is null. The state has the fields ``holders`` and ``lowest``.
+
+def _holders_by_blocks(periods: DataFrame) -> DataFrame:
+    """``holders_over_time`` for keys with any number of stored periods.
 
     A key's moments of change are numbered. Each period is cut into aligned blocks of 1, 2, 4...
     moments, at most two of a size, and each moment looks up its one block of each size. A key with
     ``n`` periods thus costs ``n log n`` rows, not ``n`` squared.
     """
-    periods = written(periods)
     moments = written(_numbered_moments(periods))
     spans = periods
     for end in ("from", "to"):
