@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import small_desk
-from tests.comparing import plan_of
+from tests.comparing import plan_of, shuffled_rows
 from tests.tables import at, write_tables
 from ticketloom.model.snapshot import Snapshot
+from ticketloom.plans.investor_refresh import RefreshedInvestorMart
+from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.warehouse import Warehouse
 
 CROWD = 3000
@@ -61,3 +63,24 @@ def test_stored_tables_compress_random_ids(spark, tmp_path):
     (file,) = Path(*warehouse.folders("ids")).glob("*.parquet")
     column = pq.read_metadata(file).row_group(0).column(0)
     assert column.total_compressed_size < 0.6 * column.total_uncompressed_size
+
+
+def test_a_few_changes_leave_the_settled_rows_where_they_are(spark, as_if_large):
+    table = KeyedTable(Warehouse(spark), "numbers", ["id"])
+    table.start(spark.range(CROWD).selectExpr("id", "'old' AS value"))
+    table.merge(spark.range(2).selectExpr("id", "'new' AS value"))
+    with shuffled_rows(spark) as shuffles:
+        assert len(table.read().collect()) == CROWD
+        assert sorted(table.read(only=spark.range(1, 3)).collect()) == [(1, "new"), (2, "old")]
+    assert whole_moves(shuffles) == 0
+
+
+def test_a_small_refresh_does_not_move_all_investors(spark, quiet_source, request):
+    mart = RefreshedInvestorMart(Warehouse(spark), quiet_source)
+    mart.build()
+    mart.copies["tickets"].catch_up(quiet_source)
+    request.getfixturevalue("as_if_large")
+    with shuffled_rows(spark) as shuffles:
+        busy = mart.refresh().where("total_tickets > 0").select("investor_id", "total_tickets")
+        assert sorted(busy.collect()) == [("I2", 1), ("I3", 1)]
+    assert whole_moves(shuffles) == 0
