@@ -84,3 +84,10 @@ def test_a_small_refresh_does_not_move_all_investors(spark, quiet_source, reques
         busy = mart.refresh().where("total_tickets > 0").select("investor_id", "total_tickets")
         assert sorted(busy.collect()) == [("I2", 1), ("I3", 1)]
     assert whole_moves(shuffles) == 0
+
+
+def test_choosing_the_best_match_moves_no_address_again(spark, quiet_source, as_if_large):
+    plan = plan_of(Snapshot.read(spark, quiet_source).attributed)
+    moved = re.findall(r"\) Exchange\nInput (.+)", plan)
+    lookups = [columns for columns in moved if "ticket_id" not in columns]
+    assert lookups and not any("registered_as" in columns for columns in lookups)
