@@ -10,6 +10,7 @@ import pytest
 from tests import small_desk
 from tests.comparing import plan_of, shuffled_rows
 from tests.tables import at, write_tables
+from ticketloom.learning.jobs import learn_requester_linkage
 from ticketloom.model.snapshot import Snapshot
 from ticketloom.plans.investor_refresh import RefreshedInvestorMart
 from ticketloom.sources.keyed_table import KeyedTable
@@ -91,3 +92,10 @@ def test_choosing_the_best_match_moves_no_address_again(spark, quiet_source, as_
     moved = re.findall(r"\) Exchange\nInput (.+)", plan)
     lookups = [columns for columns in moved if "ticket_id" not in columns]
     assert lookups and not any("registered_as" in columns for columns in lookups)
+
+
+def test_linkage_does_not_move_every_clue_of_every_investor(spark, quiet_source):
+    with shuffled_rows(spark) as shuffles:
+        (link,) = learn_requester_linkage(spark, quiet_source).collect()
+    assert link.investor_id == "I4"
+    assert max(shuffles) <= 5 * CROWD

@@ -21,6 +21,7 @@ from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketloom.functions.clock import month_of
 from ticketloom.functions.expressions import first_that_applies, named
@@ -30,6 +31,7 @@ from ticketloom.model.labels import with_canonical_name
 from ticketloom.model.terms import INVESTOR, MANAGER, NAME_MATCH, STAFF
 from ticketloom.operators.joins import Repeats, join_lookup
 from ticketloom.operators.rows import first_per_key, stack
+from ticketloom.operators.sieves import may_exceed, may_match, sieved
 from ticketloom.sources.scratch import written
 
 # For each part, its levels of agreement from the closest on, with what must be equal.
@@ -95,6 +97,7 @@ def learn_requester_linkage(
     clues = written(_weighted_clues(open_tickets, shares))
     question = ["key", "label", "month"]
     groups, rates = _candidate_groups(people, clues), _rates(known, people)
+    clues = sieved(clues, groups.select("key"))
     answers = written(_weigh(clues.select(*question).distinct(), groups, people, rates))
     fits = join_lookup(clues, answers, question, spread_by="ticket_id", how="inner")
     weighed = written(_best_candidates(fits, people))
@@ -133,7 +136,10 @@ def _tickets(attributed: DataFrame, rules: DataFrame) -> DataFrame:
 def _people(
     investors: DataFrame, entities: DataFrame, partners: DataFrame, known: DataFrame
 ) -> DataFrame:
-    """Each investor with their partner's name, month of registration and prior ``weight``."""
+    """Each investor with their partner's name, month of registration and prior ``weight``.
+
+    The number ``person`` sorts as ``investor_id`` does, and is far smaller to move.
+    """
     placed = with_entity(investors, join_lookup(entities, partners, ["partner_id"], "entity_id"))
     activity = known.groupBy("investor_id").agg(*named(tickets="sum(tickets)"))
     people = placed.join(activity, "investor_id", "left").selectExpr(
@@ -144,7 +150,8 @@ def _people(
         f"string({month_of('created_at')}) AS joined",
         "coalesce(tickets, 0) + 1 AS weight",
     )
-    return written(_with_parts(people))
+    in_order = people.orderBy("investor_id")
+    return written(_with_parts(in_order.selectExpr("*", "monotonically_increasing_id() AS person")))
 
 
 def _with_parts(senders: DataFrame) -> DataFrame:
@@ -190,8 +197,9 @@ def _agreement_shares(tickets: DataFrame, people: DataFrame) -> tuple[dict, int]
         no_example = f"requester_type != '{teacher}' OR concat(typed.{part}, parts.{part}) IS NULL"
         agreements = [(level, f"typed.{level} = parts.{level}") for level in levels]
         closest[part] = first_that_applies([("", no_example), *agreements])
+    linked = sieved(people, typed.select("investor_id"))
     patterns = (
-        join_lookup(typed, people, ["investor_id"], spread_by="typed", how="inner")
+        join_lookup(typed, linked, ["investor_id"], spread_by="typed", how="inner")
         .groupBy("requester_type", *named(**closest))
         .agg(*named(tickets="sum(tickets)"))
         .collect()
@@ -231,18 +239,18 @@ def _weighted_clues(tickets: DataFrame, shares: dict) -> DataFrame:
 
 
 def _candidate_groups(people: DataFrame, clues: DataFrame) -> DataFrame:
-    """The investors who fit some ticket's clue, by partner and month of registration."""
+    """The investors who may fit some ticket's clue, by partner and month of registration."""
     offered = people.selectExpr("* EXCEPT (parts)", f"explode({_keys()}) AS key")
-    wanted = clues.select("key").distinct()
     return written(
-        join_lookup(offered, wanted, ["key"], spread_by="investor_id", how="inner")
+        offered.where("key IS NOT NULL")
+        .where(may_match(offered, clues.select("key")))
         .groupBy("key", "partner_name", "joined")
         .agg(
             *named(
                 members="count(*)",
                 weight="sum(weight)",
                 top_weight="max(weight)",
-                top_id="min_by(investor_id, struct(-weight, investor_id))",
+                top_id="min_by(person, struct(-weight, person))",
             )
         )
     )
@@ -258,7 +266,7 @@ def _rates(known: DataFrame, people: DataFrame) -> _Rates:
         whole = f"if({comparable} AND ({test}) IS NOT NULL, tickets, 0)"
         return share(f"if({comparable} AND {test}, tickets, 0)", whole)
 
-    true_pairs = known.join(people, "investor_id").agg(
+    true_pairs = known.join(sieved(people, known.select("investor_id")), "investor_id").agg(
         *named(
             label_agrees=agreement("label = partner_name", "label != ''"),
             registered=agreement("joined <= month", "month != ''"),
@@ -302,7 +310,7 @@ def _weigh(questions: DataFrame, groups: DataFrame, people: DataFrame, rates: _R
             *named(
                 candidates="sum(members)",
                 mass="sum(weight * factor)",
-                investor_id="min_by(top_id, struct(-top_weight * factor, top_id))",
+                person="min_by(top_id, struct(-top_weight * factor, top_id))",
                 own_mass="max(top_weight * factor)",
             )
         )
@@ -324,13 +332,14 @@ def _best_candidates(fits: DataFrame, people: DataFrame) -> DataFrame:
             *named(
                 evidence="sum(worth * mass)",
                 clues="sort_array(collect_list(struct(worth, clue, candidates, key)))",
-                nominees="collect_set(struct(investor_id, own_mass))",
+                nominees="collect_set(struct(person, own_mass))",
             )
         )
         .selectExpr("ticket_id", "evidence", "clues", "inline(nominees)")
     )
+    nominated = sieved(people.where("investor_id IS NOT NULL"), nominees.select("person"))
     scored = (
-        join_lookup(nominees, people, ["investor_id"], spread_by="ticket_id", how="inner")
+        join_lookup(nominees, nominated, ["person"], spread_by="ticket_id", how="inner")
         .selectExpr("*", f"explode(array({_keys()})) AS keys")
         .selectExpr("*", f"{credited} AS credited")
         .selectExpr(
@@ -352,11 +361,20 @@ def _discounts(people: DataFrame) -> str:
     the absolute discount of Ney, Essen and Kneser (1994), from the keys held once and twice.
     """
     once, twice = "(count_if(holders = 1) + 1)", "(count_if(holders = 2) + 1)"
+
+    # Whoever has an address or a mailbox to themselves is the only holder of each key made with it.
+    is_sole = {None: F.lit(False)}
+    for level in _LEVELS["address"]:
+        is_shared = may_exceed(people, f"parts.{level}", 1)
+        is_sole[level] = F.lit(True) if is_shared is None else ~is_shared
+    keys = (
+        people.withColumn("is_sole", F.array(*(is_sole[address] for *_, address in CLUES)))
+        .selectExpr("is_sole", f"posexplode({_keys()}) AS (clue, key)")
+        .where("key IS NOT NULL")
+    )
+    counted = keys.where("NOT is_sole[clue]").groupBy("clue", "key").agg(*named(holders="count(*)"))
     found = dict(
-        people.selectExpr(f"posexplode({_keys()}) AS (clue, key)")
-        .dropna()
-        .groupBy("clue", "key")
-        .agg(*named(holders="count(*)"))
+        stack([counted, keys.where("is_sole[clue]").selectExpr("clue", "1L AS holders")])
         .groupBy("clue")
         .agg(*named(discount=f"{once} / ({once} + 2 * {twice})"))
         .collect()
