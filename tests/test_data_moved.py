@@ -1,6 +1,7 @@
 """How much the jobs shuffle and write once their tables are too large to broadcast."""
 
 import re
+import shutil
 from itertools import product
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from ticketloom.model.snapshot import Snapshot
 from ticketloom.plans.investor_refresh import RefreshedInvestorMart
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.warehouse import Warehouse
+from ticketloom.streaming.jobs import stream_resolve_requesters
 
 CROWD = 3000
 
@@ -99,3 +101,13 @@ def test_linkage_does_not_move_every_clue_of_every_investor(spark, quiet_source)
         (link,) = learn_requester_linkage(spark, quiet_source).collect()
     assert link.investor_id == "I4"
     assert max(shuffles) <= 5 * CROWD
+
+
+def test_a_batch_moves_only_the_people_whom_it_names(spark, quiet_source, tmp_path, as_if_large):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(Path(quiet_source, "tickets.parquet"), inbox)
+    with shuffled_rows(spark) as shuffles:
+        stored = stream_resolve_requesters(spark, quiet_source, str(inbox), f"{tmp_path}/tables")
+    assert [row.investor_id for row in sorted(stored.collect())] == ["I1", "I2", None]
+    assert whole_moves(shuffles) == 1

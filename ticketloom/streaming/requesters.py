@@ -1,18 +1,15 @@
 """Resolving tickets as they arrive.
 
 Each batch goes through the same code as a snapshot, hot keys and all. The directory is worked out
-once when the stream starts, so a restart picks up changes to it.
+once when the stream starts, so a restart picks up changes to it. A batch shuffles only about as
+much of it as its own senders need.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from ticketloom.model import monthly
 from ticketloom.model.directory import Directory
 from ticketloom.model.requesters import attribute, counted_matches
-from ticketloom.plans.together import for_each
-from ticketloom.sources.scratch import written
 from ticketloom.sources.warehouse import Note, Warehouse
 from ticketloom.streaming.batches import TableStream
 
@@ -24,9 +21,10 @@ def append_attributed(
     tickets: DataFrame, directory: Directory, warehouse: Warehouse
 ) -> TableStream:
     """Append each staged ticket of a stream to ``ATTRIBUTED``, with its most trusted match."""
-    best = _prepared(directory.best_matches())
+    stored = directory.stored()
 
     def apply(batch: DataFrame, note: Note) -> None:
+        best = stored.narrowed_to(batch).best_matches()
         warehouse.append(ATTRIBUTED, attribute(batch, best).drop("copies"), note)
         warehouse.gather_if_due(ATTRIBUTED)
 
@@ -37,19 +35,13 @@ def maintain_monthly_load(
     tickets: DataFrame, directory: Directory, warehouse: Warehouse
 ) -> TableStream:
     """Add each staged ticket of a stream to its month and partner in ``LOAD_SUMS``."""
-    per_partner = _prepared(directory.per_partner())
+    per_partner = directory.per_partner().stored()
 
     def apply(batch: DataFrame, note: Note) -> None:
-        sums = monthly.load_sums(counted_matches(batch, per_partner))
+        sums = monthly.load_sums(counted_matches(batch, per_partner.narrowed_to(batch)))
         if warehouse.latest(LOAD_SUMS):
             sums = monthly.add_load_sums(sums, warehouse.read(LOAD_SUMS))
         warehouse.replace(LOAD_SUMS, sums, note)
 
     needed = tickets.drop("requester_name", "subject", "status", "tags")
     return TableStream(needed, warehouse, LOAD_SUMS, apply)
-
-
-def _prepared(directory: Directory) -> Directory:
-    lookups = (directory.emails, directory.names)
-    emails, names = for_each(directory.emails.sparkSession, written, lookups)
-    return replace(directory, emails=emails, names=names)
