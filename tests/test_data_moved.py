@@ -13,8 +13,10 @@ from tests.comparing import plan_of, shuffled_rows
 from tests.tables import at, write_tables
 from ticketloom.learning.jobs import learn_requester_linkage
 from ticketloom.model.snapshot import Snapshot
+from ticketloom.model.tags import with_requester_details
 from ticketloom.plans.investor_refresh import RefreshedInvestorMart
 from ticketloom.sources.keyed_table import KeyedTable
+from ticketloom.sources.scratch import written
 from ticketloom.sources.warehouse import Warehouse
 from ticketloom.streaming.jobs import stream_resolve_requesters
 
@@ -111,3 +113,14 @@ def test_a_batch_moves_only_the_people_whom_it_names(spark, quiet_source, tmp_pa
         stored = stream_resolve_requesters(spark, quiet_source, str(inbox), f"{tmp_path}/tables")
     assert [row.investor_id for row in sorted(stored.collect())] == ["I1", "I2", None]
     assert whole_moves(shuffles) == 1
+
+
+def test_tickets_of_nobody_do_not_move_for_their_details(spark, small_source, request):
+    snapshot = Snapshot.read(spark, small_source)
+    ticket = snapshot.resolved.where("investor_id IS NULL AND rm_id IS NULL").limit(1)
+    tickets = written(ticket.crossJoin(spark.range(CROWD)))
+    request.getfixturevalue("as_if_large")
+    with shuffled_rows(spark) as shuffles:
+        described = with_requester_details(tickets, snapshot.investors, snapshot.managers).collect()
+    assert len(described) == CROWD
+    assert whole_moves(shuffles) == 0
