@@ -124,3 +124,9 @@ def test_tickets_of_nobody_do_not_move_for_their_details(spark, small_source, re
         described = with_requester_details(tickets, snapshot.investors, snapshot.managers).collect()
     assert len(described) == CROWD
     assert whole_moves(shuffles) == 0
+
+
+def test_a_ticket_moves_with_one_spelling_of_its_name(spark, small_source, as_if_large):
+    plan = plan_of(Snapshot.read(spark, small_source).resolved)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*ticket_id.*)", plan)
+    assert moved and not any("requester_name_norm" in columns for columns in moved)
