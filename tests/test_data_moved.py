@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from datetime import datetime, timedelta
 from itertools import product
 from pathlib import Path
 
@@ -13,7 +14,9 @@ from tests.comparing import plan_of, shuffled_rows
 from tests.tables import at, write_tables
 from ticketloom.learning.jobs import learn_requester_linkage
 from ticketloom.model.snapshot import Snapshot
+from ticketloom.model.tables import RESOLVED, TICKETS
 from ticketloom.model.tags import with_requester_details
+from ticketloom.plans.ingest import profile_times
 from ticketloom.plans.investor_refresh import RefreshedInvestorMart
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.scratch import written
@@ -130,3 +133,31 @@ def test_a_ticket_moves_with_one_spelling_of_its_name(spark, small_source, as_if
     plan = plan_of(Snapshot.read(spark, small_source).resolved)
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*ticket_id.*)", plan)
     assert moved and not any("requester_name_norm" in columns for columns in moved)
+
+
+def test_the_tickets_of_a_sender_are_stored_side_by_side(spark, small_source, tmp_path):
+    snapshot, warehouse = Snapshot.read(spark, small_source), Warehouse(spark, str(tmp_path))
+    for table in (TICKETS, RESOLVED):
+        assert not snapshot.store(table, warehouse).isEmpty()
+        for file in Path(*warehouse.folders(table.name)).glob("*.parquet"):
+            senders = pq.read_table(file)["requester_email"].drop_null().to_pylist()
+            assert senders == sorted(senders)
+
+
+def test_distinct_times_are_exact_without_moving_a_row_for_each(spark):
+    epoch, clock_change = datetime(1970, 1, 1), datetime(2025, 3, 30)
+    times = [clock_change + timedelta(seconds=4 * step) for step in range(CROWD)]
+    near = (-32768, -1, -0.5, -1e-6, 0, 1e-6, 0.5, 1, 32767, 32768)
+    times += [*(epoch + timedelta(seconds=each) for each in near), datetime.min, datetime.max]
+    texts = [(None, None), *((str(time), None) for time in times * 2)]
+    rows = spark.createDataFrame(texts, "at string, never timestamp_ntz").selectExpr(
+        "CAST(at AS TIMESTAMP_NTZ) AS at", "CAST(at AS DATE) AS day", "never"
+    )
+    with shuffled_rows(spark) as shuffles:
+        found = profile_times({"log": rows}).drop("earliest", "latest").collect()
+    assert sorted(found) == [
+        ("log", "at", len(texts), 1, len(times)),
+        ("log", "day", len(texts), 1, len({time.date() for time in times})),
+        ("log", "never", len(texts), len(texts), 0),
+    ]
+    assert max(shuffles) < CROWD / 10

@@ -13,6 +13,9 @@ from ticketloom.sources.csv_records import accepted_records, records_of, rejecte
 from ticketloom.sources.schemas import TIME_TYPES
 from ticketloom.sources.warehouse import Warehouse
 
+# Whole seconds are gathered in spans of 2 ** _SPAN_BITS, within which a second takes two bytes.
+_SPAN_BITS = 15
+
 
 def load_csv_tables(
     location: str, tables: Sequence[str], warehouse: Warehouse
@@ -83,23 +86,50 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_times(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows, nulls, exact distinct values and range of every time or date column."""
+    """The rows, nulls, exact distinct values and range of every time or date column.
+
+    Values on a whole second are counted apart from the others, so that they need not be shuffled
+    one to a row.
+    """
 
     def measures(_: int, field: StructField) -> str:
         time = f"CAST({field.name} AS TIMESTAMP_NTZ)"
+        fractional = f"count(DISTINCT if({_is_whole_second(field.name)}, NULL, {field.name}))"
         extremes = f"min({time}) AS earliest, max({time}) AS latest"
-        return f"{_counts(field)}, count(DISTINCT {field.name}) AS distinct_values, {extremes}"
+        return f"{_counts(field)}, {fractional} AS distinct_values, {extremes}"
+
+    parts = []
+    for table, rows in tables.items():
+        if times := [each.name for each in rows.schema if each.dataType in TIME_TYPES]:
+            parts.append(_per_column(table, rows[times], measures))
+            parts += [_distinct_whole_seconds(table, rows, column) for column in times]
+    sums = {name: f"sum({name})" for name in ("row_count", "null_count", "distinct_values")}
+    totals = named(**sums, earliest="min(earliest)", latest="max(latest)")
+    return stack(parts).groupBy("table_name", "column_name").agg(*totals)
 
-    def times(rows: DataFrame) -> list[str]:
-        return [each.name for each in rows.schema if each.dataType in TIME_TYPES]
 
-    return stack(
-        _per_column(table, rows[times(rows)], measures)
-        for table, rows in tables.items()
-        if times(rows)
+def _distinct_whole_seconds(table: str, rows: DataFrame, column: str) -> DataFrame:
+    """One row with the column's ``distinct_values`` among those without a fraction of a second."""
+    return (
+        rows.where(_is_whole_second(column))
+        .selectExpr(f"bigint({_since_epoch(column)}) AS second")
+        .groupBy(*named(span=f"shiftright(second, {_SPAN_BITS})"))
+        .agg(*named(seconds=f"size(collect_set(smallint(second & {2**_SPAN_BITS - 1})))"))
+        .agg(
+            *named(table_name=f"'{table}'", column_name=f"'{column}'"),
+            *named(distinct_values="sum(seconds)"),
+        )
     )
 
 
+def _since_epoch(column: str) -> str:
+    return f"(CAST({column} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
+def _is_whole_second(column: str) -> str:
+    return f"{_since_epoch(column)} = CAST(bigint({_since_epoch(column)}) AS INTERVAL SECOND)"
+
+
 def _counts(field: StructField) -> str:
     return f"count(*) AS row_count, count_if({field.name} IS NULL) AS null_count"
 
