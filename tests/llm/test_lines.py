@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from tests.comparing import plan_of
+from tests.comparing import plan_of, shuffled_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_extras_intact,
@@ -87,6 +87,26 @@ def test_the_rarity_table_is_not_copied_into_every_row(spark):
     assert "Subquery" in plan and "rarity#" not in plan
 
 
+def test_token_counts_are_not_shuffled_cell_by_cell(spark):
+    rows = frame(spark, [(1, "a A\ta b"), (2, "a")], "place int, line string")
+    with shuffled_rows(spark) as shuffles:
+        rarity = lines._rarity_table(rows)
+    (levels,) = spark.range(1).select(rarity).first()
+    assert len(levels) == lines._CELLS and sorted(filter(None, levels)) == [3, 6]
+    assert max(shuffles) < lines._CELLS / 4
+
+
+def test_long_documents_and_long_lines_leave_the_session_as_it_was(spark):
+    sizes = [*range(90, 105), *range(1, 56)]
+    own = [" ".join(f"w{size}x{number}" for number in range(size)) for size in sizes]
+    pairs = [(1, "\n".join(own[::3])), (2, "\n".join(f"{line}\vend" for line in own * 2))]
+    settings, cached = spark.conf.getAll, spark._jsc.getPersistentRDDs().size()
+    found = remove_repeated_lines(frame(spark, pairs)).collect()
+    assert in_order(found) == in_order(by_all_pairs(pairs, lines.SIMILAR_PERCENT))
+    assert spark.conf.getAll == settings
+    assert spark._jsc.getPersistentRDDs().size() <= cached
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a\nb", 3), (7, "a\nc", 3), (7, "a\nc", 3), (8, "c", 1), (9, None, None)]
     docs = with_clashing_columns(frame(spark, rows, "doc_id long, text string, n_chars long"))

@@ -5,18 +5,26 @@ from pyspark.sql import DataFrame
 from ticketloom.operators.joins import join_lookup
 
 
-def confirmed_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed_pairs(
+    pairs: DataFrame, sets: DataFrame, percent: int, as_array: str | None = None
+) -> DataFrame:
     """The ``pairs`` whose sets share at least ``percent`` of their union.
 
     Args:
         pairs: stored rows with the nodes ``a`` and ``b``. A node may be in very many of them.
         sets: each ``node`` with its distinct ``elements``. Any further column is handed on for
             both nodes, with ``_a`` or ``_b`` after its name.
+        as_array: for packed elements, what makes an array of them, with ``{}`` in their place.
     """
     loaded = pairs
     for end in ("a", "b"):
         of_end = sets.toDF(*(end if name == "node" else f"{name}_{end}" for name in sets.columns))
         loaded = join_lookup(loaded, of_end, [end], spread_by="a, b", how="inner", profile=pairs)
+    if as_array:
+        # No filter is pushed through a generator, so each set is unpacked once.
+        arrays = (f"{as_array.format(name)} AS {name}" for name in ("elements_a", "elements_b"))
+        unpacking = f"inline(array(struct({', '.join(arrays)})))"
+        loaded = loaded.selectExpr("* EXCEPT (elements_a, elements_b)", unpacking)
     # The union is the two sizes less the intersection, which is thereby computed only once.
     shared = "size(array_intersect(elements_a, elements_b))"
     sizes = "size(elements_a) + size(elements_b)"
