@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
+from tests.settings import session_settings
 from ticketloom.llm import jobs, lines
 from ticketloom.llm.lines import remove_repeated_lines
 from ticketloom.llm.tables import read_table
@@ -81,6 +82,39 @@ def test_variants_of_a_template_are_not_compared_pair_by_pair(spark):
     assert sum(call.args[0].count() for call in confirm.call_args_list) < 3 * 20_000
 
 
+def pairs_compared(spark, texts):
+    """How many pairs it takes to get the right result for the texts."""
+    rows = list(enumerate(texts))
+    confirm = mock.Mock(wraps=lines.confirmed_pairs)
+    with mock.patch.object(lines, "confirmed_pairs", confirm):
+        found = remove_repeated_lines(frame(spark, rows)).collect()
+    assert in_order(found) == in_order(by_all_pairs(rows, lines.SIMILAR_PERCENT))
+    return sum(call.args[0].count() for call in confirm.call_args_list)
+
+
+def test_an_earlier_lookalike_does_not_make_a_crowd_compare_pair_by_pair(spark):
+    # The lookalike differs from the variants only in its rarest word and in its commonest ones.
+    lookalike = "stranger a b c d e f g h p q r"
+    variants = [f"own{number} a b c d e f g h x y z" for number in range(500)]
+    assert pairs_compared(spark, [lookalike, *variants, "p q r x y z " * 2000]) < 3 * 500
+
+
+def test_variants_with_common_words_of_their_own_are_not_compared_with_their_whole_crowd(spark):
+    template = " ".join(f"w{word}" for word in range(60))
+    own = ("".join(f" v{number}x{word}" for word in range(7)) for number in range(400))
+    assert pairs_compared(spark, [template + words * 400 for words in own]) < 8 * 400
+
+
+def test_each_prefix_token_is_shuffled_once(spark):
+    texts = [(line, " ".join(f"w{line}x{word}" for word in range(100))) for line in range(2000)]
+    place = "struct(struct(doc_id) AS key, 0 AS number) AS place"
+    nodes = lines._stored_nodes(frame(spark, texts).selectExpr(place, "text AS line"), percent=80)
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, shuffled_rows(spark) as shuffles:
+        assert lines._prefix_pairs(nodes, frame(spark, [], "node long"), percent=80).isEmpty()
+    assert sum(shuffles) < 1.25 * 2000 * 21
+
+
 def test_the_rarity_table_is_not_copied_into_every_row(spark):
     rows = frame(spark, [(1, "a b")], "place int, line string")
     plan = plan_of(lines._nodes(rows, lines._rarity_table(rows), percent=80))
