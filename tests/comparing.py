@@ -58,6 +58,11 @@ def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     return _counted(spark, "Exchange", "shuffle records written")
 
 
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that afterwards holds the number of rows read by each file scan inside the block."""
+    return _counted(spark, "Scan parquet", "number of output rows")
+
+
 @contextmanager
 def _counted(spark: SparkSession, step: str, metric: str) -> Iterator[list[int]]:
     store, counts = spark._jsparkSession.sharedState().statusStore(), []

@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from tests.comparing import plan_of, shuffled_rows
+from tests.comparing import plan_of, scanned_rows, shuffled_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_extras_intact,
@@ -115,6 +115,35 @@ def test_each_prefix_token_is_shuffled_once(spark):
     assert sum(shuffles) < 1.25 * 2000 * 21
 
 
+def test_confirming_pairs_takes_no_pass_over_all_nodes(spark):
+    own = [" ".join(f"w{line}x{word}" for word in range(10)) for line in range(300)]
+    crowd = [f"own{number} a b c d e f g h x y z" for number in range(20)]
+    texts = list(enumerate([*own, *crowd, f"{own[0]} more"]))
+    later_matches, scans = lines._later_matches, []
+
+    def watched(*arguments):
+        with scanned_rows(spark) as own_scans:
+            matches = later_matches(*arguments)
+        scans.extend(own_scans)
+        return matches
+
+    with mock.patch.object(lines, "_later_matches", watched):
+        found = remove_repeated_lines(frame(spark, texts)).collect()
+    assert in_order(found) == in_order(by_all_pairs(texts, lines.SIMILAR_PERCENT))
+    assert 0 < max(scans) < len(own)
+
+
+def test_similar_lines_are_told_apart_where_ids_are_null_or_repeat(spark):
+    rows = [
+        (doc_id, " ".join(f"{stem}{word}" for word in range(size)))
+        for doc_id, stem in ((None, "a"), (7, "b"))
+        for size in (10, 11, 12)
+    ]
+    found = remove_repeated_lines(frame(spark, rows)).collect()
+    removals = [(row.doc_id, len(row.removed_lines)) for row in found]
+    assert in_order(removals) == in_order([(None, 0), (None, 1), (None, 1), (7, 0), (7, 1), (7, 1)])
+
+
 def test_the_rarity_table_is_not_copied_into_every_row(spark):
     rows = frame(spark, [(1, "a b")], "place int, line string")
     plan = plan_of(lines._nodes(rows, lines._rarity_table(rows), percent=80))
